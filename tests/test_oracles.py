@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kestrel.plans import people, ratings, shop
+from kestrel.plans import characters, people, posts, ratings, shop
 from tests.conftest import assert_same_rows, duck_for, duck_rows, spark_rows
 
 # (query, reference SQL, whether row order is part of the result)
@@ -31,6 +31,20 @@ CASES = {
     "similar_items_lenient": (ratings.similar_items_lenient, ratings.SIMILAR_ITEMS_LENIENT_SQL, True),
     "holdout_per_user": (ratings.holdout_per_user, ratings.HOLDOUT_PER_USER_SQL, False),
     "kfold_split": (ratings.kfold_split, ratings.KFOLD_SPLIT_SQL, False),
+    "character_edges": (characters.character_edges, characters.CHARACTER_EDGES_SQL, False),
+    "character_vertices": (characters.character_vertices, characters.CHARACTER_VERTICES_SQL, False),
+    "character_connection_counts": (characters.character_connection_counts,
+                                    characters.CHARACTER_CONNECTION_COUNTS_SQL, False),
+    "most_connected_character": (characters.most_connected_character,
+                                 characters.MOST_CONNECTED_CHARACTER_SQL, False),
+    "least_connected_characters": (characters.least_connected_characters,
+                                   characters.LEAST_CONNECTED_CHARACTERS_SQL, False),
+    "top_degrees": (characters.top_degrees, characters.TOP_DEGREES_SQL, True),
+    "shortest_hops": (characters.shortest_hops, characters.SHORTEST_HOPS_SQL, False),
+    "degrees_of_separation": (characters.degrees_of_separation, characters.DEGREES_OF_SEPARATION_SQL, False),
+    "word_count": (posts.word_count, posts.WORD_COUNT_SQL, False),
+    "word_count_normalized": (posts.word_count_normalized, posts.WORD_COUNT_NORMALIZED_SQL, False),
+    "word_ranking": (posts.word_ranking, posts.WORD_RANKING_SQL, False),
 }
 
 
