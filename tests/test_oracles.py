@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kestrel.plans import characters, people, posts, ratings, shop
+from kestrel.plans import access_log, characters, people, posts, ratings, shop
 from tests.conftest import assert_same_rows, duck_for, duck_rows, spark_rows
 
 # (query, reference SQL, whether row order is part of the result)
@@ -56,3 +56,23 @@ def test_query_matches_sql(spark, name, which, sf001, odd_dir):
     got = spark_rows(query(spark, base))
     want = duck_rows(duck_for(base), sql)
     assert_same_rows(got, want, ordered)
+
+
+LOG_CASES = {
+    "parse_access_log": (access_log.parse_access_log, access_log.PARSE_ACCESS_LOG_SQL),
+    "extract_log_fields": (access_log.extract_log_fields, access_log.EXTRACT_LOG_FIELDS_SQL),
+    "log_requests": (access_log.log_requests, access_log.LOG_REQUESTS_SQL),
+    "classify_status": (access_log.classify_status, access_log.CLASSIFY_STATUS_SQL),
+    "dedup_log_deliveries": (access_log.dedup_log_deliveries, access_log.DEDUP_LOG_DELIVERIES_SQL),
+    "daily_traffic_report": (access_log.daily_traffic_report, access_log.DAILY_TRAFFIC_REPORT_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(LOG_CASES))
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_log_query_matches_sql(spark, name, which, sf001, odd_dir):
+    base = sf001 if which == "sf0.001" else odd_dir
+    query, sql = LOG_CASES[name]
+    got = spark_rows(query(spark, base))
+    want = duck_rows(duck_for(base), sql)
+    assert_same_rows(got, want)
