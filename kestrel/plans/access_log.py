@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.functions.logs import COMBINED_LOG_PATTERN
-from kestrel.operators import logs
+from kestrel.operators import logs, sessions
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
 
@@ -134,3 +135,34 @@ def approx_distinct_clients_per_hour(spark: SparkSession, base_dir: str) -> Data
 def approx_bytes_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of response size per status."""
     return logs.bytes_quantiles(_log(spark, base_dir))
+
+
+def session_requests(access_log: DataFrame) -> DataFrame:
+    """Deliveries once each, valid lines with an address and an event time, as (ip, event_time, msg_offset, url)."""
+    parsed, _ = logs.parse_access_log(logs.dedup_deliveries(access_log), keep=("msg_offset",))
+    rows = parsed.filter(F.col("ip").isNotNull() & F.col("event_time").isNotNull())
+    return rows.select("ip", "event_time", "msg_offset", sessions.session_url(F.col("request")).alias("url"))
+
+
+def sessionize_requests(spark: SparkSession, base_dir: str, timeout_seconds: int = 1800,
+                        max_urls: int = 10) -> DataFrame:
+    """Sessions per client address: requests and first URLs, closed after 30 idle minutes."""
+    return sessions.sessionize(session_requests(_log(spark, base_dir)), timeout_seconds, max_urls)
+
+
+SESSIONIZE_REQUESTS_SQL = f"""
+WITH r AS (
+  SELECT ip, event_time, msg_offset,
+         CASE WHEN len(string_split(request, ' ')) >= 2 THEN string_split(request, ' ')[2] ELSE 'empty' END AS url
+  FROM ({PARSE_ACCESS_LOG_SQL.replace("FROM access_log", "FROM (" + DEDUP_LOG_DELIVERIES_SQL + ") d")}) p
+  WHERE ip IS NOT NULL AND event_time IS NOT NULL),
+g AS (
+  SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                   OR event_time - lag(event_time) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS s
+  FROM r WINDOW w AS (PARTITION BY ip ORDER BY event_time, msg_offset)),
+h AS (SELECT *, sum(s) OVER (PARTITION BY ip ORDER BY event_time, msg_offset ROWS UNBOUNDED PRECEDING) AS sid
+      FROM g)
+SELECT ip, min(event_time) AS session_start, max(event_time) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS requests, list(url ORDER BY event_time, msg_offset)[1:10] AS first_urls
+FROM h GROUP BY ip, sid
+"""

@@ -76,3 +76,22 @@ def test_log_query_matches_sql(spark, name, which, sf001, odd_dir):
     got = spark_rows(query(spark, base))
     want = duck_rows(duck_for(base), sql)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_sessionize_matches_sql(spark, which, sf001, odd_dir):
+    base = sf001 if which == "sf0.001" else odd_dir
+    got = spark_rows(access_log.sessionize_requests(spark, base))
+    want = duck_rows(duck_for(base), access_log.SESSIONIZE_REQUESTS_SQL)
+    assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_sessionize_small_buckets_agree(spark, which, sf001, odd_dir):
+    """Bucketing is an execution detail: 5-minute and 1-day buckets give the same sessions."""
+    from kestrel.operators import sessions
+    base = sf001 if which == "sf0.001" else odd_dir
+    reqs = access_log.session_requests(spark.read.parquet(f"{base}/access_log.parquet"))
+    a = spark_rows(sessions.sessionize(reqs, bucket_seconds=300))
+    b = spark_rows(sessions.sessionize(reqs, bucket_seconds=86400))
+    assert_same_rows(a, b)
