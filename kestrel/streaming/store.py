@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kestrel.operators.keyed import latest_per_key
+
 
 def _fs(spark: SparkSession, folder: str):
     jvm = spark.sparkContext._jvm
@@ -49,15 +51,6 @@ def read_version(spark: SparkSession, folder: str, schema: StructType, before: i
     return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/v={versions[-1]}")
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the greatest in ``order`` (NULLs order lowest)."""
-    cols = rows.columns
-    value_cols = [c for c in cols if c not in key]
-    winner = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.struct(*order))
-    return rows.groupBy(*key).agg(winner.alias("__w")).select(*key, *[F.col(f"__w.{c}").alias(c)
-                                                                      for c in value_cols]).select(*cols)
-
-
 def upsert(spark: SparkSession, folder: str, updates: DataFrame, key: Sequence[str], order: Sequence[Column],
            version: int, seed: DataFrame | None = None) -> None:
     """Merge ``updates`` into the newest committed version and write version ``version``.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kestrel.plans import access_log, characters, people, posts, ratings, shop
+from kestrel.plans import access_log, characters, members, people, posts, ratings, shop
 from tests.conftest import assert_same_rows, duck_for, duck_rows, spark_rows
 
 # (query, reference SQL, whether row order is part of the result)
@@ -95,3 +95,45 @@ def test_sessionize_small_buckets_agree(spark, which, sf001, odd_dir):
     a = spark_rows(sessions.sessionize(reqs, bucket_seconds=300))
     b = spark_rows(sessions.sessionize(reqs, bucket_seconds=86400))
     assert_same_rows(a, b)
+
+
+MEMBER_CASES = {
+    "load_members": (members.load_members, members.LOAD_MEMBERS_SQL),
+    "member_latest_snapshot": (members.member_latest_snapshot, members.MEMBER_LATEST_SNAPSHOT_SQL),
+    "member_to_cells": (members.member_to_cells, members.MEMBER_TO_CELLS_SQL),
+    "export_date_shards": (members.export_date_shards, members.EXPORT_DATE_SHARDS_SQL),
+    "save_people_table": (members.save_people_table, members.SAVE_PEOPLE_TABLE_SQL),
+    "write_files_roundtrip": (members.write_files_roundtrip, members.WRITE_FILES_ROUNDTRIP_SQL),
+    "keyed_title_table": (members.keyed_title_table, members.KEYED_TITLE_TABLE_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MEMBER_CASES))
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_member_query_matches_sql(spark, name, which, sf001, odd_dir):
+    base = sf001 if which == "sf0.001" else odd_dir
+    query, sql = MEMBER_CASES[name]
+    got = spark_rows(query(spark, base))
+    want = duck_rows(duck_for(base), sql)
+    assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_member_documents_match_sql(spark, which, sf001, odd_dir):
+    base = sf001 if which == "sf0.001" else odd_dir
+    got = spark_rows(members.member_to_documents(spark, base))
+    cols = spark.read.parquet(f"{base}/member_export.parquet").columns
+    want = duck_rows(duck_for(base), members.member_documents_sql(cols))
+    assert_same_rows(got, want)
+
+
+def test_csv_roundtrip_keeps_nulls_and_file_count(spark, odd_dir, tmp_path):
+    from kestrel.sources import files
+    ratings = spark.read.parquet(f"{odd_dir}/ratings.parquet")
+    target = str(tmp_path / "csv")
+    files.write_files(ratings, target, "csv", n_files=3)
+    import os
+    parts = [p for p in os.listdir(target) if p.startswith("part-")]
+    assert len(parts) == 3
+    back = files.read_files(spark, target, ratings.schema, "csv")
+    assert_same_rows(spark_rows(back), spark_rows(ratings))
