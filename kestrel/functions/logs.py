@@ -44,20 +44,50 @@ def log_time_to_timestamp(text: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT))
 
 
-def combined_fields(line: Column) -> dict[str, Column]:
-    """The typed fields of a combined-format line (meaningful only where ``is_combined``)."""
-    time_text = _group(line, COMBINED_LOG_PATTERN, 4)
-    ip = _group(line, COMBINED_LOG_PATTERN, 1)
+# Separator joining the nine groups of a match into one string (see ``combined_parts``).
+_SEP = "\u0000"
+
+
+def combined_parts(line: Column) -> Column:
+    """The nine groups of a combined-format line in one regex pass: an array of 9 strings.
+
+    ``regexp_replace`` rewrites a matching line into its groups joined by NUL
+    and ``split`` takes them apart.  Add it as its own column (Spark keeps that
+    projection, so the pattern runs once per line) and pass the column to
+    ``combined_fields``.
+    """
+    joined = F.regexp_replace(line, COMBINED_LOG_PATTERN, _SEP.join(f"${i}" for i in range(1, 10)))
+    return F.split(joined, _SEP)
+
+
+def combined_fields(line: Column, parts: Column | None = None) -> dict[str, Column]:
+    """The typed fields of a combined-format line (meaningful only where ``is_combined``).
+
+    With ``parts`` (from ``combined_parts``) each field is an array element; a
+    line whose fields hold NUL themselves (not 9 parts) falls back to one
+    extraction per group, so the result is the same for every line.
+    """
+    if parts is None:
+        def group(i: int) -> Column:
+            return _group(line, COMBINED_LOG_PATTERN, i)
+    else:
+        clean = F.size(parts) == 9
+
+        def group(i: int) -> Column:
+            return F.when(clean, F.get(parts, i - 1)).otherwise(_group(line, COMBINED_LOG_PATTERN, i))
+
+    time_text = group(4)
+    ip = group(1)
     return {
         "ip": F.when(ip != "", ip),
-        "client": _group(line, COMBINED_LOG_PATTERN, 2),
-        "user": _group(line, COMBINED_LOG_PATTERN, 3),
+        "client": group(2),
+        "user": group(3),
         "event_time": log_time_to_timestamp(F.regexp_extract(time_text, r"^\[(.*)\]$", 1)),
-        "request": _group(line, COMBINED_LOG_PATTERN, 5),
-        "status": _group(line, COMBINED_LOG_PATTERN, 6).try_cast("int"),
-        "bytes": digits_to_long(_group(line, COMBINED_LOG_PATTERN, 7)),
-        "referer": _group(line, COMBINED_LOG_PATTERN, 8),
-        "agent": _group(line, COMBINED_LOG_PATTERN, 9),
+        "request": group(5),
+        "status": group(6).try_cast("int"),
+        "bytes": digits_to_long(group(7)),
+        "referer": group(8),
+        "agent": group(9),
     }
 
 

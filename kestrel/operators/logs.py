@@ -15,7 +15,13 @@ PARSED_FIELDS = ["ip", "client", "user", "event_time", "request", "status", "byt
 
 
 def with_validity(df: DataFrame, line_col: str = "line") -> DataFrame:
-    return df.withColumn("__valid", L.is_combined(F.col(line_col)))
+    """Add ``__valid`` (whole-line match) and ``__parts`` (the nine groups, one regex pass)."""
+    return (df.withColumn("__valid", L.is_combined(F.col(line_col)))
+            .withColumn("__parts", L.combined_parts(F.col(line_col))))
+
+
+def _fields(line_col: str) -> dict:
+    return L.combined_fields(F.col(line_col), F.col("__parts"))
 
 
 def parse_access_log(df: DataFrame, line_col: str = "line",
@@ -27,7 +33,7 @@ def parse_access_log(df: DataFrame, line_col: str = "line",
     that does not match.
     """
     tagged = with_validity(df, line_col)
-    fields = L.combined_fields(F.col(line_col))
+    fields = _fields(line_col)
     parsed = tagged.filter("__valid").select(*keep, *[fields[f].alias(f) for f in PARSED_FIELDS])
     keys = [c for c in keep if c == "msg_offset"]
     quarantined = tagged.filter(~F.col("__valid")).select(*keys, line_col)
@@ -48,7 +54,7 @@ def log_requests(df: DataFrame, strict: bool = True, line_col: str = "line",
     Lenient: invalid lines give ``error``, ``error``, 0, ``error``.
     """
     tagged = with_validity(df, line_col)
-    f = L.combined_fields(F.col(line_col))
+    f = _fields(line_col)
     valid = F.col("__valid")
     url = L.request_url(f["request"], strict)
     if strict:
@@ -68,7 +74,7 @@ def classify_status(df: DataFrame, line_col: str = "line",
                     keep: tuple[str, ...] = ("msg_offset", "received_at")) -> DataFrame:
     """``Success`` / ``Failure`` / ``Other`` per line by its status code."""
     tagged = with_validity(df, line_col)
-    status = L.combined_fields(F.col(line_col))["status"]
+    status = _fields(line_col)["status"]
     return tagged.select(*keep, L.status_class(F.col("__valid"), status).alias("status_class"))
 
 

@@ -3,21 +3,22 @@
 A session of one address is a run of requests (ordered by event time, then
 delivery offset) in which no gap reaches ``timeout``.  A naive
 ``Window.partitionBy(ip)`` would sort every request of a busy address (a
-crawler can send a third of all traffic) in a single task.  Instead the work
-is split by (ip, time bucket):
+crawler can send a third of all traffic) in a single task.  Instead rows are
+split by (ip, time bucket):
 
-1. Each bucket orders only its own rows; the row before a bucket's first row
-   is the latest row of the nearest earlier bucket, taken from a per-bucket
-   summary (one row per (ip, bucket)).
-2. A row starts a session when the gap to its predecessor is at least the
-   timeout.  Rows before a bucket's first start belong to the session open
-   at the end of the earlier buckets, again found from the summary.
-3. Each row's position in its session is its rank inside the bucket plus the
-   rows of the same session in earlier buckets, so the first ``max_urls``
-   URLs are chosen without collecting whole sessions.
-
-Every window or join works on one bucket of one address, or on the per-bucket
-summary, whose size is bounded by the time span, not by the traffic.
+1. One window pass per (ip, bucket) ranks the rows and finds the sessions that
+   start inside the bucket after its first row (gap to the previous row of the
+   bucket at least ``timeout``).
+2. A per-bucket summary (one row per (ip, bucket), so bounded by the time
+   span, not by the traffic) decides whether each bucket's first row starts a
+   session (gap to the previous bucket's last row), which session is still
+   open when a bucket begins, and how many of that session's rows came before.
+3. The summary is joined back (the rows are already partitioned on
+   (ip, bucket), so only the summary moves) to give every row its session
+   start and its position inside the session.
+4. One aggregate per session counts requests, finds the last one and keeps
+   the URLs at positions ``1..max_urls`` — a list that never holds more than
+   ``max_urls`` entries per session and task.
 """
 
 from __future__ import annotations
@@ -32,51 +33,58 @@ def sessionize(requests: DataFrame, timeout_seconds: int = 1800, max_urls: int =
                bucket_seconds: int = 3600, key: str = "ip", ts: str = "event_time",
                tie: str = "msg_offset", url: str = "url") -> DataFrame:
     """One row per session: key, session_start, session_end (last + timeout), requests, first_urls."""
-    t_us = F.unix_micros(F.col(ts))
-    timeout_us = timeout_seconds * MICROS
+    timeout = F.lit(timeout_seconds * MICROS)
     width = F.lit(bucket_seconds * MICROS)
-    rows = (requests.select(key, ts, tie, url, t_us.alias("__t"))
+    t = F.unix_micros(F.col(ts))
+    rows = (requests.select(key, tie, url, t.alias("__t"))
             .withColumn("__b", ((F.col("__t") - F.pmod(F.col("__t"), width)) / width).cast("bigint")))
 
-    in_bucket = Window.partitionBy(key, "__b").orderBy("__t", tie)
-    rows = rows.withColumn("__prev", F.lag("__t").over(in_bucket)) \
-               .withColumn("__rank", F.row_number().over(in_bucket))
-
-    # Latest time of the nearest earlier bucket, per (key, bucket).
-    summary = rows.groupBy(key, "__b").agg(F.max("__t").alias("__last"))
-    across = Window.partitionBy(key).orderBy("__b")
-    summary = summary.withColumn("__prev_last", F.lag("__last").over(across))
-    rows = rows.join(summary.select(key, "__b", "__prev_last"), [key, "__b"])
-    prev = F.coalesce(F.col("__prev"), F.col("__prev_last"))
-    rows = rows.withColumn("__start", prev.isNull() | (F.col("__t") - prev >= F.lit(timeout_us)))
+    # 1. Rank inside the bucket; sessions starting after the bucket's first row.
+    w = Window.partitionBy(key, "__b").orderBy("__t", tie)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("__rank", F.row_number().over(w))
+    rows = rows.withColumn("__start_in", (F.col("__rank") > 1) & (F.col("__t") - F.lag("__t").over(w) >= timeout))
+    rows = (rows.withColumn("__local_start", F.max(F.when(F.col("__start_in"), F.col("__t"))).over(upto))
+            .withColumn("__local_rank", F.max(F.when(F.col("__start_in"), F.col("__rank"))).over(upto)))
 
-    # Session start of each row: latest start at or before it, in this or an earlier bucket.
-    open_in_bucket = F.max(F.when(F.col("__start"), F.col("__t"))).over(
-        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.withColumn("__sess_local", open_in_bucket)
-    starts = rows.groupBy(key, "__b").agg(F.max(F.when(F.col("__start"), F.col("__t"))).alias("__bucket_start"))
-    starts = starts.withColumn("__carried", F.last("__bucket_start", ignorenulls=True).over(
-        across.rowsBetween(Window.unboundedPreceding, -1)))
-    rows = rows.join(starts.select(key, "__b", "__carried"), [key, "__b"])
-    rows = rows.withColumn("__sess", F.coalesce(F.col("__sess_local"), F.col("__carried")))
+    # 2. Per-bucket summary and the carry-over between buckets of one key.
+    summary = rows.groupBy(key, "__b").agg(
+        F.min("__t").alias("__first_t"), F.max("__t").alias("__last_t"), F.count(F.lit(1)).alias("__n"),
+        F.max(F.when(F.col("__start_in"), F.col("__t"))).alias("__last_in_t"),
+        F.max(F.when(F.col("__start_in"), F.col("__rank"))).alias("__last_in_rank"))
+    by_key = Window.partitionBy(key).orderBy("__b")
+    prev_last = F.lag("__last_t").over(by_key)
+    summary = summary.withColumn("__first_start", prev_last.isNull() | (F.col("__first_t") - prev_last >= timeout))
+    summary = summary.withColumn(
+        "__open_start", F.coalesce(F.col("__last_in_t"), F.when(F.col("__first_start"), F.col("__first_t"))))
+    summary = summary.withColumn("__carried", F.last("__open_start", ignorenulls=True).over(
+        by_key.rowsBetween(Window.unboundedPreceding, -1)))
+    has_start = F.col("__first_start") | F.col("__last_in_t").isNotNull()
+    summary = summary.withColumn("__seg", F.sum(has_start.cast("int")).over(
+        by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    tail = F.col("__n") - F.coalesce(F.col("__last_in_rank"), F.lit(1)) + 1
+    summary = summary.withColumn("__run", F.sum(tail).over(
+        Window.partitionBy(key, "__seg").orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    summary = summary.withColumn("__before", F.coalesce(F.lag("__run").over(by_key), F.lit(0)))
+    summary = summary.select(key, "__b", "__first_t", "__first_start", "__carried", "__before")
 
-    # Position inside the session: rank in bucket among the session's rows + its rows in earlier buckets.
-    per_part = rows.groupBy(key, "__sess", "__b").agg(F.count(F.lit(1)).alias("__n"),
-                                                      F.min("__rank").alias("__first_rank"))
-    per_part = per_part.withColumn("__before", F.coalesce(F.sum("__n").over(
-        Window.partitionBy(key, "__sess").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    rows = rows.join(per_part.select(key, "__sess", "__b", "__before", "__first_rank"), [key, "__sess", "__b"])
-    rows = rows.withColumn("__pos", F.col("__before") + F.col("__rank") - F.col("__first_rank") + 1)
+    # 3. Session start and position of every row.
+    rows = rows.join(summary, [key, "__b"])
+    sess = F.coalesce(F.col("__local_start"), F.when(F.col("__first_start"), F.col("__first_t")),
+                      F.col("__carried"))
+    pos = (F.when(F.col("__local_start").isNotNull(), F.col("__rank") - F.col("__local_rank") + 1)
+           .when(F.col("__first_start"), F.col("__rank"))
+           .otherwise(F.col("__before") + F.col("__rank")))
+    rows = rows.select(key, url, "__t", sess.alias("__sess"), pos.alias("__pos"))
 
-    first = (rows.filter(F.col("__pos") <= max_urls)
-             .groupBy(key, "__sess").agg(F.array_sort(F.collect_list(F.struct("__pos", url))).alias("__firsts")))
-    totals = per_part.groupBy(key, "__sess").agg(F.sum("__n").cast("bigint").alias("requests"))
-    last = rows.groupBy(key, "__sess").agg(F.max("__t").alias("__end"))
-    out = totals.join(last, [key, "__sess"]).join(first, [key, "__sess"])
+    # 4. One aggregate per session.
+    first = F.array_sort(F.collect_list(F.when(F.col("__pos") <= max_urls, F.struct("__pos", url))))
+    out = rows.groupBy(key, "__sess").agg(F.count(F.lit(1)).cast("bigint").alias("requests"),
+                                          F.max("__t").alias("__end"), first.alias("__firsts"))
     return out.select(
         key,
         F.timestamp_micros(F.col("__sess")).alias("session_start"),
-        F.timestamp_micros(F.col("__end") + F.lit(timeout_us)).alias("session_end"),
+        F.timestamp_micros(F.col("__end") + timeout).alias("session_end"),
         "requests",
         F.transform("__firsts", lambda s: s[url]).alias("first_urls"))
 
