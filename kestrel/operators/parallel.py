@@ -1,0 +1,22 @@
+"""Spreading CPU-bound row work over every core of the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions than cores.
+
+    Regular-expression parsing is CPU-bound; a small file or a small micro-batch
+    arrives as one or two partitions and would leave most cores idle.  On
+    large inputs (many files, many partitions) this is a no-op, and a streaming
+    DataFrame is returned unchanged (its micro-batches pass through here inside
+    ``foreachBatch``).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -8,7 +8,8 @@ split by (ip, time bucket):
 
 1. One window pass per (ip, bucket) ranks the rows and finds the sessions that
    start inside the bucket after its first row (gap to the previous row of the
-   bucket at least ``timeout``).
+   bucket at least ``timeout``).  The pass is checkpointed, since steps 2 and 3
+   both read it.
 2. A per-bucket summary (one row per (ip, bucket), so bounded by the time
    span, not by the traffic) decides whether each bucket's first row starts a
    session (gap to the previous bucket's last row), which session is still
@@ -26,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import checkpoint_root
+
 MICROS = 1_000_000
 
 
@@ -46,6 +49,10 @@ def sessionize(requests: DataFrame, timeout_seconds: int = 1800, max_urls: int =
     rows = rows.withColumn("__start_in", (F.col("__rank") > 1) & (F.col("__t") - F.lag("__t").over(w) >= timeout))
     rows = (rows.withColumn("__local_start", F.max(F.when(F.col("__start_in"), F.col("__t"))).over(upto))
             .withColumn("__local_rank", F.max(F.when(F.col("__start_in"), F.col("__rank"))).over(upto)))
+    # Both the summary and the rows read this pass; a reliable checkpoint in the
+    # shared folder computes it once (parsing included) and cuts the lineage.
+    checkpoint_root(requests.sparkSession)
+    rows = rows.checkpoint(eager=True)
 
     # 2. Per-bucket summary and the carry-over between buckets of one key.
     summary = rows.groupBy(key, "__b").agg(
