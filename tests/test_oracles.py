@@ -1,4 +1,4 @@
-"""Each query with reference SQL must return the same rows as DuckDB over the same tables."""
+"""Each query with a SQL statement of its result must return the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pytest
 from kestrel.plans import access_log, characters, members, people, posts, ratings, shop
 from tests.conftest import assert_same_rows, duck_for, duck_rows, spark_rows
 
-# (query, reference SQL, whether row order is part of the result)
+# (query, SQL of the expected result, whether row order is part of the result)
 CASES = {
     "friends_by_age_truncated": (people.friends_by_age_truncated, people.FRIENDS_BY_AGE_TRUNCATED_SQL, True),
     "friends_by_age_rounded": (people.friends_by_age_rounded, people.FRIENDS_BY_AGE_ROUNDED_SQL, True),
