@@ -1,0 +1,34 @@
+"""User functions as columns: Arrow-batched pandas UDFs that may read a broadcast value.
+
+Prefer a join with a dimension table for lookups (``kestrel.operators.relational.with_names``);
+use this where a value really needs Python code.  The function gets whole Arrow
+batches as pandas Series, and a broadcast value is shipped to each executor once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def map_column(df: DataFrame, col: str, fn: Callable, return_type: str, out_col: str,
+               shared: object | None = None) -> DataFrame:
+    """Add ``out_col = fn(value[, shared])`` computed batch-wise; ``shared`` is broadcast once."""
+    bc = df.sparkSession.sparkContext.broadcast(shared) if shared is not None else None
+
+    @F.pandas_udf(return_type)
+    def apply(values: pd.Series) -> pd.Series:
+        if bc is None:
+            return values.map(fn)
+        lookup = bc.value
+        return values.map(lambda v: fn(v, lookup))
+
+    return df.withColumn(out_col, apply(F.col(col)))
+
+
+def lookup_column(df: DataFrame, col: str, mapping: dict, out_col: str, return_type: str = "string") -> DataFrame:
+    """``map_column`` with a broadcast dictionary lookup (missing keys give NULL)."""
+    return map_column(df, col, lambda v, m: m.get(v), return_type, out_col, shared=mapping)

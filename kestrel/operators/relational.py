@@ -136,3 +136,33 @@ def first_rows(df: DataFrame, n: int, order: Sequence[Column | str], position_co
     """The first ``n`` rows in ``order`` with a 1-based position."""
     out = top_k(df, order, n, rank_col=position_col)
     return out.select(position_col, *df.columns)
+
+
+def run_sql(spark, sql: str, **tables: DataFrame) -> DataFrame:
+    """Register each DataFrame as a temporary view under its keyword name and run SQL text over them."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def lookup_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` appears in ``keys`` (a semi join: each row at most once)."""
+    return df.join(keys.select(key).distinct(), key, "left_semi")
+
+
+def update_matched(df: DataFrame, updates: DataFrame, key: str, condition: Column | None,
+                   values: dict[str, Column]) -> DataFrame:
+    """Rows of ``df`` whose key has a match in ``updates`` (and meet ``condition``) take new values.
+
+    ``updates`` is reduced to its distinct keys first, so a key listed twice can
+    never multiply rows; the result has exactly the rows of ``df``.  The match
+    and every new value are evaluated on the row as it was before the update.
+    """
+    matched_keys = updates.select(F.col(key).alias("__k")).distinct().withColumn("__hit", F.lit(True))
+    joined = df.join(matched_keys, F.col(key) == F.col("__k"), "left")
+    hit = F.coalesce(F.col("__hit"), F.lit(False))
+    if condition is not None:
+        hit = hit & F.coalesce(condition, F.lit(False))
+    flagged = joined.withColumn("__apply", hit)
+    return flagged.select(*[F.when(F.col("__apply"), values[c]).otherwise(F.col(c)).alias(c) if c in values
+                            else F.col(c) for c in df.columns])

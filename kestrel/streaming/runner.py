@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -75,3 +76,57 @@ def latest_landed(spark: SparkSession, folder: str) -> DataFrame:
     df = spark.read.parquet(folder)
     newest = df.agg({"batch_id": "max"}).first()[0]
     return df.filter(df["batch_id"] == newest).drop("batch_id")
+
+
+def micro_batch_sql(sql: str, view: str, folder: str) -> BatchFn:
+    """A ``foreachBatch`` callback running SQL over each micro-batch alone, landing the result.
+
+    The batch is registered as the temporary view ``view``; the SQL sees only
+    that batch's rows.
+    """
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.createOrReplaceTempView(view)
+        land_batch(batch.sparkSession.sql(sql), folder, batch_id)
+    return on_batch
+
+
+def archive_stream(stream: DataFrame, folder: str, checkpoint: str, stop_after: int = 1000,
+                   text_col: str = "text", trigger: dict | None = None,
+                   max_wait_seconds: float | None = None) -> StreamingQuery:
+    """Save each non-empty batch's text as its own folder; stop once the total passes ``stop_after``.
+
+    The running total is kept beside the batch outputs (one count per batch
+    id), so a restarted query keeps counting from what was saved.  The call
+    returns when the total passes the limit, when the query ends by itself
+    (e.g. an ``availableNow`` trigger), or after ``max_wait_seconds``.
+    """
+    import time
+
+    spark = stream.sparkSession
+    counts = f"{folder.rstrip('/')}/_counts"
+
+    def saved_total() -> int:
+        try:
+            return int(spark.read.parquet(counts).agg(F.sum("n")).first()[0] or 0)
+        except Exception:
+            return 0
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(text_col).persist()
+        try:
+            n = rows.count()
+            if n:
+                rows.write.mode("overwrite").text(f"{folder.rstrip('/')}/batch-{batch_id:012d}")
+                spark.createDataFrame([(batch_id, n)], "batch_id long, n long").write.mode("overwrite") \
+                    .parquet(f"{counts}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+
+    query = start(stream, on_batch, checkpoint, trigger=trigger or {"processingTime": "1 second"})
+    deadline = None if max_wait_seconds is None else time.monotonic() + max_wait_seconds
+    while query.isActive:
+        if saved_total() > stop_after or (deadline is not None and time.monotonic() > deadline):
+            query.stop()
+            break
+        query.awaitTermination(1)
+    return query

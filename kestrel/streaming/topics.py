@@ -24,6 +24,19 @@ def of_topic(records: DataFrame, topic: str) -> DataFrame:
     return records.filter(F.col("topic") == topic)
 
 
+def decode_json_records(df: DataFrame, schema: str, value_col: str = "value",
+                        keep: tuple[str, ...] = ()) -> DataFrame:
+    """A binary or text JSON payload decoded by a declared schema and flattened to columns.
+
+    A payload that is not a complete JSON object gives a row of NULLs; a field
+    of the wrong type is NULL on its own.
+    """
+    text = F.col(value_col)
+    if dict(df.dtypes).get(value_col) == "binary":
+        text = F.decode(text, "UTF-8")
+    return df.select(*keep, F.from_json(text, schema).alias("__d")).select(*keep, "__d.*")
+
+
 def decode_user_events(records: DataFrame) -> DataFrame:
     """JSON values decoded by the declared schema; bad JSON gives NULL fields, never an error.
 

@@ -216,3 +216,68 @@ def test_documents_null_rules(spark, value, expected):
     df = spark.createDataFrame([("1", value)], "mbr_id string, nickname string")
     doc = documents.rows_to_documents(df, "mbr_id").collect()[0]["doc"]
     assert doc.get("nickname") == expected
+
+
+# ---------------------------------------------------------------- small helpers
+
+def test_lines_to_records_drops_headers(spark):
+    lines = spark.createDataFrame([("id,name,age",), ("1,Ann,30",), ("id,name,age",), ("2,Bo,x",)], "line string")
+    from kestrel.sources import files
+    got = sorted(tuple(r) for r in files.lines_to_records(lines, "id int, name string, age int", header=True)
+                 .collect())
+    assert got == [(1, "Ann", 30), (2, "Bo", None)]
+
+
+def test_update_matched_and_lookup(spark):
+    df = spark.createDataFrame([(1, 5, "W"), (2, 9999, "W"), (3, 9999, "W")], "id int, dist int, color string")
+    updates = spark.createDataFrame([(2,), (2,), (4,)], "id int")
+    out = relational.update_matched(df, updates, "id", F.col("dist") == 9999,
+                                    {"dist": F.lit(1), "color": F.lit("G")})
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 5, "W"), (2, 1, "G"), (3, 9999, "W")]
+    assert sorted(r["id"] for r in relational.lookup_keys(df, updates, "id").collect()) == [2]
+
+
+def test_run_sql_and_map_column(spark):
+    from kestrel.functions import udf
+    df = spark.createDataFrame([(1, 13), (2, 20)], "id int, age int")
+    assert [r["id"] for r in relational.run_sql(spark, "SELECT id FROM p WHERE age < 19", p=df).collect()] == [1]
+    named = udf.lookup_column(df, "id", {1: "one"}, "name").orderBy("id").collect()
+    assert [r["name"] for r in named] == ["one", None]
+
+
+def test_decode_json_records(spark):
+    from kestrel.streaming import topics
+    # Made-up message payloads: a good one, a cut-off one and one with a wrong-typed field.
+    df = spark.createDataFrame([(bytearray(b'{"id": 1, "name": "a"}'),), (bytearray(b'{"id": 2, "na'),),
+                                (bytearray(b'{"id": "3", "name": "c"}'),)], "value binary")
+    got = [tuple(r) for r in topics.decode_json_records(df, "id int, name string").collect()]
+    assert got == [(1, "a"), (None, None), (None, "c")]
+
+
+def test_archive_stream_stops_after_limit(spark, tmp_path):
+    from kestrel.streaming import runner
+    src = tmp_path / "in"
+    for i in range(4):
+        spark.createDataFrame([(f"post {i}-{j}",) for j in range(3)], "text string").coalesce(1) \
+            .write.parquet(str(src / f"f={i}"))
+    stream = spark.readStream.schema("text string").option("maxFilesPerTrigger", "1").parquet(str(src / "f=*"))
+    runner.archive_stream(stream, str(tmp_path / "out"), str(tmp_path / "ck"), stop_after=4,
+                          trigger={"availableNow": True})
+    import os
+    batches = [d for d in os.listdir(tmp_path / "out") if d.startswith("batch-")]
+    assert 2 <= len(batches) <= 4
+    assert spark.read.text(str(tmp_path / "out" / "batch-*")).count() == 3 * len(batches)
+
+
+def test_micro_batch_sql_sees_one_batch(spark, tmp_path):
+    from kestrel.streaming import runner
+    src = tmp_path / "in"
+    for i in range(2):
+        spark.createDataFrame([("a",), ("b",)] if i == 0 else [("a",)], "agent string").coalesce(1) \
+            .write.parquet(str(src / f"f={i}"))
+    stream = spark.readStream.schema("agent string").option("maxFilesPerTrigger", "1").parquet(str(src / "f=*"))
+    job = runner.micro_batch_sql("SELECT agent, count(*) AS n FROM requests GROUP BY agent", "requests",
+                                 str(tmp_path / "out"))
+    runner.run_available(stream, job, str(tmp_path / "ck"))
+    got = sorted((r["batch_id"], r["agent"], r["n"]) for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert got == [(0, "a", 1), (0, "b", 1), (1, "a", 1)]
