@@ -170,8 +170,7 @@ def title_updates_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
         store.upsert(spark, f"{folder}/store", accepted, ["item_id"], order, batch_id, seed=seed)
 
     runner.run_available(stream, on_batch, f"{folder}/checkpoint")
-    versions = store.committed_versions(spark, f"{folder}/store")
-    current = (spark.read.parquet(f"{folder}/store/v={versions[-1]}") if versions else seed)
+    current = store.read_current(spark, f"{folder}/store", seed.schema, seed=seed, key=["item_id"])
     return current.select("item_id", "title", "subtitle", "release_date", "director")
 
 

@@ -1,14 +1,19 @@
-"""A keyed table kept up to date by streaming micro-batches.
+"""A keyed table kept up to date by streaming micro-batches, rewriting only what changed.
 
-The table lives in a folder of versions ``v=<batch id>``.  Batch ``n`` reads the
-newest committed version older than ``n``, merges its updates and writes
-``v=<n>``; a version counts as committed once Spark's ``_SUCCESS`` marker is
-there.  Replaying batch ``n`` after a failure reads the same base version and
-rewrites ``v=<n>`` with the same rows, so upserts are applied exactly once.
+Rows are spread over ``buckets`` by a hash of the key.  Batch ``n`` writes a
+version folder ``v=<n>`` holding new contents only for the buckets its updates
+touch (``v=<n>/bucket=<b>``); a version counts once Spark's ``_SUCCESS`` marker
+is there.  The current table is, per bucket, the newest committed version that
+holds that bucket (or the seed rows when none does).
+
+Batch ``n`` merges its updates into, per touched bucket, the newest committed
+version older than ``n``.  Replaying batch ``n`` after a failure reads the same
+bases and rewrites ``v=<n>`` with the same rows, so upserts apply exactly once,
+and a batch costs the size of the buckets it touches, not of the whole table.
 
 The merge keeps, per key, the row that is greatest in a given order
-(``max_by`` over a struct), which is a partial-then-final aggregate: no key,
-however hot, is gathered into one task before it is reduced.
+(``max_by`` over a struct), a partial-then-final aggregate: no key, however
+hot, is gathered into one task before it is reduced.
 """
 
 from __future__ import annotations
@@ -21,56 +26,100 @@ from pyspark.sql.types import StructType
 
 from kestrel.operators.keyed import latest_per_key
 
+DEFAULT_BUCKETS = 64
+
+
+def _jvm_path(spark: SparkSession, *parts):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(*parts)
+
 
 def _fs(spark: SparkSession, folder: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path = _jvm_path(spark, folder)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def committed_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Version numbers under ``folder`` whose write finished (a ``_SUCCESS`` marker exists)."""
+def committed_versions(spark: SparkSession, folder: str) -> dict[int, set[int]]:
+    """Committed versions under ``folder`` and the buckets each one holds."""
     fs, root = _fs(spark, folder)
     if not fs.exists(root):
-        return []
-    out = []
+        return {}
+    out: dict[int, set[int]] = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(success):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_version(spark: SparkSession, folder: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The newest committed version (older than ``before`` when given), or an empty table."""
-    versions = [v for v in committed_versions(spark, folder) if before is None or v < before]
-    if not versions:
+        if not (status.isDirectory() and name.startswith("v=")):
+            continue
+        if not fs.exists(_jvm_path(spark, status.getPath(), "_SUCCESS")):
+            continue
+        held = set()
+        for sub in fs.listStatus(status.getPath()):
+            sub_name = sub.getPath().getName()
+            if sub.isDirectory() and sub_name.startswith("bucket="):
+                held.add(int(sub_name[len("bucket="):]))
+        out[int(name[2:])] = held
+    return out
+
+
+def _bucket(key: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+
+
+def _latest_paths(spark: SparkSession, folder: str, before: int | None) -> dict[int, str]:
+    """Per bucket, the folder of its newest committed version (older than ``before`` when given)."""
+    latest: dict[int, int] = {}
+    for version, held in committed_versions(spark, folder).items():
+        if before is not None and version >= before:
+            continue
+        for b in held:
+            if version > latest.get(b, -1):
+                latest[b] = version
+    root = folder.rstrip("/")
+    return {b: f"{root}/v={v}/bucket={b}" for b, v in latest.items()}
+
+
+def _read_buckets(spark: SparkSession, paths: dict[int, str], schema: StructType, wanted: set[int] | None,
+                  seed: DataFrame | None, key: Sequence[str], buckets: int) -> DataFrame:
+    chosen = {b: p for b, p in paths.items() if wanted is None or b in wanted}
+    parts = []
+    if chosen:
+        parts.append(spark.read.schema(schema).parquet(*chosen.values()))
+    if seed is not None:
+        unseen = seed.select(*schema.fieldNames()).withColumn("__bucket", _bucket(key, buckets))
+        if chosen:
+            unseen = unseen.filter(~F.col("__bucket").isin(list(chosen)))
+        if wanted is not None:
+            unseen = unseen.filter(F.col("__bucket").isin(list(wanted)))
+        parts.append(unseen.drop("__bucket"))
+    if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/v={versions[-1]}")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def upsert(spark: SparkSession, folder: str, updates: DataFrame, key: Sequence[str], order: Sequence[Column],
-           version: int, seed: DataFrame | None = None) -> None:
-    """Merge ``updates`` into the newest committed version and write version ``version``.
+           version: int, seed: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge ``updates`` into the table and write version ``version`` for the buckets they touch.
 
-    ``seed`` gives the starting rows when no version exists yet.  ``order``
+    ``seed`` gives the starting rows of buckets no version holds yet.  ``order``
     decides which row of a key survives; it must be defined on both the stored
-    rows and the updates (they share a schema).
+    rows and the updates (they share a schema).  Only the list of touched
+    bucket numbers (at most ``buckets``) reaches the driver.
     """
     schema = updates.schema
-    earlier = [v for v in committed_versions(spark, folder) if v < version]
-    if earlier:
-        base = spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/v={earlier[-1]}")
-    elif seed is not None:
-        base = seed.select(*updates.columns)
-    else:
-        base = spark.createDataFrame([], schema)
+    tagged = updates.withColumn("__bucket", _bucket(key, buckets))
+    touched = {r["__bucket"] for r in tagged.select("__bucket").distinct().collect()}
+    target = f"{folder.rstrip('/')}/v={version}"
+    if not touched:
+        spark.createDataFrame([], "bucket int").write.mode("overwrite").parquet(target)
+        return
+    base = _read_buckets(spark, _latest_paths(spark, folder, version), schema, touched, seed, key, buckets)
     merged = latest_per_key(base.unionByName(updates), key, order)
-    merged.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/v={version}")
+    (merged.withColumn("bucket", _bucket(key, buckets)).repartition("bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(target))
 
 
-def read_current(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The table as of the newest committed version."""
-    return read_version(spark, folder, schema)
+def read_current(spark: SparkSession, folder: str, schema: StructType, seed: DataFrame | None = None,
+                 key: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """The table as it stands: per bucket the newest committed version, else the seed rows."""
+    return _read_buckets(spark, _latest_paths(spark, folder, None), schema, None, seed, key, buckets)
