@@ -4,7 +4,9 @@ A window with an ORDER BY and no PARTITION BY moves every row into one task.
 ``global_position`` numbers rows 1..n in a total order without that: rows are
 range-partitioned on the sort keys (balanced by sampling), numbered inside each
 range, and shifted by the row counts of the earlier ranges.  The offsets table
-holds one row per range partition, so broadcasting it is always safe.
+holds one row per range partition, so broadcasting it is always safe.  The
+numbered ranges are checkpointed before the offsets are taken, because two
+executions of a sampled range partitioning may draw different bounds.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import checkpoint_root
+
 _PID = "__range_pid"
 _LOCAL = "__local_pos"
 
@@ -31,9 +35,15 @@ def global_position(df: DataFrame, order: Sequence[Column | str], out_col: str =
     ``with_total`` set, the total row count is added under that name.
     """
     keys = _cols(order)
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *keys).withColumn(_PID, F.spark_partition_id())
     local = ranged.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_PID).orderBy(*keys)))
+    # Range bounds come from sampling the input, and a shuffled input can be
+    # sampled differently by two executions; the sizes and the local positions
+    # must come from one execution, so it is materialised once.
+    checkpoint_root(spark)
+    local = local.checkpoint(eager=True)
     sizes = local.groupBy(_PID).agg(F.max(_LOCAL).alias("__size"))
     offsets = sizes.select(
         _PID,
