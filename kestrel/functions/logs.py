@@ -123,3 +123,15 @@ def status_class(valid: Column, status: Column) -> Column:
     return (F.when(valid & status.between(200, 299), F.lit("Success"))
             .when(valid & status.between(500, 599), F.lit("Failure"))
             .otherwise(F.lit("Other")))
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_truncate(ts: Column, seconds: int) -> Column:
+    """A timestamp floored to a multiple of ``seconds`` since the epoch (UTC hours, seconds...)."""
+    micros = F.unix_micros(ts)
+    width = F.lit(seconds * 1_000_000)
+    return F.timestamp_micros(micros - F.pmod(micros, width))

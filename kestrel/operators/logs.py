@@ -95,9 +95,10 @@ def valid_requests(df: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def daily_traffic(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Per UTC day of event time: requests, distinct clients, bytes and 4xx / 5xx counts."""
+    """Per UTC day of event time (independent of the session time zone): requests, distinct clients,
+    bytes and 4xx / 5xx counts."""
     rows = valid_requests(dedup_deliveries(df), line_col)
-    return (rows.groupBy(F.to_date("event_time").alias("day"))
+    return (rows.groupBy(L.utc_day(F.col("event_time")).alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.countDistinct("ip").alias("distinct_clients"),
                  F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
@@ -112,7 +113,7 @@ def approx_clients_per_hour(df: DataFrame, line_col: str = "line", rsd: float =
     sketch per hour and task however many addresses there are.
     """
     rows = valid_requests(df, line_col).filter(F.col("ip").isNotNull())
-    return (rows.groupBy(F.date_trunc("hour", "event_time").alias("hour_start"))
+    return (rows.groupBy(L.utc_truncate(F.col("event_time"), 3600).alias("hour_start"))
             .agg(F.approx_count_distinct("ip", rsd).cast("bigint").alias("clients_estimate")))
 
 

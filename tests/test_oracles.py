@@ -137,3 +137,16 @@ def test_csv_roundtrip_keeps_nulls_and_file_count(spark, odd_dir, tmp_path):
     assert len(parts) == 3
     back = files.read_files(spark, target, ratings.schema, "csv")
     assert_same_rows(spark_rows(back), spark_rows(ratings))
+
+
+def test_day_and_hour_buckets_ignore_session_time_zone(spark, odd_dir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = spark_rows(access_log.daily_traffic_report(spark, odd_dir))
+        hours = {r["hour_start"] for r in access_log.approx_distinct_clients_per_hour(spark, odd_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_rows(got, duck_rows(duck_for(odd_dir), access_log.DAILY_TRAFFIC_REPORT_SQL))
+    with_utc = {r["hour_start"] for r in access_log.approx_distinct_clients_per_hour(spark, odd_dir).collect()}
+    assert hours == with_utc
