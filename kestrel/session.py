@@ -17,13 +17,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every session should carry: UTC times, adaptive execution (partition
-# coalescing, skew-join splitting, runtime broadcast decisions), no web UI.
+# coalescing, skew-join splitting, runtime broadcast decisions), streaming state
+# kept in RocksDB (on local disk, checkpointed) rather than on the JVM heap, no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
