@@ -161,6 +161,3 @@ def people_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def purchase_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "purchases").select("cust_id", "item_id", "amount")
 
-
-def distinct_people(spark: SparkSession, base_dir: str) -> DataFrame:
-    return people_rows(spark, base_dir).distinct()

@@ -10,7 +10,6 @@ folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -77,11 +76,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/kestrel/{name}/{uuid.uuid4().hex}"
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
