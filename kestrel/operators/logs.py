@@ -125,3 +125,36 @@ def bytes_quantiles(df: DataFrame, line_col: str = "line", accuracy: int = 10000
     return (rows.groupBy("status").agg(q.alias("__q"))
             .select("status", F.col("__q")[0].cast("bigint").alias("p50"),
                     F.col("__q")[1].cast("bigint").alias("p95")))
+
+
+def referer_host(referer: F.Column) -> F.Column:
+    """Host part of an absolute referer URL (lower-cased); ``-`` when there is none."""
+    host = F.lower(F.regexp_extract(referer, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)", 1))
+    return F.when(host != "", host).otherwise(F.lit("-"))
+
+
+def referer_traffic(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """Per UTC day and referer host: requests and distinct client addresses of valid, de-duplicated lines."""
+    rows = valid_requests(dedup_deliveries(df), line_col)
+    return (rows.groupBy(L.utc_day(F.col("event_time")).alias("day"), referer_host(F.col("referer")).alias("referer_host"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.countDistinct("ip").alias("distinct_clients")))
+
+
+
+def busiest_client_share(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """Per UTC hour: requests, the busiest client address, its requests and its share of the hour.
+
+    Requests are counted per (hour, ip) first — a partial-then-final aggregate,
+    so a crawler sending a third of all traffic is one row per task — and the
+    busiest address per hour is picked with ``min_by`` on (-requests, ip), so
+    ties go to the lowest address.
+    """
+    rows = valid_requests(dedup_deliveries(df), line_col).filter(F.col("ip").isNotNull())
+    per_ip = rows.groupBy(L.utc_truncate(F.col("event_time"), 3600).alias("hour_start"), "ip").agg(
+        F.count(F.lit(1)).alias("n"))
+    hourly = per_ip.groupBy("hour_start").agg(
+        F.sum("n").cast("bigint").alias("requests"),
+        F.min_by(F.struct("ip", "n"), F.struct((-F.col("n")).alias("neg"), F.col("ip"))).alias("__top"))
+    return hourly.select("hour_start", "requests", F.col("__top.ip").alias("top_client"),
+                         F.col("__top.n").cast("bigint").alias("top_client_requests"),
+                         (F.col("__top.n") / F.col("requests")).alias("top_client_share"))

@@ -166,3 +166,37 @@ SELECT ip, min(event_time) AS session_start, max(event_time) + INTERVAL 30 MINUT
        count(*) AS requests, list(url ORDER BY event_time, msg_offset)[1:10] AS first_urls
 FROM h GROUP BY ip, sid
 """
+
+
+def referer_traffic_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests and distinct clients per UTC day and referer host, from valid de-duplicated lines."""
+    return logs.referer_traffic(_log(spark, base_dir))
+
+
+_VALID_DEDUP_SQL = PARSE_ACCESS_LOG_SQL.replace("FROM access_log", "FROM (" + DEDUP_LOG_DELIVERIES_SQL + ") d")
+
+REFERER_TRAFFIC_BY_DAY_SQL = f"""
+SELECT CAST(event_time AS DATE) AS day,
+       coalesce(NULLIF(lower(regexp_extract(referer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)', 1)), ''), '-')
+         AS referer_host,
+       count(*) AS requests, count(DISTINCT ip) AS distinct_clients
+FROM ({_VALID_DEDUP_SQL}) p WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def crawler_share_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC hour, the busiest client address and its share of the hour's requests."""
+    return logs.busiest_client_share(_log(spark, base_dir))
+
+
+CRAWLER_SHARE_BY_HOUR_SQL = f"""
+WITH per_ip AS (
+  SELECT date_trunc('hour', event_time) AS hour_start, ip, count(*) AS n
+  FROM ({_VALID_DEDUP_SQL}) p WHERE event_time IS NOT NULL AND ip IS NOT NULL GROUP BY 1, 2),
+ranked AS (
+  SELECT *, sum(n) OVER (PARTITION BY hour_start) AS requests,
+         row_number() OVER (PARTITION BY hour_start ORDER BY n DESC, ip) AS rk FROM per_ip)
+SELECT hour_start, CAST(requests AS BIGINT) AS requests, ip AS top_client, n AS top_client_requests,
+       n / requests AS top_client_share
+FROM ranked WHERE rk = 1
+"""

@@ -65,6 +65,8 @@ LOG_CASES = {
     "classify_status": (access_log.classify_status, access_log.CLASSIFY_STATUS_SQL),
     "dedup_log_deliveries": (access_log.dedup_log_deliveries, access_log.DEDUP_LOG_DELIVERIES_SQL),
     "daily_traffic_report": (access_log.daily_traffic_report, access_log.DAILY_TRAFFIC_REPORT_SQL),
+    "referer_traffic_by_day": (access_log.referer_traffic_by_day, access_log.REFERER_TRAFFIC_BY_DAY_SQL),
+    "crawler_share_by_hour": (access_log.crawler_share_by_hour, access_log.CRAWLER_SHARE_BY_HOUR_SQL),
 }
 
 
