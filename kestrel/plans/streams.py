@@ -41,7 +41,7 @@ def running_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     stream = table_stream(spark, base_dir, "access_log")
     runner.run_available(slogs.running_status_counts(stream), runner.lander(f"{folder}/tables"),
                          f"{folder}/checkpoint", output_mode="complete")
-    return runner.latest_landed(spark, f"{folder}/tables")
+    return runner.latest_landed(spark, f"{folder}/tables", "status int, count bigint")
 
 
 def hourly_status_counts(spark: SparkSession, base_dir: str, size: str = "1 hour") -> DataFrame:
@@ -115,7 +115,10 @@ def running_post_length(spark: SparkSession, base_dir: str) -> DataFrame:
     stream = table_stream(spark, base_dir, "posts")
     runner.run_available(sposts.running_text_length(stream), runner.lander(f"{folder}/tables"),
                          f"{folder}/checkpoint", output_mode="complete")
-    return sposts.with_means(runner.latest_landed(spark, f"{folder}/tables"))
+    totals = runner.latest_landed(spark, f"{folder}/tables", "num_posts bigint, total_chars bigint")
+    if totals.isEmpty():
+        totals = spark.createDataFrame([(0, 0)], "num_posts bigint, total_chars bigint")
+    return sposts.with_means(totals)
 
 
 def stream_post_text(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -71,9 +71,18 @@ def read_landed(spark: SparkSession, folder: str, schema=None) -> DataFrame:
     return df.drop("batch_id")
 
 
-def latest_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the newest landed batch only (for sinks that land a full table each batch)."""
-    df = spark.read.parquet(folder)
+def latest_landed(spark: SparkSession, folder: str, schema=None) -> DataFrame:
+    """Rows of the newest landed batch only (for sinks that land a full table each batch).
+
+    When nothing was landed (an empty source never triggers a batch) the result
+    is empty, with ``schema`` when given.
+    """
+    try:
+        df = spark.read.parquet(folder)
+    except Exception as exc:
+        if schema is None or ("PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER" not in str(exc)):
+            raise
+        return spark.createDataFrame([], schema)
     newest = df.agg({"batch_id": "max"}).first()[0]
     return df.filter(df["batch_id"] == newest).drop("batch_id")
 

@@ -29,3 +29,19 @@ def test_stream_matches_sql(spark, name, which, sf001, odd_dir):
     got = spark_rows(query(spark, base))
     want = duck_rows(duck_for(base), sql)
     assert_same_rows(got, want)
+
+
+def test_running_queries_on_an_empty_stream(spark, sf001, tmp_path):
+    empty = str(tmp_path)
+    for name in ("posts", "access_log"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{empty}/{name}.parquet")
+    assert [tuple(r) for r in streams.running_post_length(spark, empty).collect()] == [(0, 0, None, None)]
+    assert streams.running_status_counts(spark, empty).count() == 0
+
+
+def test_file_sink_queries_on_an_empty_stream(spark, sf001, tmp_path):
+    empty = str(tmp_path)
+    for name in ("posts", "topic_records"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{empty}/{name}.parquet")
+    assert streams.stream_post_text(spark, empty).count() == 0
+    assert streams.user_events_ingest(spark, empty).count() == 0
