@@ -105,7 +105,9 @@ def archive_stream(stream: DataFrame, folder: str, checkpoint: str, stop_after:
     """Save each non-empty batch's text as its own folder; stop once the total passes ``stop_after``.
 
     The running total is kept beside the batch outputs (one count per batch
-    id), so a restarted query keeps counting from what was saved.  The call
+    id), so a restarted query keeps counting from what was saved.  A batch
+    that starts after the total has passed the limit archives nothing, so the
+    archive holds exactly the batches up to the one that crossed it.  The call
     returns when the total passes the limit, when the query ends by itself
     (e.g. an ``availableNow`` trigger), or after ``max_wait_seconds``.
     """
@@ -114,19 +116,26 @@ def archive_stream(stream: DataFrame, folder: str, checkpoint: str, stop_after:
     spark = stream.sparkSession
     counts = f"{folder.rstrip('/')}/_counts"
 
-    def saved_total() -> int:
+    def saved_total(before: int | None = None) -> int:
         try:
-            return int(spark.read.parquet(counts).agg(F.sum("n")).first()[0] or 0)
-        except Exception:
-            return 0
+            saved = spark.read.parquet(counts)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER" in str(exc):
+                return 0
+            raise
+        if before is not None:
+            saved = saved.filter(F.col("batch_id") < before)
+        return int(saved.agg(F.sum("n")).first()[0] or 0)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if saved_total(before=batch_id) > stop_after:
+            return
         rows = batch.select(text_col).persist()
         try:
             n = rows.count()
             if n:
                 rows.write.mode("overwrite").text(f"{folder.rstrip('/')}/batch-{batch_id:012d}")
-                spark.createDataFrame([(batch_id, n)], "batch_id long, n long").write.mode("overwrite") \
+                spark.createDataFrame([(n,)], "n long").write.mode("overwrite") \
                     .parquet(f"{counts}/batch_id={batch_id}")
         finally:
             rows.unpersist()

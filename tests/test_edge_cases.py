@@ -264,9 +264,10 @@ def test_archive_stream_stops_after_limit(spark, tmp_path):
     runner.archive_stream(stream, str(tmp_path / "out"), str(tmp_path / "ck"), stop_after=4,
                           trigger={"availableNow": True})
     import os
-    batches = [d for d in os.listdir(tmp_path / "out") if d.startswith("batch-")]
-    assert 2 <= len(batches) <= 4
-    assert spark.read.text(str(tmp_path / "out" / "batch-*")).count() == 3 * len(batches)
+    batches = sorted(d for d in os.listdir(tmp_path / "out") if d.startswith("batch-"))
+    # 3 rows per batch: the second batch takes the total to 6 > 4, so exactly two are archived.
+    assert len(batches) == 2
+    assert spark.read.text(str(tmp_path / "out" / "batch-*")).count() == 6
 
 
 def test_micro_batch_sql_sees_one_batch(spark, tmp_path):
