@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.session import checkpoint_root
+from kestrel.session import scratch_path
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -16,9 +16,16 @@ SPACE = r"[\x20\x09-\x0D]+"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Store the rows once in the session's shared checkpoint folder and continue from there."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write the rows once to the session's shared checkpoint folder and continue from there.
+
+    Parquet takes about a third of the space of a checkpoint.  The files go when the application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "rows")
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -64,17 +64,17 @@ def _rest_of_bands(large: DataFrame, parts: DataFrame) -> DataFrame:
 def similar_line_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(h, group)``: for every line hash that has a similar line, the name of its component."""
     lines = _document_lines(docs)
-    bands = cut_lineage(lines.select("h", F.explode(_bands(shingles(F.col("line")))).alias("band")).distinct())
+    bands = lines.select("h", F.explode(_bands(shingles(F.col("line")))).alias("band")).distinct()
     order = Window.partitionBy("band").orderBy("h")
-    met = bands.select("band", "h", F.collect_list("h").over(order.rowsBetween(-NEAR, -1)).alias("near"),
-                       F.first("h").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("first"))
-    pairs = cut_lineage(met.filter(F.size("near") > 0)
-                        .select(F.explode(F.array_union("near", F.array("first"))).alias("a"), F.col("h").alias("b"))
-                        .distinct())
-    large = bands.join(met.filter(F.size("near") == NEAR).select("band").distinct(), "band", "left_semi")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("h")).unionByName(large.select("h")).distinct()
+    met = cut_lineage(bands.select(
+        "band", "h", F.collect_list("h").over(order.rowsBetween(-NEAR, -1)).alias("near"),
+        F.first("h").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("first")).filter(F.size("near") > 0))
+    pairs = (met.select(F.explode(F.array_union("near", F.array("first"))).alias("a"), F.col("h").alias("b")).distinct())
+    large = (met.join(met.filter(F.size("near") == NEAR).select("band").distinct(), "band", "left_semi")
+             .select("band", F.explode(F.array("h", "first")).alias("h")).distinct())
+    wanted = met.select(F.explode(F.array("h", "first")).alias("h")).distinct()
     texts = cut_lineage(lines.join(wanted, "h", "left_semi").groupBy("h").agg(F.min("line").alias("line"))
-                        .select("h", shingles(F.col("line")).alias("hashes")))
+                        .select("h", F.transform(shingles(F.col("line")), lambda s: F.hash(s)).alias("hashes")))
     links = cut_lineage(_similar(pairs, texts, similarity))
     parts = connected_components(links)
     more = _similar(_rest_of_bands(large, parts), texts, similarity)

@@ -42,19 +42,20 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = tokenizer
 
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(self) < CACHED_WORDS:
-            self[word] = ids
-        return ids
+    def encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def of_text(self, text: str) -> bytes:
-        """Ids of a whole text, joined from those of its words."""
+        """Ids of a whole text, joined from those of its words; new words are encoded together."""
         first, *rest = LONE_SPACE.split(text)
-        return self.encode(first) + b"".join(map(self.__getitem__, rest))
+        new = list(set(rest).difference(self))
+        if len(self) + len(new) > CACHED_WORDS:
+            self.clear()
+            new = list(set(rest))
+        start, *ids = self.encode([first, *(" " + word for word in new)])
+        self.update(zip(new, ids))
+        return start + b"".join(map(self.__getitem__, rest))
 
 
 @lru_cache(maxsize=1)
