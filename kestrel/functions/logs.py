@@ -9,17 +9,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole-line pattern of the combined log format.  Groups: 1 ip (optional dotted
-# IPv4), 2 client, 3 user, 4 [time] with brackets, 5 request, 6 status,
-# 7 bytes, 8 referer, 9 agent.
-COMBINED_LOG_PATTERN = (r'^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (\[.+?\]) "(.*?)" (\d{3}) (\S+) '
-                        r'"(.*?)" "(.*?)"$')
-
-# Lenient first-match searches used when a line need not be well formed.
-HOST_PATTERN = r"^(\S+)\s"                                            # leading non-space run
-TIME_PATTERN = r"\[(\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]"  # bracketed time, either offset sign
-REQUEST_PATTERN = r'"([^\s"]+)\s([^\s"]+)\s*([^\s"]*)"'                # "METHOD PATH [PROTOCOL]"
-STATUS_PATTERN = r"\s(\d{3})\s(\d*)"                                  # status between spaces, then size
+_WORD, _QUOTED, _REQUEST_PART = r"(\S+)", '"(.*?)"', r'[^\s"]+'
+
+# A line of the combined log format, field by field; the address may be missing.
+COMBINED_LOG_PATTERN = "^" + " ".join([
+    r"((?:\d{1,3}(?:\.\d{1,3}){3})?)",  # ip
+    _WORD,                               # client
+    _WORD,                               # user
+    r"\[(.+?)\]",                        # time
+    _QUOTED,                             # request
+    r"(\d{3})",                          # status
+    _WORD,                               # bytes
+    _QUOTED,                             # referer
+    _QUOTED,                             # agent
+]) + "$"
+
+# Searches for single fields in lines that need not be well formed.
+HOST_PATTERN = r"^([^\s.]*\.\S*)\s"
+TIME_PATTERN = r"\[(\d\d/[A-Za-z]{3}/\d{4}(?::\d\d){3} [-+]\d{4})\]"
+REQUEST_PATTERN = rf'"({_REQUEST_PART})\s({_REQUEST_PART})\s*({_REQUEST_PART})?"'
+STATUS_PATTERN = r"\s([0-9]{3})\s([0-9]*)"
 
 # Apache time stamps: day/month-abbreviation/year:hour:minute:second offset.
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
@@ -76,13 +85,12 @@ def combined_fields(line: Column, parts: Column | None = None) -> dict[str, Colu
         def group(i: int) -> Column:
             return F.when(clean, F.get(parts, i - 1)).otherwise(_group(line, COMBINED_LOG_PATTERN, i))
 
-    time_text = group(4)
     ip = group(1)
     return {
         "ip": F.when(ip != "", ip),
         "client": group(2),
         "user": group(3),
-        "event_time": log_time_to_timestamp(F.regexp_extract(time_text, r"^\[(.*)\]$", 1)),
+        "event_time": log_time_to_timestamp(group(4)),
         "request": group(5),
         "status": group(6).try_cast("int"),
         "bytes": digits_to_long(group(7)),
@@ -104,11 +112,10 @@ def request_url(request: Column, strict: bool = True) -> Column:
 
 def lenient_fields(line: Column) -> dict[str, Column]:
     """Separate first-match searches; a missing field is '' (text) or NULL (numbers)."""
-    host = _group(line, HOST_PATTERN, 1)
     status = _group(line, STATUS_PATTERN, 1)
     size = _group(line, STATUS_PATTERN, 2)
     return {
-        "host": F.when(host.contains("."), host).otherwise(F.lit("")),
+        "host": _group(line, HOST_PATTERN, 1),
         "time": _group(line, TIME_PATTERN, 1),
         "method": _group(line, REQUEST_PATTERN, 1),
         "endpoint": _group(line, REQUEST_PATTERN, 2),

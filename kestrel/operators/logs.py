@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions import logs as L
-from kestrel.operators.parallel import spread
 
 PARSED_FIELDS = ["ip", "client", "user", "event_time", "request", "status", "bytes", "referer", "agent"]
 
 
 def with_validity(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``__valid`` (whole-line match) and ``__parts`` (the nine groups, one regex pass)."""
-    return (spread(df).withColumn("__valid", L.is_combined(F.col(line_col)))
+    return (df.withColumn("__valid", L.is_combined(F.col(line_col)))
             .withColumn("__parts", L.combined_parts(F.col(line_col))))
 
 
@@ -44,7 +43,7 @@ def parse_access_log(df: DataFrame, line_col: str = "line",
 def extract_log_fields(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
     """Lenient field searches on every line; nothing is dropped."""
     fields = L.lenient_fields(F.col(line_col))
-    return spread(df).select(*keep, *[c.alias(n) for n, c in fields.items()])
+    return df.select(*keep, *[c.alias(n) for n, c in fields.items()])
 
 
 def log_requests(df: DataFrame, strict: bool = True, line_col: str = "line",
@@ -80,11 +79,7 @@ def classify_status(df: DataFrame, line_col: str = "line",
 
 
 def dedup_deliveries(df: DataFrame, key: str = "msg_offset") -> DataFrame:
-    """One row per delivery key; replays of a delivery are identical, so any copy will do.
-
-    ``dropDuplicates`` aggregates partially in every task before the shuffle,
-    so a much-replayed delivery costs one row per task.
-    """
+    """One row per delivery key; replays of a delivery are identical, so any copy will do."""
     return df.dropDuplicates([key])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.logs import COMBINED_LOG_PATTERN
+from kestrel.functions.logs import COMBINED_LOG_PATTERN, HOST_PATTERN, REQUEST_PATTERN, STATUS_PATTERN, TIME_PATTERN
 from kestrel.operators import logs, sessions
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
@@ -35,7 +35,7 @@ def _f(i: int) -> str:
 
 PARSE_ACCESS_LOG_SQL = f"""
 SELECT msg_offset, received_at, NULLIF({_f(1)}, '') AS ip, {_f(2)} AS client, {_f(3)} AS "user",
-       CAST(try_strptime(regexp_extract({_f(4)}, '^\\[(.*)\\]$', 1), '%d/%b/%Y:%H:%M:%S %z') AS TIMESTAMP)
+       CAST(try_strptime({_f(4)}, '%d/%b/%Y:%H:%M:%S %z') AS TIMESTAMP)
          AS event_time,
        {_f(5)} AS request, CAST({_f(6)} AS INTEGER) AS status,
        CASE WHEN regexp_full_match({_f(7)}, '[0-9]+') THEN TRY_CAST({_f(7)} AS BIGINT) END AS bytes,
@@ -49,16 +49,13 @@ def extract_log_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return logs.extract_log_fields(_log(spark, base_dir))
 
 
-EXTRACT_LOG_FIELDS_SQL = r"""
-SELECT msg_offset,
-       CASE WHEN contains(regexp_extract(line, '^(\S+)\s', 1), '.') THEN regexp_extract(line, '^(\S+)\s', 1)
-            ELSE '' END AS host,
-       regexp_extract(line, '\[(\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]', 1) AS time,
-       regexp_extract(line, '"([^\s"]+)\s([^\s"]+)\s*([^\s"]*)"', 1) AS method,
-       regexp_extract(line, '"([^\s"]+)\s([^\s"]+)\s*([^\s"]*)"', 2) AS endpoint,
-       regexp_extract(line, '"([^\s"]+)\s([^\s"]+)\s*([^\s"]*)"', 3) AS protocol,
-       CAST(NULLIF(regexp_extract(line, '\s(\d{3})\s(\d*)', 1), '') AS INTEGER) AS status,
-       TRY_CAST(NULLIF(regexp_extract(line, '\s(\d{3})\s(\d*)', 2), '') AS BIGINT) AS content_size
+EXTRACT_LOG_FIELDS_SQL = f"""
+SELECT msg_offset, regexp_extract(line, '{HOST_PATTERN}', 1) AS host, regexp_extract(line, '{TIME_PATTERN}', 1) AS time,
+       regexp_extract(line, '{REQUEST_PATTERN}', 1) AS method,
+       regexp_extract(line, '{REQUEST_PATTERN}', 2) AS endpoint,
+       regexp_extract(line, '{REQUEST_PATTERN}', 3) AS protocol,
+       CAST(NULLIF(regexp_extract(line, '{STATUS_PATTERN}', 1), '') AS INTEGER) AS status,
+       TRY_CAST(NULLIF(regexp_extract(line, '{STATUS_PATTERN}', 2), '') AS BIGINT) AS content_size
 FROM access_log
 """
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from kestrel.functions.logs import COMBINED_LOG_PATTERN
+from kestrel.functions.logs import COMBINED_LOG_PATTERN, REQUEST_PATTERN, STATUS_PATTERN
 from kestrel.operators import windows
 from kestrel.plans.access_log import CLASSIFY_STATUS_SQL, LOG_REQUESTS_SQL, PARSE_ACCESS_LOG_SQL
 from kestrel.session import scratch_path
@@ -179,7 +179,7 @@ def title_updates_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- expected results as SQL (brute force)
 
-_LENIENT_STATUS = r"CAST(NULLIF(regexp_extract(line, '\s(\d{3})\s(\d*)', 1), '') AS INTEGER)"
+_LENIENT_STATUS = f"CAST(NULLIF(regexp_extract(line, '{STATUS_PATTERN}', 1), '') AS INTEGER)"
 
 RUNNING_STATUS_COUNTS_SQL = f"SELECT {_LENIENT_STATUS} AS status, count(*) AS count FROM access_log GROUP BY 1"
 
@@ -202,7 +202,7 @@ GROUP BY j, {key}
 """
 
 
-_ENDPOINT_ROWS = r"""SELECT received_at, regexp_extract(line, '"([^\s"]+)\s([^\s"]+)\s*([^\s"]*)"', 2) AS endpoint
+_ENDPOINT_ROWS = f"""SELECT received_at, regexp_extract(line, '{REQUEST_PATTERN}', 2) AS endpoint
 FROM access_log"""
 ENDPOINT_WINDOW_COUNTS_SQL = _sliding_sql(_ENDPOINT_ROWS, "endpoint", "received_at", 30, 10)
 

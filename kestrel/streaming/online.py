@@ -100,59 +100,37 @@ def nearest_centre(features: Column, centres: list[list[float]]) -> Column:
     return best.cast("int")
 
 
-def random_centres(k: int, dim: int, seed: int) -> list[list[float]]:
-    """Seeded standard-normal starting centres (used when the first batch has no training points)."""
-    return np.random.default_rng(seed).standard_normal((k, dim)).tolist()
+def seed_centres(train: DataFrame, k: int, dim: int, seed: int) -> list[list[float]]:
+    """Starting centres drawn from all training points, each far from the ones before; none without points.
 
-
-def seed_centres(train: DataFrame, k: int, dim: int, seed: int, sample_size: int = 10_000) -> list[list[float]]:
-    """k-means++ starting centres drawn from a seeded sample of the first training points.
-
-    The sample is a top-``sample_size`` by a seeded hash, so at most that many
-    points reach the driver whatever the batch size; they only choose starting
-    positions (weights still start at zero), every point is still learned.
-    Unscaled features (incomes next to ages) leave standard-normal starts far
-    from every point, which is why the starts come from the data.
+    The first is drawn evenly, the others with a chance that grows with the eighth power of the distance to the nearest
+    centre so far, so that groups far apart get one each: of all points the one with the smallest ``-ln(u) / d2**4`` is
+    taken, ``u`` being a seeded hash of the point's ``seq`` and ``d2`` the squared distance.  Every draw is one aggregate, so only the centres themselves reach the driver.
     """
-    picked = (train.select("features").orderBy(F.xxhash64(F.lit(seed), F.col("seq"))).limit(sample_size)
-              .collect())
-    pts = np.array([r["features"] for r in picked], dtype=float).reshape(-1, dim)
-    if len(pts) == 0:
-        return random_centres(k, dim, seed)
-    rng = np.random.default_rng(seed)
-    chosen = [pts[rng.integers(len(pts))]]
-    while len(chosen) < k:
-        d2 = np.min(((pts[:, None, :] - np.array(chosen)[None, :, :]) ** 2).sum(axis=2), axis=1)
-        total = d2.sum()
-        nxt = pts[rng.integers(len(pts))] if total <= 0 else pts[rng.choice(len(pts), p=d2 / total)]
-        chosen.append(nxt)
-    return np.array(chosen).tolist()
+    chosen: list[list[float]] = []
+    for turn in range(k):
+        u = (F.pmod(F.xxhash64(F.lit(seed), F.lit(turn), F.col("seq")), F.lit(1 << 53)) + 1) / float((1 << 53) + 1)
+        d2 = F.lit(1.0)
+        if chosen:
+            d2 = F.array_min(F.array(*[sum((F.col("features")[j] - c[j]) * (F.col("features")[j] - c[j])
+                                           for j in range(dim)) for c in chosen]))
+        draw = train.select("features", "seq", (-F.log(u) / F.greatest(F.pow(d2, F.lit(4.0)), F.lit(1e-300))).alias("turn"))
+        found = draw.agg(F.min_by("features", F.struct("turn", "seq"))).first()[0]
+        if found is None:
+            return []
+        chosen.append([float(x) for x in found])
+    return chosen
 
 
 def kmeans_update(centres: list[list[float]], weights: list[float], sums: dict[int, list[float]],
                   counts: dict[int, int], decay: float) -> tuple[list[list[float]], list[float]]:
-    """``c' = (c n decay + sum x) / (n decay + m)``; a dying cluster takes half of the largest one.
-
-    When the lightest cluster weighs under 1e-8 of the heaviest, the heaviest
-    is split in two by a tiny perturbation, so clusters started far from the
-    data are recovered.
-    """
-    centres = [list(c) for c in centres]
-    weights = [w * decay for w in weights]
-    for i, m in counts.items():
-        total = weights[i] + m
-        lam = m / max(total, 1e-16)
-        centres[i] = [(1 - lam) * c + lam * (s / m) for c, s in zip(centres[i], sums[i])]
-        weights[i] = total
-    heavy = max(range(len(weights)), key=lambda i: weights[i])
-    light = min(range(len(weights)), key=lambda i: weights[i])
-    if weights[light] < 1e-8 * weights[heavy]:
-        w = (weights[heavy] + weights[light]) / 2.0
-        weights[heavy] = weights[light] = w
-        base = centres[heavy]
-        centres[heavy] = [x + 1e-14 * max(abs(x), 1.0) for x in base]
-        centres[light] = [x - 1e-14 * max(abs(x), 1.0) for x in base]
-    return centres, weights
+    """Move every centre ``c`` of weight ``n`` to ``(c n decay + sum of its m new points) / (n decay + m)``."""
+    moved, total = [], []
+    for i, (centre, weight) in enumerate(zip(centres, weights)):
+        old, m = weight * decay, counts.get(i, 0)
+        total.append(old + m)
+        moved.append([(c * old + s) / (old + m) for c, s in zip(centre, sums[i])] if m else list(centre))
+    return moved, total
 
 
 def kmeans_batch_step(train: DataFrame, centres: list[list[float]], weights: list[float], decay: float):
@@ -172,23 +150,24 @@ def streaming_kmeans_batch(spark: SparkSession, state_folder: str, out_folder: s
 
     Batch rows need (seq, kind, arrived_at, label, features) as made by
     ``kestrel.functions.points.labeled_points``.  Test rows of an interval are
-    labelled with the model updated by that interval's training rows.
+    labelled with the model updated by that interval's training rows.  Centres are
+    drawn from the first interval that has training rows; test rows before it get
+    a NULL cluster.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
             steps = intervals(rows, "arrived_at", interval_seconds)
             state = load_state(spark, state_folder, batch_id)
-            if state is None:
-                first = _in_interval(rows, "arrived_at", interval_seconds, steps[0]) if steps else rows
-                start = seed_centres(first.filter(F.col("kind") == "kmeans_train"), k, dim, seed)
-                state = {"centres": start, "weights": [0.0] * k}
-            centres, weights = state["centres"], state["weights"]
+            centres, weights = (state["centres"], state["weights"]) if state else ([], [])
             labelled = []
             for i in steps:
                 part = _in_interval(rows, "arrived_at", interval_seconds, i)
                 train = part.filter(F.col("kind") == "kmeans_train")
-                centres, weights = kmeans_batch_step(train, centres, weights, decay)
+                if not centres:
+                    centres, weights = seed_centres(train, k, dim, seed), [0.0] * k
+                if centres:
+                    centres, weights = kmeans_batch_step(train, centres, weights, decay)
                 labelled.append((i, [list(c) for c in centres]))
             models = spark.createDataFrame(
                 [(i if i is not None else -1, c) for i, c in labelled], "interval long, centres array<array<double>>")
@@ -199,7 +178,7 @@ def streaming_kmeans_batch(spark: SparkSession, state_folder: str, out_folder: s
                 test = test.withColumn("interval", F.lit(-1).cast("bigint"))
             scored = test.join(F.broadcast(models), "interval").select(
                 "seq", F.col("label").cast("int").alias("label"),
-                _nearest_from_array(F.col("features"), F.col("centres"), k).alias("cluster"))
+                F.when(F.size("centres") == k, _nearest_from_array(F.col("features"), F.col("centres"), k)).alias("cluster"))
             scored.write.mode("overwrite").parquet(f"{out_folder.rstrip('/')}/batch_id={batch_id}")
             save_state(spark, state_folder, batch_id, {"centres": centres, "weights": weights})
         finally:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Declared schema of user-event JSON values.
 USER_EVENT_SCHEMA = ("id int, username string, firstName string, lastName string, email string, "
@@ -24,6 +25,27 @@ def of_topic(records: DataFrame, topic: str) -> DataFrame:
     return records.filter(F.col("topic") == topic)
 
 
+def json_object(text: Column, schema: str) -> Column:
+    """The declared fields of a JSON object as a struct.
+
+    Text that is not one complete object, or goes on after it, gives NULL fields; so does a field of another type
+    than declared, numbers and objects in text fields included.
+    """
+    # The parser stops after the first value, so the text is put before another one that must then come next.
+    ended = F.try_parse_json(F.concat(F.lit("["), text, F.lit(", \"end\"]")))
+    whole = F.when(F.try_variant_get(ended, "$[1]", "string") == "end", F.try_variant_get(ended, "$[0]", "variant"))
+    data = F.when(F.schema_of_variant(whole).startswith("OBJECT"), F.from_json(text, schema))
+
+    def field(name: str, kind: T.DataType) -> Column:
+        value = data[name]
+        if isinstance(kind, T.StringType):
+            found = F.try_variant_get(whole, f"$.{name}", "variant")
+            value = F.when(F.schema_of_variant(found) == "STRING", value)
+        return value.alias(name)
+
+    return F.struct(*[field(f.name, f.dataType) for f in T.StructType.fromDDL(schema).fields])
+
+
 def decode_json_records(df: DataFrame, schema: str, value_col: str = "value",
                         keep: tuple[str, ...] = ()) -> DataFrame:
     """A binary or text JSON payload decoded by a declared schema and flattened to columns.
@@ -34,7 +56,7 @@ def decode_json_records(df: DataFrame, schema: str, value_col: str = "value",
     text = F.col(value_col)
     if dict(df.dtypes).get(value_col) == "binary":
         text = F.decode(text, "UTF-8")
-    return df.select(*keep, F.from_json(text, schema).alias("__d")).select(*keep, "__d.*")
+    return df.select(*keep, json_object(text, schema).alias("__d")).select(*keep, "__d.*")
 
 
 def decode_user_events(records: DataFrame) -> DataFrame:
@@ -43,7 +65,7 @@ def decode_user_events(records: DataFrame) -> DataFrame:
     Wrong-typed fields become NULL on their own (partial results), extra fields
     are ignored, strings are kept as written.
     """
-    data = F.from_json(F.decode(F.col("value"), "UTF-8"), USER_EVENT_SCHEMA)
+    data = json_object(F.decode(F.col("value"), "UTF-8"), USER_EVENT_SCHEMA)
     return records.select("kpartition", "msg_offset", "ts", data.alias("__d")).select(
         "kpartition", "msg_offset", "ts", *[F.col(f"__d.{f}").alias(f) for f in USER_EVENT_FIELDS])
 

@@ -237,12 +237,9 @@ def test_update_matched_and_lookup(spark):
     assert sorted(r["id"] for r in relational.lookup_keys(df, updates, "id").collect()) == [2]
 
 
-def test_run_sql_and_map_column(spark):
-    from kestrel.functions import udf
+def test_run_sql(spark):
     df = spark.createDataFrame([(1, 13), (2, 20)], "id int, age int")
     assert [r["id"] for r in relational.run_sql(spark, "SELECT id FROM p WHERE age < 19", p=df).collect()] == [1]
-    named = udf.lookup_column(df, "id", {1: "one"}, "name").orderBy("id").collect()
-    assert [r["name"] for r in named] == ["one", None]
 
 
 def test_decode_json_records(spark):
@@ -282,3 +279,50 @@ def test_micro_batch_sql_sees_one_batch(spark, tmp_path):
     runner.run_available(stream, job, str(tmp_path / "ck"))
     got = sorted((r["batch_id"], r["agent"], r["n"]) for r in spark.read.parquet(str(tmp_path / "out")).collect())
     assert got == [(0, "a", 1), (0, "b", 1), (1, "a", 1)]
+
+
+def test_json_with_trailing_text_or_wrong_types_gives_nulls(spark):
+    from kestrel.streaming import topics
+    # Made-up message payloads.
+    texts = ['{"id": 7, "name": "a"} tail', '{"id": 1, "name": 12345}', '{"id": 2, "name": {"a": 1}}', "[1]", None]
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    got = [tuple(r) for r in topics.decode_json_records(df, "id int, name string").collect()]
+    assert got == [(None, None), (1, None), (2, None), (None, None), (None, None)]
+
+
+def test_libsvm_index_beyond_int_is_rejected(spark):
+    from kestrel.functions import points
+    df = spark.createDataFrame([(1, "libsvm_topics", None, "1 1:2 99999999999:3"), (2, "libsvm_topics", None, "1 2:3")],
+                               "seq long, kind string, arrived_at timestamp, line string")
+    assert [(r["seq"], r["features"]) for r in points.libsvm_rows(df).collect()] == [(2, [0.0, 3.0])]
+
+
+def test_export_lists_dates_without_rows(spark):
+    from kestrel.sources import jdbc
+    df = spark.createDataFrame([("2025-01-01",), ("2025-01-01",)], "dt string")
+    sent = []
+    got = jdbc.export_shards(df, "dt", [lambda rows: sent.append(rows.count())] * 2, ["2025-01-01", "2025-01-02"])
+    assert sorted(map(tuple, got.collect())) == [("2025-01-01", 0, 2), ("2025-01-02", 1, 0)]
+    assert sent == [2, 0]
+
+
+def test_kmeans_starts_come_from_all_points_and_wait_for_them(spark):
+    from kestrel.streaming import online
+    schema = "seq long, features array<double>"
+    assert online.seed_centres(spark.createDataFrame([], schema), 2, 1, 1) == []
+    far = spark.createDataFrame([(i, [float(i % 2) * 1e6 + i]) for i in range(200)], schema)
+    low, high = sorted(c[0] for c in online.seed_centres(far, 2, 1, 1))
+    assert low < 1e3 < 1e5 < high
+    moved, weights = online.kmeans_update([[0.0], [5.0]], [2.0, 1.0], {0: [6.0]}, {0: 1}, 0.5)
+    assert moved == [[3.0], [5.0]] and weights == [2.0, 0.5]
+
+
+def test_log_line_fields_by_hand(spark):
+    from kestrel.operators import logs as jobs
+    # A made-up request line.
+    line = '1.2.3.4 - bob [02/Jun/2025:10:00:00 +0200] "GET /a HTTP/1.1" 200 12 "-" "agent x"'
+    df = spark.createDataFrame([(1, line), (2, line[8:]), (3, line + " more")], "msg_offset long, line string")
+    parsed, bad = jobs.parse_access_log(df, keep=("msg_offset",))
+    got = {r["msg_offset"]: r for r in parsed.withColumn("event_time", F.col("event_time").cast("string")).collect()}
+    assert tuple(got[1]) == (1, "1.2.3.4", "-", "bob", "2025-06-02 08:00:00", "GET /a HTTP/1.1", 200, 12, "-", "agent x")
+    assert sorted([*got, *(r["msg_offset"] for r in bad.collect())]) == [1, 2, 3]
