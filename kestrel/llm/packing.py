@@ -49,7 +49,7 @@ class WordIds(dict):
     def of_text(self, text: str) -> bytes:
         """Ids of a whole text, joined from those of its words; new words are encoded together."""
         first, *rest = LONE_SPACE.split(text)
-        new = list(set(rest).difference(self))
+        new = [word for word in set(rest) if word not in self]
         if len(self) + len(new) > CACHED_WORDS:
             self.clear()
             new = list(set(rest))
@@ -60,6 +60,7 @@ class WordIds(dict):
 
 @lru_cache(maxsize=1)
 def _word_ids(model: str) -> WordIds:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core; the tokenizer would start a thread for all
     return WordIds(Tokenizer.from_str(model))
 
 
