@@ -42,23 +42,43 @@ def _document_lines(docs: DataFrame) -> DataFrame:
             .filter(F.col("line").rlike(r"\S")).withColumn("h", F.xxhash64("line")))
 
 
+def _resemble(a: str, b: str, similarity: float) -> Column:
+    """Whether two shingle sets have at least this Jaccard similarity."""
+    shared = F.size(F.array_intersect(a, b))
+    return shared >= similarity * (F.size(a) + F.size(b) - shared)
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose shingle sets have at least this Jaccard similarity."""
     both = (pairs.join(texts.select(F.col("h").alias("a"), F.col("hashes").alias("of_a")), "a")
             .join(texts.select(F.col("h").alias("b"), F.col("hashes").alias("of_b")), "b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.filter(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+    return both.filter(_resemble("of_a", "of_b", similarity)).select("a", "b")
+
 
+def _bits(hashes: Column) -> Column:
+    """A shingle set as 256 bits; two sets differ in at least as many shingles as their bits do."""
+    return F.transform(F.sequence(F.lit(0), F.lit(3)), lambda word: F.aggregate(
+        F.filter(hashes, lambda s: s.bitwiseAND(3) == word), F.lit(0).cast("long"),
+        lambda bits, s: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"),
+                                                       F.shiftright(s, 2).bitwiseAND(63)))))
 
-def _rest_of_bands(large: DataFrame, parts: DataFrame) -> DataFrame:
-    """Pairs of lines in large bands that nothing has joined yet, so that no similar pair is passed over."""
+
+def _rest_of_bands(large: DataFrame, parts: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links between the components that still meet in a large band, so that no similar pair is passed over.
+
+    Pairs are judged within the join, first by their bits, and only the components of similar ones come out of it.
+    """
     named = (large.join(parts, F.col("h") == F.col("node"), "left")
              .select("band", "h", F.coalesce("component", "h").alias("part")))
     split = named.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    open_bands = named.join(split.select("band"), "band", "left_semi")
-    other = open_bands.select("band", F.col("h").alias("b"), F.col("part").alias("part_b"))
-    return (open_bands.join(other, "band").filter(F.col("part") < F.col("part_b"))
-            .select(F.least("h", "b").alias("a"), F.greatest("h", "b").alias("b")).distinct())
+    sets = texts.select("h", "hashes", _bits(F.col("hashes")).alias("bits"))
+    rows = cut_lineage(named.join(split.select("band"), "band", "left_semi").join(sets, "h").drop("h"))
+    other = rows.select(*[F.col(c).alias(f"{c}_b") for c in rows.columns])
+    differ = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(4))
+    allowed = (F.size("hashes") + F.size("hashes_b")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    return (rows.join(other, (F.col("band") == F.col("band_b")) & (F.col("part") < F.col("part_b"))
+                      & (differ <= allowed) & _resemble("hashes", "hashes_b", similarity))
+            .select(F.col("part").alias("a"), F.col("part_b").alias("b")).distinct())
 
 
 def similar_line_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -77,7 +97,7 @@ def similar_line_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Data
                         .select("h", F.transform(shingles(F.col("line")), lambda s: F.hash(s)).alias("hashes")))
     links = cut_lineage(_similar(pairs, texts, similarity))
     parts = connected_components(links)
-    more = _similar(_rest_of_bands(large, parts), texts, similarity)
+    more = _rest_of_bands(large, parts, texts, similarity)
     return connected_components(links.unionByName(more)).select(F.col("node").alias("h"), F.col("component").alias("group"))
 
 
