@@ -137,3 +137,30 @@ def degrees_of_separation(edges: DataFrame, source: int = 1, target: int = 40,
         visited = visited.unionByName(nxt).checkpoint(eager=True)
         frontier = nxt
     return spark.createDataFrame([(source, target, None, 0)], schema)
+
+
+def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, steps: int = 6) -> DataFrame:
+    """``(id, influence)``: 1 - damping, plus damping times what the sources of its edges pass on in equal parts.
+
+    Edges are distinct ``(src, dst)`` pairs; a vertex without outgoing edges passes nothing on.  ``steps`` rounds run as
+    one job and are checkpointed, until no value moves by more than ``tolerance`` of itself in such a job.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = edges.checkpoint()
+    passed = edges.groupBy("src").agg((damping / F.count(F.lit(1))).alias("part"))
+    links = edges.join(passed, "src").checkpoint()
+    ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    ranks = ids.withColumn("influence", F.lit(1 - damping)).checkpoint()
+    while True:
+        new = ranks
+        for _ in range(steps):
+            sums = (links.join(new, F.col("src") == F.col("id"))
+                    .select("dst", (F.col("influence") * F.col("part")).alias("x"))
+                    .unionByName(ranks.select(F.col("id").alias("dst"), F.lit(1 - damping).alias("x"))))
+            new = sums.groupBy(F.col("dst").alias("id")).agg(F.sum("x").alias("influence"))
+        new = new.checkpoint()
+        moved = (new.join(ranks.withColumnRenamed("influence", "old"), "id")
+                 .agg(F.max(F.abs(F.col("influence") - F.col("old")) / F.col("influence"))).first()[0])
+        ranks = new
+        if moved is None or moved <= tolerance:
+            return ranks

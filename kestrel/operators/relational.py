@@ -166,3 +166,11 @@ def update_matched(df: DataFrame, updates: DataFrame, key: str, condition: Colum
     flagged = joined.withColumn("__apply", hit)
     return flagged.select(*[F.when(F.col("__apply"), values[c]).otherwise(F.col(c)).alias(c) if c in values
                             else F.col(c) for c in df.columns])
+
+
+def daily_readings(observations: DataFrame, kinds: Sequence[str], missing: int = -9999) -> DataFrame:
+    """One row per station and date with a column per kind of reading, in whole units; missing ones are NULL."""
+    value = F.when(F.col("value") != missing, F.col("value") / 10)
+    return (observations.filter(F.col("kind").isin(list(kinds))).groupBy("station_id", "obs_date")
+            .agg(*[F.max(F.when(F.col("kind") == kind, value)).alias(kind) for kind in kinds])
+            .withColumn("day", F.to_date(F.col("obs_date").cast("string"), "yyyyMMdd")))

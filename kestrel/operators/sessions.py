@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.keyed import with_previous
 from kestrel.session import checkpoint_root
 
 MICROS = 1_000_000
@@ -100,3 +101,13 @@ def session_url(request: F.Column) -> F.Column:
     """The second space-separated part of a request, or ``empty`` when there is none."""
     parts = F.split(request, " ")
     return F.when(F.size(parts) >= 2, F.get(parts, 1)).otherwise(F.lit("empty"))
+
+
+def transitions(requests: DataFrame, timeout_seconds: int = 1800) -> DataFrame:
+    """``(from_url, to_url, transitions)``: how often a URL directly follows another in the same session."""
+    rows = requests.withColumn("hour", F.floor(F.unix_seconds("event_time") / 3600))
+    rows = with_previous(rows, ["ip"], "hour", ["event_time", "msg_offset"], ["url", "event_time"])
+    gap = F.unix_micros("event_time") - F.unix_micros("previous.event_time")
+    return (rows.filter(gap < timeout_seconds * MICROS)
+            .groupBy(F.col("previous.url").alias("from_url"), F.col("url").alias("to_url"))
+            .agg(F.count(F.lit(1)).alias("transitions")))

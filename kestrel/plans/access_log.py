@@ -197,3 +197,19 @@ SELECT hour_start, CAST(requests AS BIGINT) AS requests, ip AS top_client, n AS
        n / requests AS top_client_share
 FROM ranked WHERE rk = 1
 """
+
+
+def page_transitions(spark: SparkSession, base_dir: str, timeout_seconds: int = 1800) -> DataFrame:
+    """How often one page is requested directly after another within a session; reloads count."""
+    return sessions.transitions(session_requests(_log(spark, base_dir)), timeout_seconds)
+
+
+PAGE_TRANSITIONS_SQL = f"""
+SELECT from_url, url AS to_url, count(*) AS transitions FROM (
+  SELECT url, event_time, lag(url) OVER w AS from_url, lag(event_time) OVER w AS before
+  FROM (SELECT ip, event_time, msg_offset,
+               CASE WHEN len(string_split(request, ' ')) >= 2 THEN string_split(request, ' ')[2] ELSE 'empty' END AS url
+        FROM ({_VALID_DEDUP_SQL}) p WHERE ip IS NOT NULL AND event_time IS NOT NULL) r
+  WINDOW w AS (PARTITION BY ip ORDER BY event_time, msg_offset)) t
+WHERE event_time - before < INTERVAL 30 MINUTE GROUP BY 1, 2
+"""

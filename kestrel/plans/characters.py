@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.operators import graph
 from kestrel.sources.tables import read_table
@@ -131,3 +132,10 @@ SELECT CAST(1 AS BIGINT) AS source, CAST(40 AS BIGINT) AS target, CAST(lvl.degre
           WHERE e.dst = 40 AND dist.d = lvl.degrees - 1) END AS BIGINT) AS hits
 FROM lvl
 """
+
+
+def character_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every character's influence: links from influential characters count more."""
+    ranks = graph.influence(character_edges(spark, base_dir).distinct())
+    names = _names(spark, base_dir).groupBy("id").agg(F.min("name").alias("name"))
+    return ranks.join(names, "id", "left").select("id", "name", "influence")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.operators import members
 from kestrel.session import scratch_path
@@ -161,3 +162,21 @@ def people_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def purchase_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "purchases").select("cust_id", "item_id", "amount")
 
+
+def member_level_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per member, the export dates and the level name on each of them, in date order."""
+    rows = read_table(spark, base_dir, "member_snapshots")
+    newest = F.struct("msg_update_time", F.col("ts").try_cast("decimal(38,0)"))
+    # The level travels in a struct, so that a date whose level is NULL keeps its entry.
+    daily = rows.groupBy("mbr_id", "dt").agg(F.max_by(F.struct("mbr_level_name"), newest).alias("level"))
+    history = F.array_sort(F.collect_list(F.struct("dt", F.col("level.mbr_level_name").alias("level"))))
+    return (daily.groupBy("mbr_id").agg(history.alias("history"))
+            .select("mbr_id", F.col("history.dt").alias("dates"), F.col("history.level").alias("levels")))
+
+
+MEMBER_LEVEL_HISTORY_SQL = """
+SELECT mbr_id, list(dt ORDER BY dt) AS dates, list(mbr_level_name ORDER BY dt) AS levels FROM (
+  SELECT *, row_number() OVER (PARTITION BY mbr_id, dt ORDER BY msg_update_time DESC NULLS LAST,
+                                TRY_CAST(ts AS DECIMAL(38,0)) DESC NULLS LAST) AS rn
+  FROM member_snapshots) x WHERE rn = 1 GROUP BY mbr_id
+"""

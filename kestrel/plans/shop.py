@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kestrel.operators import relational
+from kestrel.operators import ml, relational
 from kestrel.sources.tables import read_table
 
 
@@ -52,3 +53,29 @@ CUSTOMER_SPEND_RANKING_SQL = f"""
 SELECT row_number() OVER (ORDER BY total_spent NULLS LAST, cust_id) AS position, cust_id, total_spent
 FROM ({CUSTOMER_TOTAL_SPEND_SQL}) t ORDER BY position
 """
+
+
+def refund_customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All purchases of every customer who ever had a refund (an amount below zero), for review."""
+    purchases = read_table(spark, base_dir, "purchases")
+    return relational.lookup_keys(purchases, purchases.filter("amount < 0"), "cust_id")
+
+
+REFUND_CUSTOMER_HISTORY_SQL = """
+SELECT cust_id, item_id, amount FROM purchases
+WHERE cust_id IN (SELECT cust_id FROM purchases WHERE amount < 0)
+"""
+
+
+def next_day_temperature(spark: SparkSession, base_dir: str, split_date: int = 20250401, reg: float = 0.3,
+                         l1_ratio: float = 0.8, max_iter: int = 100, tol: float = 1e-6) -> DataFrame:
+    """Each station's highest temperature of the next day, forecast from the day's readings.
+
+    One elastic-net regression for all stations learns from the days before ``split_date`` and predicts the later
+    ones.  Days that lack a reading, or whose next day lacks one, are left out; without training days there are no rows.
+    """
+    days = relational.daily_readings(read_table(spark, base_dir, "weather_obs"), ["TMAX", "TMIN", "PRCP"])
+    after = days.select("station_id", F.date_sub("day", 1).alias("day"), F.col("TMAX").alias("label"))
+    examples = days.join(after, ["station_id", "day"]).dropna(subset=["TMAX", "TMIN", "PRCP", "label"])
+    return ml.forecast(examples, ["TMAX", "TMIN", "PRCP"], F.col("obs_date") < split_date, reg, l1_ratio, max_iter,
+                       tol).select("station_id", "obs_date", "features", "label", "prediction")

@@ -79,6 +79,18 @@ def error_alarm(spark: SparkSession, base_dir: str, size: str = "300 seconds", s
     return slogs.error_alarm(slots, size_s, slide_s, min_events, ratio)
 
 
+def endpoint_error_rate_windows(spark: SparkSession, base_dir: str, size: str = "300 seconds",
+                                slide: str = "10 seconds") -> DataFrame:
+    """Share of server errors per endpoint and sliding window, to point the error alarm at the failing endpoint."""
+    size_s, slide_s = windows.duration_seconds(size), windows.duration_seconds(slide)
+    folder = scratch_path(spark, "endpoint_error_rate_windows")
+    runner.run_available(table_stream(spark, base_dir, "access_log"),
+                         runner.lander(f"{folder}/slots", lambda b: slogs.endpoint_error_slots(b, slide_s)),
+                         f"{folder}/checkpoint")
+    slots = runner.read_landed(spark, f"{folder}/slots", "endpoint string, slot bigint, requests bigint, errors bigint")
+    return slogs.endpoint_error_rates(slots, size_s, slide_s)
+
+
 def agent_counts_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """SQL over each one-second batch alone: requests per user agent."""
     folder = scratch_path(spark, "agent_counts_per_batch")
@@ -130,13 +142,25 @@ def stream_post_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/out")
 
 
+def archive_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every post's text, archived as text files batch by batch and read back."""
+    folder = scratch_path(spark, "archive_posts")
+    runner.archive_stream(table_stream(spark, base_dir, "posts"), f"{folder}/archive", f"{folder}/checkpoint",
+                          stop_after=None, trigger={"availableNow": True})
+    return runner.read_archive(spark, f"{folder}/archive")
+
+
+ARCHIVE_POSTS_SQL = "SELECT text FROM posts WHERE text IS NOT NULL"
+
+
 def user_events_ingest(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Decode user-event JSON from the topic and land it in Parquet, one row per record."""
     folder = out_path or scratch_path(spark, "user_events_ingest")
     stream = topics.of_topic(table_stream(spark, base_dir, "topic_records"), "user-events")
-    decoded = topics.decode_user_events(stream.dropDuplicates(["kpartition", "msg_offset"]))
-    runner.run_available(decoded, None, f"{folder}/checkpoint", sink_format="parquet", sink_path=f"{folder}/out")
-    return spark.read.parquet(f"{folder}/out")
+    decoded = topics.decode_user_events(stream)
+    runner.run_available(decoded, runner.land_once(f"{folder}/out", ["kpartition", "msg_offset"], "ts"),
+                         f"{folder}/checkpoint")
+    return runner.read_landed(spark, f"{folder}/out", decoded.schema)
 
 
 def users_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,6 +256,16 @@ FROM (SELECT window_start, window_end,
       GROUP BY window_start, window_end) w
 """
 
+ENDPOINT_ERROR_RATE_WINDOWS_SQL = f"""
+SELECT make_timestamp(j * 10000000) AS window_start, make_timestamp(j * 10000000 + 300000000) AS window_end, endpoint,
+       count(*) AS requests, count(*) FILTER (status BETWEEN 500 AND 599) AS errors,
+       count(*) FILTER (status BETWEEN 500 AND 599) / count(*) AS error_share
+FROM (SELECT epoch_us(received_at) // 10000000 - i AS j, status,
+             CASE WHEN len(string_split(request, ' ')) >= 2 THEN string_split(request, ' ')[2] ELSE '[error]' END AS endpoint
+      FROM ({PARSE_ACCESS_LOG_SQL}) p CROSS JOIN range(0, 30) t(i) WHERE received_at IS NOT NULL) w
+GROUP BY j, endpoint
+"""
+
 AGENT_COUNTS_PER_BATCH_SQL = f"""
 SELECT date_trunc('second', received_at) AS batch_time,
        CASE WHEN regexp_matches(line, '{COMBINED_LOG_PATTERN}') THEN regexp_extract(line, '{COMBINED_LOG_PATTERN}', 9)

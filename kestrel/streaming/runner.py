@@ -10,12 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BatchFn = Callable[[DataFrame, int], None]
 
+# Characters that would end or garble a line of an archived text, and how they are written.
+ARCHIVE_CODES = [("%", "%25"), ("\n", "%0A"), ("\r", "%0D")]
+
 
 def start(stream: DataFrame, on_batch: BatchFn | None, checkpoint: str, *, output_mode: str = "append",
           trigger: dict | None = None, query_name: str | None = None, sink_format: str | None = None,
@@ -57,8 +61,23 @@ def lander(folder: str, transform: Callable[[DataFrame], DataFrame] | None = Non
     return on_batch
 
 
-def read_landed(spark: SparkSession, folder: str, schema=None) -> DataFrame:
-    """All landed batches as one DataFrame (without the ``batch_id`` column)."""
+def land_once(folder: str, key: list[str], time_col: str) -> BatchFn:
+    """A ``foreachBatch`` callback landing each record once, however often it is delivered.
+
+    A redelivery has the time of its original, so only landed rows of the batch's time span are looked up and no
+    state is kept.
+    """
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        span = batch.agg(F.min(time_col).alias("low"), F.max(time_col).alias("high")).first()
+        landed = read_landed(batch.sparkSession, folder, batch.schema, before=batch_id).filter(
+            F.col(time_col).between(span.low, span.high) | F.col(time_col).isNull())
+        land_batch(batch.dropDuplicates(key).join(landed.select(*key), key, "left_anti").select(*batch.columns),
+                   folder, batch_id)
+    return on_batch
+
+
+def read_landed(spark: SparkSession, folder: str, schema=None, before: int | None = None) -> DataFrame:
+    """All landed batches, or those before a batch id, as one DataFrame (without the ``batch_id`` column)."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -68,6 +87,8 @@ def read_landed(spark: SparkSession, folder: str, schema=None) -> DataFrame:
         if schema is None or "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER" not in str(exc):
             raise
         return spark.createDataFrame([], schema)
+    if before is not None:
+        df = df.filter(F.col("batch_id") < before)
     return df.drop("batch_id")
 
 
@@ -99,10 +120,13 @@ def micro_batch_sql(sql: str, view: str, folder: str) -> BatchFn:
     return on_batch
 
 
-def archive_stream(stream: DataFrame, folder: str, checkpoint: str, stop_after: int = 1000,
+def archive_stream(stream: DataFrame, folder: str, checkpoint: str, stop_after: int | None = 1000,
                    text_col: str = "text", trigger: dict | None = None,
                    max_wait_seconds: float | None = None) -> StreamingQuery:
-    """Save each non-empty batch's text as its own folder; stop once the total passes ``stop_after``.
+    """Save each non-empty batch's text as its own folder; stop once the total passes ``stop_after``, if given.
+
+    Each text is one line, its line breaks and per cent signs written as %0A, %0D and %25; ``read_archive`` undoes
+    this.  NULL texts are not saved.
 
     The running total is kept beside the batch outputs (one count per batch
     id), so a restarted query keeps counting from what was saved.  A batch
@@ -128,9 +152,12 @@ def archive_stream(stream: DataFrame, folder: str, checkpoint: str, stop_after:
         return int(saved.agg(F.sum("n")).first()[0] or 0)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if saved_total(before=batch_id) > stop_after:
+        if stop_after is not None and saved_total(before=batch_id) > stop_after:
             return
-        rows = batch.select(text_col).persist()
+        line = F.col(text_col)
+        for char, code in ARCHIVE_CODES:
+            line = F.replace(line, F.lit(char), F.lit(code))
+        rows = batch.select(line.alias("value")).filter("value IS NOT NULL").persist()
         try:
             n = rows.count()
             if n:
@@ -143,8 +170,22 @@ def archive_stream(stream: DataFrame, folder: str, checkpoint: str, stop_after:
     query = start(stream, on_batch, checkpoint, trigger=trigger or {"processingTime": "1 second"})
     deadline = None if max_wait_seconds is None else time.monotonic() + max_wait_seconds
     while query.isActive:
-        if saved_total() > stop_after or (deadline is not None and time.monotonic() > deadline):
+        if (stop_after is not None and saved_total() > stop_after) or (deadline is not None and time.monotonic() > deadline):
             query.stop()
             break
         query.awaitTermination(1)
     return query
+
+
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All texts that ``archive_stream`` saved under ``folder``."""
+    try:
+        saved = spark.read.text(f"{folder.rstrip('/')}/batch-*")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "text string")
+    text = F.col("value")
+    for char, code in reversed(ARCHIVE_CODES):
+        text = F.replace(text, F.lit(code), F.lit(char))
+    return saved.select(text.alias("text"))

@@ -14,7 +14,7 @@ import pytest
 from kestrel.session import build_session
 
 TABLES = ["access_log", "titles", "ratings", "people", "weather_obs", "purchases", "posts",
-          "topic_records", "member_export", "character_links", "character_names", "sample_lines"]
+          "topic_records", "member_export", "member_snapshots", "character_links", "character_names", "sample_lines"]
 
 
 def data_root() -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kestrel.plans import access_log, characters, members, people, posts, ratings, shop
+from kestrel.plans import access_log, characters, members, people, posts, ratings, shop, streams
 from tests.conftest import assert_same_rows, duck_for, duck_rows, spark_rows
 
 # (query, SQL of the expected result, whether row order is part of the result)
@@ -21,6 +21,11 @@ CASES = {
     "max_temperature_by_station": (shop.max_temperature_by_station, shop.MAX_TEMPERATURE_BY_STATION_SQL, False),
     "customer_total_spend": (shop.customer_total_spend, shop.CUSTOMER_TOTAL_SPEND_SQL, False),
     "customer_spend_ranking": (shop.customer_spend_ranking, shop.CUSTOMER_SPEND_RANKING_SQL, False),
+    "refund_customer_history": (shop.refund_customer_history, shop.REFUND_CUSTOMER_HISTORY_SQL, False),
+    "member_level_history": (members.member_level_history, members.MEMBER_LEVEL_HISTORY_SQL, False),
+    "page_transitions": (access_log.page_transitions, access_log.PAGE_TRANSITIONS_SQL, False),
+    "endpoint_error_rate_windows": (streams.endpoint_error_rate_windows, streams.ENDPOINT_ERROR_RATE_WINDOWS_SQL, False),
+    "archive_posts": (streams.archive_posts, streams.ARCHIVE_POSTS_SQL, False),
     "ratings_histogram": (ratings.ratings_histogram, ratings.RATINGS_HISTOGRAM_SQL, True),
     "popular_items": (ratings.popular_items, ratings.POPULAR_ITEMS_SQL, True),
     "popular_items_named": (ratings.popular_items_named, ratings.POPULAR_ITEMS_NAMED_SQL, True),
