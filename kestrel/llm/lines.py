@@ -21,6 +21,8 @@ SHINGLE = r"(?s)(?=(.{1,8}))(?:\S{1,8}\s?|\s)"
 MINIMA = 8
 # Each line of a band is compared with so many before it; see ``_rest_of_bands`` for the others.
 NEAR = 8
+# Into so many parts the lines of a group are cut when they look up which of them stays.
+GROUP_PARTS = 16
 
 
 def shingles(line: Column) -> Column:
@@ -114,8 +116,11 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     named = cut_lineage(_document_lines(docs).join(groups, "h", "left")
                         .select("doc_id", "key", "line_no", F.coalesce("group", "h").alias("group")))
     place = F.struct("doc_id", "key", "line_no")
-    first = named.groupBy("group").agg(F.min(place).alias("kept"))
-    gone = (named.join(first, "group").filter(~place.eqNullSafe(F.col("kept")))
+    # Only groups of several lines are joined back, each cut into parts, since one may hold a large share of all lines.
+    first = (named.groupBy("group").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+             .select("group", "kept", F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))).alias("part")))
+    part = F.pmod(F.xxhash64("doc_id", "line_no"), F.lit(GROUP_PARTS)).cast("int")
+    gone = (named.withColumn("part", part).join(first, ["group", "part"]).filter(~place.eqNullSafe(F.col("kept")))
             .groupBy(F.col("doc_id").alias("of"), "key").agg(F.collect_set("line_no").alias("gone")))
     kept = F.filter("lines", lambda line, i: ~F.coalesce(F.array_contains("gone", i), F.lit(False)))
     return (docs.join(gone, F.col("doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("key")), "left")
