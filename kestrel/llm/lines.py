@@ -1,10 +1,10 @@
 """Fuzzy line de-duplication by MinHash, in DataFrame operations throughout.
 
-A line's shingles are the runs of eight characters that begin at its words, or every eight characters inside longer
-ones.  Its smallest shingle hashes are its MinHash signature, and every two neighbours among them are a band: lines
-with four fifths of their shingles in common share a band with a probability above 99 %.  Lines that share a band are
-compared by the exact Jaccard similarity of their shingles; similar ones are joined into components, of which one line
-stays.
+A line's shingles are its runs of eight characters, one from every character on.  Its smallest shingle hashes are its
+MinHash signature, and every two neighbours among them are a band: similar lines share a band with a probability above
+99 %.  Lines that share a band are compared by the exact Jaccard similarity of their shingles, now with those that reach
+over an end of the line, so that every character is in eight of them; lines with four fifths in common are joined into
+components, of which one line stays.
 """
 
 from __future__ import annotations
@@ -17,8 +17,10 @@ from kestrel.llm.components import connected_components
 from kestrel.sources.tables import read_table
 
 SIMILARITY = 0.8
-SHINGLE = r"(?s)(?=(.{1,8}))(?:\S{1,8}\s?|\s)"
-MINIMA = 8
+SHINGLE = r"(?s)(?=(.{8}))."
+# Stands before and after a line, where shingles reach over its ends; no line contains it.
+BORDER = "\n" * 7
+MINIMA = 10
 # Each line of a band is compared with so many before it; see ``_rest_of_bands`` for the others.
 NEAR = 8
 # Into so many parts the lines of a group are cut when they look up which of them stays.
@@ -26,7 +28,7 @@ GROUP_PARTS = 16
 
 
 def shingles(line: Column) -> Column:
-    """Distinct shingle hashes in ascending order."""
+    """Distinct shingle hashes in ascending order; none for fewer than eight characters."""
     return F.sort_array(F.array_distinct(F.transform(
         F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s))))
 
@@ -44,17 +46,34 @@ def _document_lines(docs: DataFrame) -> DataFrame:
             .filter(F.col("line").rlike(r"\S")).withColumn("h", F.xxhash64("line")))
 
 
-def _resemble(a: str, b: str, similarity: float) -> Column:
+def _sets(line: str) -> Column:
+    """The shingles of a line and those over its ends."""
+    return F.transform(shingles(F.concat(F.lit(BORDER), line, F.lit(BORDER))), lambda s: F.hash(s))
+
+
+def _resemble(a: Column, b: Column, similarity: float) -> Column:
     """Whether two shingle sets have at least this Jaccard similarity."""
-    shared = F.size(F.array_intersect(a, b))
-    return shared >= similarity * (F.size(a) + F.size(b) - shared)
+    return bind(a, lambda x: bind(b, lambda y: bind(F.size(F.array_intersect(x, y)), lambda shared: (
+        shared >= similarity * (F.size(x) + F.size(y) - shared)))))
+
+
+def _may_resemble(a: str, b: str, similarity: float) -> Column:
+    """False only for two lines whose bits and numbers of shingles rule this similarity out."""
+    differ = sum(F.bit_count(F.get(f"bits{a}", F.lit(i)).bitwiseXOR(F.get(f"bits{b}", F.lit(i)))) for i in range(4))
+    sizes = F.col(f"size{a}"), F.col(f"size{b}")
+    return ((differ <= (sizes[0] + sizes[1]) * ((1 - similarity) / (1 + similarity)) + 1e-6)
+            & (F.least(*sizes) >= F.greatest(*sizes) * similarity - 1e-6))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose shingle sets have at least this Jaccard similarity."""
-    both = (pairs.join(texts.select(F.col("h").alias("a"), F.col("hashes").alias("of_a")), "a")
-            .join(texts.select(F.col("h").alias("b"), F.col("hashes").alias("of_b")), "b"))
-    return both.filter(_resemble("of_a", "of_b", similarity)).select("a", "b")
+    def with_both(links: DataFrame, *columns: str) -> DataFrame:
+        for end in ("a", "b"):
+            links = links.join(texts.select(F.col("h").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in columns]), end)
+        return links
+
+    close = with_both(pairs, "bits", "size").filter(_may_resemble("_a", "_b", similarity)).select("a", "b")
+    return with_both(close, "line").filter(_resemble(_sets("line_a"), _sets("line_b"), similarity)).select("a", "b")
 
 
 def _bits(hashes: Column) -> Column:
@@ -73,13 +92,11 @@ def _rest_of_bands(large: DataFrame, parts: DataFrame, texts: DataFrame, similar
     named = (large.join(parts, F.col("h") == F.col("node"), "left")
              .select("band", "h", F.coalesce("component", "h").alias("part")))
     split = named.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    sets = texts.select("h", "hashes", _bits(F.col("hashes")).alias("bits"))
-    rows = cut_lineage(named.join(split.select("band"), "band", "left_semi").join(sets, "h").drop("h"))
+    rows = cut_lineage(named.join(split.select("band"), "band", "left_semi").join(texts, "h")
+                       .select("band", "part", "bits", "size", _sets("line").alias("hashes")))
     other = rows.select(*[F.col(c).alias(f"{c}_b") for c in rows.columns])
-    differ = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(4))
-    allowed = (F.size("hashes") + F.size("hashes_b")) * ((1 - similarity) / (1 + similarity)) + 1e-6
     return (rows.join(other, (F.col("band") == F.col("band_b")) & (F.col("part") < F.col("part_b"))
-                      & (differ <= allowed) & _resemble("hashes", "hashes_b", similarity))
+                      & _may_resemble("", "_b", similarity) & _resemble(F.col("hashes"), F.col("hashes_b"), similarity))
             .select(F.col("part").alias("a"), F.col("part_b").alias("b")).distinct())
 
 
@@ -95,8 +112,9 @@ def similar_line_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Data
     large = (met.join(met.filter(F.size("near") == NEAR).select("band").distinct(), "band", "left_semi")
              .select("band", F.explode(F.array("h", "first")).alias("h")).distinct())
     wanted = met.select(F.explode(F.array("h", "first")).alias("h")).distinct()
+    marks = bind(_sets("line"), lambda hashes: F.struct(_bits(hashes).alias("bits"), F.size(hashes).alias("size")))
     texts = cut_lineage(lines.join(wanted, "h", "left_semi").groupBy("h").agg(F.min("line").alias("line"))
-                        .select("h", F.transform(shingles(F.col("line")), lambda s: F.hash(s)).alias("hashes")))
+                        .withColumn("marks", marks).select("h", "line", "marks.bits", "marks.size"))
     links = cut_lineage(_similar(pairs, texts, similarity))
     parts = connected_components(links)
     more = _rest_of_bands(large, parts, texts, similarity)

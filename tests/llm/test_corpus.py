@@ -179,6 +179,15 @@ def test_similar_lines(spark):
     assert [tuple(got[i]) for i in range(1, 5)] == [(1, 3, 0, rows[0][1]), (2, 2, 1, "new"), (3, 1, 1, ""), (4, 0, 0, None)]
 
 
+def test_similar_lines_without_spaces(spark):
+    # Made-up lines: random characters, then the same with one more in front.
+    rng = random.Random(6)
+    base = ["".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(150)) for _ in range(5)]
+    rows = [(i, line) for i, line in enumerate(base)] + [(10 + i, "中" + line) for i, line in enumerate(base)]
+    got = _by_id(lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r["n_removed"] for i, r in got.items()} == {i: int(i >= 10) for i, _ in rows}
+
+
 def test_neighbours_reach_the_exact_ones(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((400, 16))
