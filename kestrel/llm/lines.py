@@ -121,15 +121,8 @@ def similar_line_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Data
     return connected_components(links.unionByName(more)).select(F.col("node").alias("h"), F.col("component").alias("group"))
 
 
-def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      similarity: float = SIMILARITY) -> DataFrame:
-    """``(doc_id, n_lines, n_removed, text)``: every text without the lines that repeat or resemble an earlier one.
-
-    Of each group of equal or similar lines the first stays, by document id and place.  Blank lines stay.  Null texts
-    have no lines and stay null; a text can become empty.  Rows that repeat an id and a text count as one document and
-    give repeated results.  An empty table gives no rows; other columns are ignored.
-    """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+def _with_kept_lines(docs: DataFrame, similarity: float) -> DataFrame:
+    """``docs`` with ``_lines``, the numbers ``_gone`` of those that repeat or resemble an earlier one, and ``_kept``."""
     groups = similar_line_groups(docs, similarity)
     named = cut_lineage(_document_lines(docs).join(groups, "h", "left")
                         .select("doc_id", "key", "line_no", F.coalesce("group", "h").alias("group")))
@@ -139,12 +132,24 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .select("group", "kept", F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))).alias("part")))
     part = F.pmod(F.xxhash64("doc_id", "line_no"), F.lit(GROUP_PARTS)).cast("int")
     gone = (named.withColumn("part", part).join(first, ["group", "part"]).filter(~place.eqNullSafe(F.col("kept")))
-            .groupBy(F.col("doc_id").alias("of"), "key").agg(F.collect_set("line_no").alias("gone")))
-    kept = F.filter("lines", lambda line, i: ~F.coalesce(F.array_contains("gone", i), F.lit(False)))
-    return (docs.join(gone, F.col("doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("key")), "left")
-            .withColumn("lines", F.split("text", "\n"))
-            .select("doc_id", F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
-                    F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"), F.array_join(kept, "\n").alias("text")))
+            .groupBy(F.col("doc_id").alias("_of"), F.col("key").alias("_key")).agg(F.collect_set("line_no").alias("_gone")))
+    kept = F.filter("_lines", lambda line, i: ~F.coalesce(F.array_contains("_gone", i), F.lit(False)))
+    return (docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_of")) & (F.xxhash64("text") == F.col("_key")), "left")
+            .withColumn("_lines", F.split("text", "\n")).withColumn("_kept", F.array_join(kept, "\n")))
+
+
+def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      similarity: float = SIMILARITY) -> DataFrame:
+    """``(doc_id, n_lines, n_removed, text)``: every text without the lines that repeat or resemble an earlier one.
+
+    Of each group of equal or similar lines the first stays, by document id and place.  Blank lines stay.  Null texts
+    have no lines and stay null; a text can become empty.  Rows that repeat an id and a text count as one document and
+    give repeated results.  An empty table gives no rows; other columns are ignored.
+    """
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return _with_kept_lines(docs, similarity).select(
+        "doc_id", F.coalesce(F.size("_lines"), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"), F.col("_kept").alias("text"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,6 +159,5 @@ def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> Data
 
 def line_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Pipeline stage: texts without repeated lines; every document stays, if need be with an empty text."""
-    kept = deduplicate_lines(docs).select("doc_id", F.col("text").alias("_text")).dropDuplicates(["doc_id"])
-    return (docs.join(kept, "doc_id", "left").withColumn("text", F.col("_text"))
+    return (_with_kept_lines(docs, SIMILARITY).withColumn("text", F.col("_kept"))
             .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))

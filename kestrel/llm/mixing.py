@@ -55,19 +55,11 @@ def _moment(share: Column) -> Column:
     return F.when(rise == 0, share).otherwise((root - F.col("w0")) / rise + 0.0)
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-        schedules: tuple[tuple[float, float], ...] = SCHEDULES, total_share: float = TOTAL_SHARE,
-        max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """One row per document, in order of its first training position.
-
-    ``(doc_id, size, source_size, target, taken, copies)``: sizes are in words; ``copies`` holds, for each time the
-    document is used, its ``position`` and the ``words`` taken.  A source's documents follow each other in a
-    shuffled but fixed order, again from the first when all are used, and the last one taken is cut so that the
-    source's words meet its target.  Null texts have size 0 and are never used; a null source is a source.
-    Repeated rows count separately.  An empty table gives no rows; other columns are ignored.
-    """
+def _uses(docs: DataFrame, id_col: str, text_col: str, source_col: str, schedules: tuple[tuple[float, float], ...],
+          total_share: float, max_repeats: int) -> DataFrame:
+    """The rows of ``mix`` in any order, with ``key``, a hash of the text."""
     sizes = cut_lineage(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).alias("source"),
-                                    word_count(F.col(text_col)).alias("size")))
+                                    word_count(F.col(text_col)).alias("size"), F.xxhash64(text_col).alias("key")))
     targets = source_targets(sizes, schedules, total_share, max_repeats)
     placed = before_in_group(sizes, "source", ["doc_id", "size"], F.col("size"), "at").join(
         targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
@@ -78,7 +70,21 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         for b in begins]), lambda c: c["words"] > 0)
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
     return (placed.withColumn("copies", F.when(F.col("target") > 0, copies).otherwise(F.filter(copies, lambda c: F.lit(False))))
-            .select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
+            .select("doc_id", "key", "size", "source_size", "target", taken.alias("taken"), "copies"))
+
+
+def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+        schedules: tuple[tuple[float, float], ...] = SCHEDULES, total_share: float = TOTAL_SHARE,
+        max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """One row per document, in order of its first training position.
+
+    ``(doc_id, size, source_size, target, taken, copies)``: sizes are in words; ``copies`` holds, for each time the
+    document is used, its ``position`` and the ``words`` taken.  A source's documents follow each other in a
+    shuffled but fixed order, again from the first when all are used, and the last one taken is cut so that the
+    source's words meet its target.  Null texts have size 0 and are never used; a null source is a source.
+    Repeated rows count separately.  An empty table gives no rows; other columns are ignored.
+    """
+    return (_uses(docs, id_col, text_col, source_col, schedules, total_share, max_repeats).drop("key")
             .orderBy(F.get("copies", F.lit(0))["position"].asc_nulls_last(), "doc_id"))
 
 
@@ -92,8 +98,10 @@ def mix_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
     Documents that the mix does not reach go; where it takes a part, the text holds that part's words.
     """
-    uses = mix(docs).dropDuplicates(["doc_id"]).select("doc_id", "size", F.explode("copies").alias("_use"))
+    uses = (_uses(docs, "doc_id", "text", "source", SCHEDULES, TOTAL_SHARE, MAX_REPEATS).dropDuplicates(["doc_id", "key"])
+            .select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), F.col("size").alias("_size"),
+                    F.explode("copies").alias("_use")))
     part = F.concat_ws(" ", F.slice(F.split(F.trim("text"), SPACE), F.lit(1), F.col("_use.words").cast("int")))
-    text = F.when(F.col("_use.words") < F.col("size"), part).otherwise(F.col("text"))
-    return (docs.join(uses, "doc_id").orderBy("_use.position", "doc_id")
-            .withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    text = F.when(F.col("_use.words") < F.col("_size"), part).otherwise(F.col("text"))
+    return (docs.join(uses, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")))
+            .orderBy("_use.position", "doc_id").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))

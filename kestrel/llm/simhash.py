@@ -52,15 +52,15 @@ def text_fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """``(id, fingerprint)`` per row; the fingerprint is the 64 bits as a signed long."""
+    """``(id, key, fingerprint)`` per row: a hash of the text, and the fingerprint's 64 bits as a signed long."""
 
     def work(batch: pa.RecordBatch) -> dict:
         prints = np.fromiter((text_fingerprint(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64,
                              batch.num_rows)
-        return {"id": batch.column(0), "fingerprint": pa.array(prints.view(np.int64))}
+        return {"id": batch.column(0), "key": batch.column(2), "fingerprint": pa.array(prints.view(np.int64))}
 
-    return map_batches(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), work,
-                       "id long, fingerprint long")
+    read = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
+    return map_batches(read, work, "id long, key long, fingerprint long")
 
 
 def _spanning_links(prints: np.ndarray, max_distance: int) -> list[tuple[int, int]]:
@@ -122,6 +122,19 @@ def _cell_links(cells: np.ndarray, prints: np.ndarray, max_distance: int) -> lis
     return [link for own in np.split(prints, starts[1:]) for link in _spanning_links(own, max_distance)]
 
 
+def _groups(prints: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """``(fingerprint, root)`` of every fingerprint, and for each root its ``first`` document.
+
+    That is the one with the smallest id, among equal ids with the smallest hash of its text; a missing id comes last.
+    """
+    first = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "key")).alias("first")
+    distinct = cut_lineage(prints.groupBy("fingerprint").agg(first))
+    parts = connected_components(close_links(distinct, max_distance))
+    classes = (distinct.join(parts, F.col("fingerprint") == F.col("node"), "left")
+               .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")))
+    return classes.select("fingerprint", "root"), classes.groupBy("root").agg(F.min("first").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
                     max_distance: int = 3) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` per row of ``docs``.
@@ -132,12 +145,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     has no other id.  An empty table gives no rows; other columns are ignored.
     """
     prints = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words))
-    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("id").alias("first")))
-    parts = connected_components(close_links(distinct, max_distance))
-    classes = (distinct.join(parts, F.col("fingerprint") == F.col("node"), "left")
-               .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")))
-    lowest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = classes.join(lowest, "root").select("fingerprint", "component_id")
+    classes, firsts = _groups(prints, max_distance)
+    named = classes.join(firsts, "root").select("fingerprint", F.col("first.id").alias("component_id"))
     return (prints.join(named, "fingerprint")
             .select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                     "component_id"))
@@ -150,5 +159,8 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Pipeline stage: of each near-duplicate group only the document with the smallest id stays."""
-    kept = near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    _, firsts = _groups(cut_lineage(fingerprints(docs)), 3)
+    kept = firsts.select(F.col("first.id").alias("_id"), F.col("first.key").alias("_of"))
+    return (docs.withColumn("_key", F.xxhash64("text"))
+            .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_of")), "left_semi")
+            .dropDuplicates(["doc_id", "_key"]).drop("_key"))

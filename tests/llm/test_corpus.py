@@ -240,6 +240,16 @@ def test_fingerprints_follow_edits(docs):
     assert all(got[i]["near_edited"] > got[i]["near_next"] for i in range(8) if len(texts[i]) > 200)
 
 
+@pytest.mark.parametrize("stage", [lines.line_stage, simhash.keep_one_of_each_group, mixing.mix_stage])
+def test_stages_keep_documents_with_missing_and_shared_ids(spark, stage):
+    # Made-up texts without a common word; two have no id and two share one.
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in ("ash", "birch", "cedar", "elm", "fir")]
+    rows = [(i, t, "en", "s", len(t)) for i, t in zip((None, None, 7, 7, 8), texts)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = {(r["doc_id"], r["text"]) for r in stage(spark, df, "").collect()}
+    assert {r[:2] for r in rows} <= got
+
+
 OPERATORS = {
     "passages": substrings.remove_repeated_words, "strings": suffix_groups.remove_repeated_strings,
     "simhash": simhash.near_duplicates, "lines": lines.deduplicate_lines, "mixing": mixing.mix,
