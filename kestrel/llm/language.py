@@ -22,8 +22,10 @@ from kestrel.sources.tables import read_table
 
 UNKNOWN = "und"
 TRIGRAMS = 1 << 15
-# The likelihoods are fitted on about this many labelled rows at most, drawn by a hash of their texts.
+# The likelihoods are fitted on about this many different labelled texts, shared out among the languages, of which
+# each may have ``LEAST_ROWS`` in any case.
 TRAINING_ROWS = 20_000
+LEAST_ROWS = 100
 # Neighbouring trigrams repeat each other's evidence; a text counts as this many independent ones at most.
 EVIDENCE = 60.0
 # Rows that the wider group's shares weigh in those of a narrower group.
@@ -37,12 +39,38 @@ def _trigrams(text: bytes) -> np.ndarray:
     return ((b[:-2] << 10) ^ (b[1:-1] << 5) ^ b[2:]) & (TRIGRAMS - 1)
 
 
+def _quota(sizes: list[int], rows: int) -> int:
+    """The most that each group may give so that all together give ``rows``; smaller groups give all they have."""
+    left = rows
+    for i, size in enumerate(sorted(sizes)):
+        share = left // (len(sizes) - i)
+        if size > share:
+            return max(share, LEAST_ROWS)
+        left -= size
+    return max([LEAST_ROWS, *sizes])
+
+
+def training_texts(labelled: DataFrame, text_col: str, lang_col: str, rows: int) -> DataFrame:
+    """``(lang, text)``: about ``rows`` different texts, drawn by their hash, with every language among them.
+
+    Texts of less than three bytes have no trigram and are left out.
+    """
+    texts = (labelled.filter(F.col(lang_col).isNotNull() & (F.octet_length(text_col) > 2))
+             .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("_hash")))
+    sizes = dict(map(tuple, texts.select("lang", "_hash").distinct().groupBy("lang").count().collect()))
+    quota = _quota(list(sizes.values()), rows)
+    large = {lang: quota / size for lang, size in sizes.items() if size > quota}
+    if large:
+        shares = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])
+        drawn = F.shiftrightunsigned("_hash", 11) / float(1 << 53)
+        texts = texts.filter(drawn < F.coalesce(shares[F.col("lang")], F.lit(1.0)))
+    return texts.dropDuplicates(["lang", "_hash"]).drop("_hash")
+
+
 def fit_likelihoods(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                     rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages and, for each and for ``und``, the log-likelihood of every trigram."""
-    labelled = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, rows / max(1, labelled.count()))
-    sample = labelled.filter(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = training_texts(labelled, text_col, lang_col, rows)
 
     def count(batch: pa.RecordBatch) -> dict | None:
         sums: dict[str, np.ndarray] = {}
@@ -58,7 +86,7 @@ def fit_likelihoods(labelled: DataFrame, text_col: str = "text", lang_col: str =
                 "trigram": pa.array(np.concatenate([at for _, at, _ in found]), pa.int32()),
                 "n": pa.array(np.concatenate([n[at] for _, at, n in found]), pa.int64())}
 
-    sums = (map_batches(sample.select(lang_col, text_col), count, "lang string, trigram int, n long")
+    sums = (map_batches(sample, count, "lang string, trigram int, n long")
             .groupBy("lang", "trigram").agg(F.sum("n")).collect())  # at most 32,768 rows a language
     langs = sorted({r[0] for r in sums})
     counts = np.full((len(langs) + 1, TRIGRAMS), 0.5)

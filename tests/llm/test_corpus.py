@@ -250,6 +250,15 @@ def test_stages_keep_documents_with_missing_and_shared_ids(spark, stage):
     assert {r[:2] for r in rows} <= got
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(spark):
+    # Made-up labels and texts: one large language, one text in many rows, and twenty languages of one text.
+    rows = [(f"text number {i}", "large") for i in range(2000)] + [("the same text", "large")] * 1000
+    rows += [(f"words of language {i}", f"rare{i}") for i in range(20)]
+    df = spark.createDataFrame(rows, "text string, lang string")
+    assert language.fit_likelihoods(df, rows=50)[0] == sorted({lang for _, lang in rows})
+    assert language.training_texts(df, "text", "lang", 50).count() < 200
+
+
 OPERATORS = {
     "passages": substrings.remove_repeated_words, "strings": suffix_groups.remove_repeated_strings,
     "simhash": simhash.near_duplicates, "lines": lines.deduplicate_lines, "mixing": mixing.mix,
