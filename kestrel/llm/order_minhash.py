@@ -1,9 +1,10 @@
 """Document fingerprints that follow edit distance: Order MinHash.
 
-A text is cut into chunks of up to four characters of a word, and three chunks in a row are a k-mer.  Occurrences of
-k-mers are numbered and ordered by a hash; the hash's first bits choose one of 64 slots.  From each slot the two
-smallest occurrences are taken, put back in the order of the text and hashed together.  Texts with the same k-mers in
-another order thus get another fingerprint, which plain MinHash cannot tell apart.
+A k-mer is a run of twelve characters, or fewer at the end of the text; one starts at every character of a word, so an
+edit changes only the k-mers that reach over it.  Occurrences of k-mers are numbered and ordered by a hash; the hash's
+first bits choose one of 64 slots.  From each slot the two smallest occurrences are taken, put back in the order of the
+text and hashed together.  Texts with the same k-mers in another order thus get another fingerprint, which plain MinHash
+cannot tell apart.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from kestrel.llm.common import bind
 from kestrel.sources.tables import read_table
 
-CHUNK = r"[^\x20\x09-\x0D]{1,4}"
+KMER = r"(?s)(?=(.{1,12}))[^\x20\x09-\x0D]"
 SLOT_BITS = 6
-PLACE_BITS = 24
+PLACE_BITS = 28
 
 
 def order_minhash(text: Column) -> Column:
@@ -27,10 +28,9 @@ def order_minhash(text: Column) -> Column:
     """
     place = (1 << PLACE_BITS) - 1
 
-    def entries(chunks: Column) -> Column:
-        starts = F.slice(chunks, F.lit(1), F.greatest(F.lit(1), F.size(chunks) - 2))
-        return F.sort_array(F.transform(starts, lambda c, i: F.xxhash64(
-            c, F.get(chunks, i + 1), F.get(chunks, i + 2)).bitwiseAND(~place).bitwiseOR(i.cast("long").bitwiseAND(place))))
+    entries = F.sort_array(F.transform(
+        F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(KMER), F.lit(1)),
+        lambda kmer, i: F.xxhash64(kmer).bitwiseAND(~place).bitwiseOR(i.cast("long").bitwiseAND(place))))
 
     def slot(entry: Column) -> Column:
         return F.shiftrightunsigned(entry, 64 - SLOT_BITS)
@@ -48,8 +48,7 @@ def order_minhash(text: Column) -> Column:
 
         return F.array_compact(F.transform(found, tuple_hash))
 
-    return bind(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CHUNK), F.lit(0)), lambda chunks: bind(
-        entries(chunks), sketch))
+    return bind(entries, sketch)
 
 
 def likeness(a: Column, b: Column) -> Column:

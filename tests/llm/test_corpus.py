@@ -259,6 +259,14 @@ def test_rare_languages_are_learned_from_a_bounded_sample(spark):
     assert language.training_texts(df, "text", "lang", 50).count() < 200
 
 
+def test_fingerprints_outlast_an_insertion_in_text_without_spaces(spark):
+    rng = random.Random(7)
+    text = "".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(2000))
+    df = spark.createDataFrame([(text, "中" + text)], "a string, b string")
+    prints = [order_minhash.order_minhash(F.col(c)) for c in ("a", "b")]
+    assert df.select(order_minhash.likeness(*prints)).first()[0] > 0.9
+
+
 OPERATORS = {
     "passages": substrings.remove_repeated_words, "strings": suffix_groups.remove_repeated_strings,
     "simhash": simhash.near_duplicates, "lines": lines.deduplicate_lines, "mixing": mixing.mix,
