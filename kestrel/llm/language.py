@@ -194,6 +194,8 @@ def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def language_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Pipeline stage: documents in no known language go; the others keep their rows unchanged."""
     langs, likelihoods = fit_likelihoods(docs)
-    found = identify(docs, langs, likelihoods, declared=F.col("lang"), host=F.col("source"))
-    rejected = found.filter(F.col("lang") == UNKNOWN).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    # Ids can be missing or shared, so a row is known by all that its verdict depends on.
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text", F.col("lang").isNull(), "lang", "source"))
+    found = identify(rows, langs, likelihoods, "_row", declared=F.col("lang"), host=F.col("source"))
+    rejected = found.filter(F.col("lang") == UNKNOWN).select("_row").distinct()
+    return rows.join(rejected, "_row", "left_anti").select(*docs.columns)

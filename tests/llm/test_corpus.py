@@ -267,6 +267,15 @@ def test_fingerprints_outlast_an_insertion_in_text_without_spaces(spark):
     assert df.select(order_minhash.likeness(*prints)).first()[0] > 0.9
 
 
+def test_language_stage_judges_texts_with_a_shared_id_apart(spark):
+    # Made-up words and noise.
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices("lorem ipsum dolor sit amet".split(), k=30)), "aa", "aa") for i in range(20)]
+    noise = [(3, "%#4$~^" * 40, None, "aa"), (None, "~^%#4$" * 40, None, "aa")]
+    df = spark.createDataFrame(rows + noise, "doc_id long, text string, lang string, source string")
+    assert sorted(map(tuple, language.language_stage(spark, df, "").collect())) == rows
+
+
 OPERATORS = {
     "passages": substrings.remove_repeated_words, "strings": suffix_groups.remove_repeated_strings,
     "simhash": simhash.near_duplicates, "lines": lines.deduplicate_lines, "mixing": mixing.mix,
