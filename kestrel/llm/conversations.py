@@ -14,6 +14,7 @@ it, and the best path to each state is carried on.  So work grows in proportion
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import pyarrow as pa
@@ -29,6 +30,8 @@ STATES = ("", "s", "u", "a")
 FINAL = ("", "a")
 # Turns that one search covers.
 SEGMENT = 64
+# Most conversations follow one of a few patterns, whose edits are remembered.
+CACHED_SEARCHES = 50_000
 OUTPUT_ROWS = 10_000
 # A turn as the search sees it: ``x`` must be deleted; else its role (``o`` for others), in upper case if truncated.
 MUST_GO = "x"
@@ -52,8 +55,11 @@ def _moves(turn: str, state: str) -> Iterator[tuple[str, int, str, int]]:
         yield REROLE, 1, due, REROLE_COST + extra
 
 
+@lru_cache(maxsize=CACHED_SEARCHES)
 def cheapest_edits(turns: str, start: str = "", goals: tuple[str, ...] = FINAL) -> tuple[int, str] | None:
     """Cost and letters of the cheapest edits that lead from state ``start`` to one of ``goals``; None if none do."""
+    if start and not {start, "u", "a"} & set(goals):  # there is no way back to the beginning
+        return None
     rest = [0]
     for turn in reversed(turns):
         rest.append(rest[-1] + (DELETE_COST if turn == MUST_GO else TRUNCATED_COST if turn.isupper() else 0))
@@ -178,7 +184,9 @@ def conversation_edits(marked: DataFrame) -> DataFrame:
     code = F.when(initial.isin("s", "u", "a"), initial).otherwise("o")
     code = (F.when(F.col("fault").isin("blank", "duplicate"), MUST_GO)
             .when(F.col("fault") == "truncated", F.upper(code)).otherwise(code))
-    return (marked.select("conv_id", "row", code.alias("turn_code")).repartition("conv_id")
+    # The rows are small but take time, so their tasks must not be merged by size.
+    tasks = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (marked.select("conv_id", "row", code.alias("turn_code")).repartition(tasks, "conv_id")
             .sortWithinPartitions("conv_id", "row")
             .mapInArrow(_search_batches, "conv_id long, place long, edit string, row long, new_role string, cost long"))
 
