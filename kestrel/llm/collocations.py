@@ -26,9 +26,9 @@ UNKNOWN = "und"
 END = b"."  # stands for every border between pieces of text
 FOLD = bytes(b + 32 if 65 <= b <= 90 else END[0] if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256))
 SLICE_BYTES = 1 << 21
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 # Phrases that one filter takes in, and phrases that one merge receives on average.
-FILTER_PHRASES, MERGED_PHRASES = 1 << 21, 1 << 21
+FILTER_PHRASES, MERGED_PHRASES = 1 << 20, 1 << 21
 # Slots of a filter: 2 to this power, or one for each merge if those are more.
 SLOT_BITS = 18
 
@@ -84,7 +84,7 @@ class WordNumbers(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=4)
 def _numbers(lang: str, seed: int, bits: int) -> WordNumbers:
     return WordNumbers(lang, seed, bits)
 
