@@ -6,22 +6,20 @@ and works unchanged on a batch table or a streaming source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions import logs as L
 
-PARSED_FIELDS = ["ip", "client", "user", "event_time", "request", "status", "bytes", "referer", "agent"]
 
+def _read_lines(df: DataFrame, line_col: str, keep: tuple[str, ...], wanted: Column | None = None) -> DataFrame:
+    """The ``keep`` columns and ``_parts`` (null for invalid lines) of the ``wanted`` lines, each read once.
 
-def with_validity(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``__valid`` (whole-line match) and ``__parts`` (the nine groups, one regex pass)."""
-    return (df.withColumn("__valid", L.is_combined(F.col(line_col)))
-            .withColumn("__parts", L.combined_parts(F.col(line_col))))
-
-
-def _fields(line_col: str) -> dict:
-    return L.combined_fields(F.col(line_col), F.col("__parts"))
+    The parts come out of a generator, since Spark would move a filter on a plain column below it and read twice.
+    """
+    rows = L.with_parts(df, line_col)
+    parts = F.array("_parts")
+    return rows.select(*keep, F.explode(parts if wanted is None else F.when(wanted, parts)).alias("_parts"))
 
 
 def parse_access_log(df: DataFrame, line_col: str = "line",
@@ -32,18 +30,30 @@ def parse_access_log(df: DataFrame, line_col: str = "line",
     the ``keep`` columns in front), and ``msg_offset`` + ``line`` of every line
     that does not match.
     """
-    tagged = with_validity(df, line_col)
-    fields = _fields(line_col)
-    parsed = tagged.filter("__valid").select(*keep, *[fields[f].alias(f) for f in PARSED_FIELDS])
+    parsed = _read_lines(df, line_col, keep, F.col("_valid")).select(
+        *keep, "_parts.ip", "_parts.client", "_parts.user", L.log_time_to_timestamp(F.col("_parts.time")).alias("event_time"),
+        "_parts.request", F.col("_parts.status").try_cast("int").alias("status"),
+        L.digits_to_long(F.col("_parts.size")).alias("bytes"), "_parts.referer", "_parts.agent")
     keys = [c for c in keep if c == "msg_offset"]
-    quarantined = tagged.filter(~F.col("__valid")).select(*keys, line_col)
+    quarantined = _read_lines(df, line_col, (*keys, line_col), ~F.col("_valid")).drop("_parts")
     return parsed, quarantined
 
 
 def extract_log_fields(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
-    """Lenient field searches on every line; nothing is dropped."""
-    fields = L.lenient_fields(F.col(line_col))
-    return df.select(*keep, *[c.alias(n) for n, c in fields.items()])
+    """Lenient field searches on every line; a missing text is empty, a missing number null, and nothing is dropped."""
+    line = F.col(line_col)
+    steps = (df.withColumn("_words", F.split(line, L.WHITE)).withColumn("_pieces", F.split(line, '"'))
+             .withColumn("_request", L.lenient_request(F.col("_pieces")))
+             .withColumn("_at", L.lenient_status_place(F.col("_words"))))
+    request = [F.when(line.isNotNull(), F.coalesce(part, F.lit(""))) for part in (
+        F.get("_request", F.lit(0)), F.get("_request", F.lit(1)),
+        F.when(F.size("_request") > 2, F.element_at("_request", -1)))]
+    size = F.regexp_extract(F.get("_words", F.col("_at") + 1), "^[0-9]*", 0)
+    return steps.select(
+        *keep, F.when(line.isNotNull(), L.lenient_host(F.col("_words"))).alias("host"),
+        F.when(line.isNotNull(), L.lenient_time(line)).alias("time"), request[0].alias("method"),
+        request[1].alias("endpoint"), request[2].alias("protocol"), F.get("_words", "_at").cast("int").alias("status"),
+        L.digits_to_long(size).alias("content_size"))
 
 
 def log_requests(df: DataFrame, strict: bool = True, line_col: str = "line",
@@ -53,29 +63,21 @@ def log_requests(df: DataFrame, strict: bool = True, line_col: str = "line",
     Strict: invalid lines give ip NULL, url ``[error]``, status NULL, agent NULL.
     Lenient: invalid lines give ``error``, ``error``, 0, ``error``.
     """
-    tagged = with_validity(df, line_col)
-    f = _fields(line_col)
-    valid = F.col("__valid")
-    url = L.request_url(f["request"], strict)
-    if strict:
-        cols = [F.when(valid, f["ip"]).alias("ip"),
-                F.when(valid, url).otherwise(F.lit("[error]")).alias("url"),
-                F.when(valid, f["status"]).alias("status"),
-                F.when(valid, f["agent"]).alias("agent")]
-    else:
-        cols = [F.when(valid, f["ip"]).otherwise(F.lit("error")).alias("ip"),
-                F.when(valid, url).otherwise(F.lit("error")).alias("url"),
-                F.when(valid, f["status"]).otherwise(F.lit(0)).alias("status"),
-                F.when(valid, f["agent"]).otherwise(F.lit("error")).alias("agent")]
-    return tagged.select(*keep, *cols)
+    valid = F.col("_parts").isNotNull()
+    missing = (None, "[error]", None, None) if strict else ("error", "error", 0, "error")
+    values = (F.col("_parts.ip"), L.request_url(F.col("_parts.request"), strict), F.col("_parts.status").try_cast("int"),
+              F.col("_parts.agent"))
+    return _read_lines(df, line_col, keep).select(*keep, *[
+        F.when(valid, value).otherwise(F.lit(other)).alias(name)
+        for name, value, other in zip(("ip", "url", "status", "agent"), values, missing)])
 
 
 def classify_status(df: DataFrame, line_col: str = "line",
                     keep: tuple[str, ...] = ("msg_offset", "received_at")) -> DataFrame:
     """``Success`` / ``Failure`` / ``Other`` per line by its status code."""
-    tagged = with_validity(df, line_col)
-    status = _fields(line_col)["status"]
-    return tagged.select(*keep, L.status_class(F.col("__valid"), status).alias("status_class"))
+    rows = _read_lines(df, line_col, keep)
+    return rows.select(*keep, L.status_class(F.col("_parts").isNotNull(), F.col("_parts.status").try_cast("int"))
+                       .alias("status_class"))
 
 
 def dedup_deliveries(df: DataFrame, key: str = "msg_offset") -> DataFrame:

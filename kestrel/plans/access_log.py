@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.logs import COMBINED_LOG_PATTERN, HOST_PATTERN, REQUEST_PATTERN, STATUS_PATTERN, TIME_PATTERN
 from kestrel.operators import logs, sessions
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
@@ -26,21 +25,24 @@ def parse_access_log(spark: SparkSession, base_dir: str, quarantine_path: str |
     return parsed
 
 
-_P = COMBINED_LOG_PATTERN
-
-
-def _f(i: int) -> str:
-    return f"regexp_extract(line, '{_P}', {i})"
-
+# Lines cut at spaces, at the end of the time and at quotes.  No field may hold a quote here.
+LINE_PARTS_SQL = """
+SELECT *, string_split(line, ' ') AS w, substr(line, length(w[1]) + length(w[2]) + length(w[3]) + 4) AS rest,
+       strpos(rest, '] "') AS closed, string_split(substr(rest, closed + 3), '"') AS q, string_split(q[2], ' ') AS numbers,
+       coalesce(len(w) > 3 AND (w[1] = '' OR len(string_split(w[1], '.')) = 4 AND list_bool_and(
+                  [regexp_full_match(x, '[0-9]{1,3}') FOR x IN string_split(w[1], '.')]))
+                AND regexp_full_match(w[2], '\\S+') AND regexp_full_match(w[3], '\\S+') AND rest[1] = '[' AND closed > 2
+                AND len(q) = 6 AND regexp_full_match(q[2], ' [0-9]{3} \\S+ ') AND q[4] = ' ' AND q[6] = '', false) AS valid
+FROM access_log
+"""
 
 PARSE_ACCESS_LOG_SQL = f"""
-SELECT msg_offset, received_at, NULLIF({_f(1)}, '') AS ip, {_f(2)} AS client, {_f(3)} AS "user",
-       CAST(try_strptime({_f(4)}, '%d/%b/%Y:%H:%M:%S %z') AS TIMESTAMP)
-         AS event_time,
-       {_f(5)} AS request, CAST({_f(6)} AS INTEGER) AS status,
-       CASE WHEN regexp_full_match({_f(7)}, '[0-9]+') THEN TRY_CAST({_f(7)} AS BIGINT) END AS bytes,
-       {_f(8)} AS referer, {_f(9)} AS agent
-FROM access_log WHERE regexp_matches(line, '{_P}')
+SELECT msg_offset, received_at, NULLIF(w[1], '') AS ip, w[2] AS client, w[3] AS "user",
+       CAST(try_strptime(substr(rest, 2, closed - 2), '%d/%b/%Y:%H:%M:%S %z') AS TIMESTAMP) AS event_time,
+       q[1] AS request, CAST(numbers[2] AS INTEGER) AS status,
+       CASE WHEN regexp_full_match(numbers[3], '[0-9]+') THEN TRY_CAST(numbers[3] AS BIGINT) END AS bytes,
+       q[3] AS referer, q[5] AS agent
+FROM ({LINE_PARTS_SQL}) l WHERE valid
 """
 
 
@@ -49,35 +51,35 @@ def extract_log_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return logs.extract_log_fields(_log(spark, base_dir))
 
 
-EXTRACT_LOG_FIELDS_SQL = f"""
-SELECT msg_offset, regexp_extract(line, '{HOST_PATTERN}', 1) AS host, regexp_extract(line, '{TIME_PATTERN}', 1) AS time,
-       regexp_extract(line, '{REQUEST_PATTERN}', 1) AS method,
-       regexp_extract(line, '{REQUEST_PATTERN}', 2) AS endpoint,
-       regexp_extract(line, '{REQUEST_PATTERN}', 3) AS protocol,
-       CAST(NULLIF(regexp_extract(line, '{STATUS_PATTERN}', 1), '') AS INTEGER) AS status,
-       TRY_CAST(NULLIF(regexp_extract(line, '{STATUS_PATTERN}', 2), '') AS BIGINT) AS content_size
+LENIENT_PARTS_SQL = """
+SELECT *, regexp_split_to_array(line, '\\s') AS w, string_split(line, '"') AS q,
+       CASE WHEN len(w) > 1 AND contains(w[1], '.') THEN w[1] ELSE '' END AS host,
+       coalesce([x[1:26] FOR x IN string_split(line, '[')[2:]
+                 IF translate(x[1:27], '123456789-', '000000000+') LIKE '00/___/0000:00:00:00 +0000]'
+                    AND regexp_full_match(x[4:6], '[A-Za-z]+')][1], '') AS time,
+       regexp_split_to_array([x FOR x IN q[2:-2] IF regexp_full_match(x, '\\S+\\s\\S+(\\s+\\S+|\\s*)')][1], '\\s') AS r,
+       coalesce(r[1], '') AS method, coalesce(r[2], '') AS endpoint, CASE WHEN len(r) > 2 THEN r[-1] ELSE '' END AS protocol,
+       list_position([regexp_full_match(x, '[0-9]{3}') FOR x IN w[2:-2]], true) AS place,
+       CASE WHEN place > 0 THEN CAST(w[place + 1] AS INTEGER) END AS status,
+       CASE WHEN place > 0 THEN TRY_CAST(NULLIF(regexp_extract(w[place + 2], '^[0-9]*'), '') AS BIGINT) END AS content_size
 FROM access_log
 """
 
+EXTRACT_LOG_FIELDS_SQL = f"""
+SELECT msg_offset, host, time, method, endpoint, protocol, status, content_size FROM ({LENIENT_PARTS_SQL}) l
+"""
+
 
 def log_requests(spark: SparkSession, base_dir: str, strict: bool = True) -> DataFrame:
     """(ip, url, status, agent) per line with sentinel values for invalid lines."""
     return logs.log_requests(_log(spark, base_dir), strict)
 
 
-def _url_sql(strict: bool) -> str:
-    parts = f"string_split({_f(5)}, ' ')"
-    cond = f"len({parts}) = 3" if strict else f"len({parts}) >= 2"
-    return f"CASE WHEN {cond} THEN {parts}[2] ELSE '[error]' END"
-
-
 LOG_REQUESTS_SQL = f"""
-SELECT msg_offset,
-       CASE WHEN regexp_matches(line, '{_P}') THEN NULLIF({_f(1)}, '') END AS ip,
-       CASE WHEN regexp_matches(line, '{_P}') THEN {_url_sql(True)} ELSE '[error]' END AS url,
-       CASE WHEN regexp_matches(line, '{_P}') THEN CAST({_f(6)} AS INTEGER) END AS status,
-       CASE WHEN regexp_matches(line, '{_P}') THEN {_f(9)} END AS agent
-FROM access_log
+SELECT msg_offset, CASE WHEN valid THEN NULLIF(w[1], '') END AS ip,
+       CASE WHEN valid AND len(string_split(q[1], ' ')) = 3 THEN string_split(q[1], ' ')[2] ELSE '[error]' END AS url,
+       CASE WHEN valid THEN CAST(numbers[2] AS INTEGER) END AS status, CASE WHEN valid THEN q[5] END AS agent
+FROM ({LINE_PARTS_SQL}) l
 """
 
 
@@ -87,11 +89,9 @@ def classify_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CLASSIFY_STATUS_SQL = f"""
-SELECT msg_offset, received_at,
-       CASE WHEN regexp_matches(line, '{_P}') AND CAST({_f(6)} AS INTEGER) BETWEEN 200 AND 299 THEN 'Success'
-            WHEN regexp_matches(line, '{_P}') AND CAST({_f(6)} AS INTEGER) BETWEEN 500 AND 599 THEN 'Failure'
-            ELSE 'Other' END AS status_class
-FROM access_log
+SELECT msg_offset, received_at, CASE WHEN valid AND numbers[2][1] = '2' THEN 'Success'
+                                     WHEN valid AND numbers[2][1] = '5' THEN 'Failure' ELSE 'Other' END AS status_class
+FROM ({LINE_PARTS_SQL}) l
 """
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from kestrel.functions.logs import COMBINED_LOG_PATTERN, REQUEST_PATTERN, STATUS_PATTERN
 from kestrel.operators import windows
-from kestrel.plans.access_log import CLASSIFY_STATUS_SQL, LOG_REQUESTS_SQL, PARSE_ACCESS_LOG_SQL
+from kestrel.plans.access_log import (CLASSIFY_STATUS_SQL, LENIENT_PARTS_SQL, LINE_PARTS_SQL, LOG_REQUESTS_SQL,
+                                       PARSE_ACCESS_LOG_SQL)
 from kestrel.session import scratch_path
 from kestrel.streaming import logs as slogs
 from kestrel.streaming import posts as sposts
@@ -203,9 +203,7 @@ def title_updates_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- expected results as SQL (brute force)
 
-_LENIENT_STATUS = f"CAST(NULLIF(regexp_extract(line, '{STATUS_PATTERN}', 1), '') AS INTEGER)"
-
-RUNNING_STATUS_COUNTS_SQL = f"SELECT {_LENIENT_STATUS} AS status, count(*) AS count FROM access_log GROUP BY 1"
+RUNNING_STATUS_COUNTS_SQL = f"SELECT status, count(*) AS count FROM ({LENIENT_PARTS_SQL}) l GROUP BY 1"
 
 HOURLY_STATUS_COUNTS_SQL = f"""
 SELECT status, date_trunc('hour', event_time) AS window_start,
@@ -226,8 +224,7 @@ GROUP BY j, {key}
 """
 
 
-_ENDPOINT_ROWS = f"""SELECT received_at, regexp_extract(line, '{REQUEST_PATTERN}', 2) AS endpoint
-FROM access_log"""
+_ENDPOINT_ROWS = f"SELECT received_at, endpoint FROM ({LENIENT_PARTS_SQL}) l"
 ENDPOINT_WINDOW_COUNTS_SQL = _sliding_sql(_ENDPOINT_ROWS, "endpoint", "received_at", 30, 10)
 
 _URL_ROWS = LOG_REQUESTS_SQL.replace("SELECT msg_offset,", "SELECT received_at,")
@@ -268,9 +265,8 @@ GROUP BY j, endpoint
 
 AGENT_COUNTS_PER_BATCH_SQL = f"""
 SELECT date_trunc('second', received_at) AS batch_time,
-       CASE WHEN regexp_matches(line, '{COMBINED_LOG_PATTERN}') THEN regexp_extract(line, '{COMBINED_LOG_PATTERN}', 9)
-            ELSE 'error' END AS agent, count(*) AS count
-FROM access_log GROUP BY 1, 2
+       CASE WHEN valid THEN q[5] ELSE 'error' END AS agent, count(*) AS count
+FROM ({LINE_PARTS_SQL}) l GROUP BY 1, 2
 """
 
 LATEST_REQUEST_BY_IP_SQL = f"""
