@@ -80,6 +80,14 @@ def classify_status(df: DataFrame, line_col: str = "line",
                        .alias("status_class"))
 
 
+def status_and_url(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """``(received_at, status_class, url)`` per line, the URL taken leniently."""
+    valid = F.col("_parts").isNotNull()
+    return _read_lines(df, line_col, ("received_at",)).select(
+        "received_at", L.status_class(valid, F.col("_parts.status").try_cast("int")).alias("status_class"),
+        F.when(valid, L.request_url(F.col("_parts.request"), False)).otherwise("error").alias("url"))
+
+
 def dedup_deliveries(df: DataFrame, key: str = "msg_offset") -> DataFrame:
     """One row per delivery key; replays of a delivery are identical, so any copy will do."""
     return df.dropDuplicates([key])
@@ -91,10 +99,18 @@ def valid_requests(df: DataFrame, line_col: str = "line") -> DataFrame:
     return parsed.filter(F.col("event_time").isNotNull())
 
 
+def unique_requests(df: DataFrame, line_col: str, *columns: str) -> DataFrame:
+    """These fields of every valid request, one row per delivery.
+
+    A replay repeats its delivery in all columns, so it is enough to compare the few typed ones that are used.
+    """
+    return valid_requests(df, line_col).select("msg_offset", *columns).distinct()
+
+
 def daily_traffic(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Per UTC day of event time (independent of the session time zone): requests, distinct clients,
     bytes and 4xx / 5xx counts."""
-    rows = valid_requests(dedup_deliveries(df), line_col)
+    rows = unique_requests(df, line_col, "ip", "event_time", "bytes", "status")
     return (rows.groupBy(L.utc_day(F.col("event_time")).alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.countDistinct("ip").alias("distinct_clients"),
@@ -132,7 +148,7 @@ def referer_host(referer: F.Column) -> F.Column:
 
 def referer_traffic(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Per UTC day and referer host: requests and distinct client addresses of valid, de-duplicated lines."""
-    rows = valid_requests(dedup_deliveries(df), line_col)
+    rows = unique_requests(df, line_col, "ip", "event_time", "referer")
     return (rows.groupBy(L.utc_day(F.col("event_time")).alias("day"), referer_host(F.col("referer")).alias("referer_host"))
             .agg(F.count(F.lit(1)).alias("requests"), F.countDistinct("ip").alias("distinct_clients")))
 
@@ -146,7 +162,7 @@ def busiest_client_share(df: DataFrame, line_col: str = "line") -> DataFrame:
     busiest address per hour is picked with ``min_by`` on (-requests, ip), so
     ties go to the lowest address.
     """
-    rows = valid_requests(dedup_deliveries(df), line_col).filter(F.col("ip").isNotNull())
+    rows = unique_requests(df, line_col, "ip", "event_time").filter(F.col("ip").isNotNull())
     per_ip = rows.groupBy(L.utc_truncate(F.col("event_time"), 3600).alias("hour_start"), "ip").agg(
         F.count(F.lit(1)).alias("n"))
     hourly = per_ip.groupBy("hour_start").agg(

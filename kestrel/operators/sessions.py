@@ -37,6 +37,23 @@ def sessionize(requests: DataFrame, timeout_seconds: int = 1800, max_urls: int =
                bucket_seconds: int = 3600, key: str = "ip", ts: str = "event_time",
                tie: str = "msg_offset", url: str = "url") -> DataFrame:
     """One row per session: key, session_start, session_end (last + timeout), requests, first_urls."""
+    pieces = session_pieces(requests, timeout_seconds, max_urls, bucket_seconds, key, ts, tie, url)
+    return finished_sessions(pieces, timeout_seconds, key, url)
+
+
+def finished_sessions(pieces: DataFrame, timeout_seconds: int = 1800, key: str = "ip", url: str = "url") -> DataFrame:
+    """Session pieces as sessions, with times as timestamps and URLs alone."""
+    return pieces.select(
+        key, F.timestamp_micros("start").alias("session_start"),
+        F.timestamp_micros(F.col("end") + timeout_seconds * MICROS).alias("session_end"), "requests",
+        F.transform("firsts", lambda s: s[url]).alias("first_urls"))
+
+
+def session_pieces(requests: DataFrame, timeout_seconds: int = 1800, max_urls: int = 10,
+                   bucket_seconds: int = 3600, key: str = "ip", ts: str = "event_time",
+                   tie: str = "msg_offset", url: str = "url") -> DataFrame:
+    """One row per session: key, start and end (times of its first and last request in microseconds), requests, and
+    ``firsts``, time, ``tie`` and URL of the first ones in order."""
     timeout = F.lit(timeout_seconds * MICROS)
     width = F.lit(bucket_seconds * MICROS)
     t = F.unix_micros(F.col(ts))
@@ -83,18 +100,13 @@ def sessionize(requests: DataFrame, timeout_seconds: int = 1800, max_urls: int =
     pos = (F.when(F.col("__local_start").isNotNull(), F.col("__rank") - F.col("__local_rank") + 1)
            .when(F.col("__first_start"), F.col("__rank"))
            .otherwise(F.col("__before") + F.col("__rank")))
-    rows = rows.select(key, url, "__t", sess.alias("__sess"), pos.alias("__pos"))
+    rows = rows.select(key, tie, url, "__t", sess.alias("__sess"), pos.alias("__pos"))
 
     # 4. One aggregate per session.
-    first = F.array_sort(F.collect_list(F.when(F.col("__pos") <= max_urls, F.struct("__pos", url))))
-    out = rows.groupBy(key, "__sess").agg(F.count(F.lit(1)).cast("bigint").alias("requests"),
-                                          F.max("__t").alias("__end"), first.alias("__firsts"))
-    return out.select(
-        key,
-        F.timestamp_micros(F.col("__sess")).alias("session_start"),
-        F.timestamp_micros(F.col("__end") + timeout).alias("session_end"),
-        "requests",
-        F.transform("__firsts", lambda s: s[url]).alias("first_urls"))
+    first = F.array_sort(F.collect_list(F.when(F.col("__pos") <= max_urls, F.struct(F.col("__t").alias("t"), tie, url))))
+    out = rows.groupBy(key, "__sess").agg(F.max("__t").alias("end"), F.count(F.lit(1)).cast("bigint").alias("requests"),
+                                          first.alias("firsts"))
+    return out.select(key, F.col("__sess").alias("start"), "end", "requests", "firsts")
 
 
 def session_url(request: F.Column) -> F.Column:

@@ -136,17 +136,11 @@ def approx_bytes_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def session_requests(access_log: DataFrame) -> DataFrame:
     """Deliveries once each, valid lines with an address and an event time, as (ip, event_time, msg_offset, url)."""
-    parsed, _ = logs.parse_access_log(logs.dedup_deliveries(access_log), keep=("msg_offset",))
-    rows = parsed.filter(F.col("ip").isNotNull() & F.col("event_time").isNotNull())
+    rows = logs.valid_requests(access_log).filter(F.col("ip").isNotNull())
+    rows = rows.select("msg_offset", "ip", "event_time", "request").dropDuplicates(["msg_offset"])
     return rows.select("ip", "event_time", "msg_offset", sessions.session_url(F.col("request")).alias("url"))
 
 
-def sessionize_requests(spark: SparkSession, base_dir: str, timeout_seconds: int = 1800,
-                        max_urls: int = 10) -> DataFrame:
-    """Sessions per client address: requests and first URLs, closed after 30 idle minutes."""
-    return sessions.sessionize(session_requests(_log(spark, base_dir)), timeout_seconds, max_urls)
-
-
 SESSIONIZE_REQUESTS_SQL = f"""
 WITH r AS (
   SELECT ip, event_time, msg_offset,

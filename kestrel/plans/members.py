@@ -23,12 +23,12 @@ def load_members(spark: SparkSession, base_dir: str) -> DataFrame:
 LOAD_MEMBERS_SQL = "SELECT mbr_id, mbr_mobile, last_login_time, ts, dt FROM member_export"
 
 
-def member_latest_snapshot(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
-    """The current row per member id, written as a table and read back."""
+def member_latest_snapshot(spark: SparkSession, base_dir: str, location: str | None = None,
+                           buckets: int = 8) -> DataFrame:
+    """The current row per member id, written as a table keyed by it and read back."""
     snap = members.latest_snapshot(_export(spark, base_dir))
     target = location or scratch_path(spark, "member_latest_snapshot")
-    snap.repartition("mbr_id").write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return catalog.write_bucketed_table(snap, "member_latest_snapshot", "mbr_id", target, buckets)
 
 
 MEMBER_LATEST_SNAPSHOT_SQL = """

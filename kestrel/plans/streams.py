@@ -17,11 +17,12 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from kestrel.operators import windows
 from kestrel.plans.access_log import (CLASSIFY_STATUS_SQL, LENIENT_PARTS_SQL, LINE_PARTS_SQL, LOG_REQUESTS_SQL,
-                                       PARSE_ACCESS_LOG_SQL)
+                                       PARSE_ACCESS_LOG_SQL, session_requests)
 from kestrel.session import scratch_path
+from kestrel.sources.tables import read_table
 from kestrel.streaming import logs as slogs
 from kestrel.streaming import posts as sposts
-from kestrel.streaming import runner, store, topics
+from kestrel.streaming import runner, sessions, store, topics
 from kestrel.streaming.sources import table_stream
 
 
@@ -102,14 +103,34 @@ def agent_counts_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return slogs.agent_counts(runner.read_landed(spark, f"{folder}/batches", schema))
 
 
-def latest_request_by_ip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The latest request per client address, upserted into a keyed store every batch."""
+def latest_request_by_ip(spark: SparkSession, base_dir: str, every: str = "10 seconds") -> DataFrame:
+    """The latest request per client address, upserted into a keyed store by a batch every ten seconds."""
     folder = scratch_path(spark, "latest_request_by_ip")
-    stream = table_stream(spark, base_dir, "access_log")
-    runner.run_available(stream, slogs.upsert_latest_requests(spark, f"{folder}/store"),
-                         f"{folder}/checkpoint", trigger={"availableNow": True})
-    schema = slogs.latest_request_updates(spark.read.parquet(f"{base_dir}/access_log.parquet").limit(0)).schema
-    return store.read_current(spark, f"{folder}/store", schema).select("ip", "url", "status", "agent", "event_time")
+    table = slogs.latest_requests_table(spark, f"{folder}/store")
+    runner.run_every(table_stream(spark, base_dir, "access_log"),
+                     lambda batch, number: table.add(slogs.latest_request_updates(batch), number),
+                     f"{folder}/checkpoint", every)
+    return table.current().select("ip", "url", "status", "agent", "event_time")
+
+
+def sessionize_requests(spark: SparkSession, base_dir: str, timeout_seconds: int = 1800, max_urls: int = 10) -> DataFrame:
+    """Sessions per client address: requests and first URLs, closed after 30 idle minutes."""
+    folder = scratch_path(spark, "sessionize_requests")
+    table = sessions.session_table(spark, f"{folder}/sessions", timeout_seconds, max_urls)
+    runner.run_available(
+        sessions.first_deliveries(table_stream(spark, base_dir, "access_log")),
+        lambda batch, number: sessions.add_sessions(table, session_requests(batch), number, timeout_seconds, max_urls),
+        f"{folder}/checkpoint")
+    return sessions.current_sessions(table, timeout_seconds)
+
+
+def incident_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents of the log stream: runs of error alarms with their length, failures and worst URL."""
+    folder = scratch_path(spark, "incident_report")
+    runner.run_available(table_stream(spark, base_dir, "access_log"),
+                         runner.lander(f"{folder}/slots", slogs.status_url_slots), f"{folder}/checkpoint")
+    slots = runner.read_landed(spark, f"{folder}/slots", "status_class string, url string, slot long, count long")
+    return slogs.incidents(slots)
 
 
 def trending_hashtags(spark: SparkSession, base_dir: str, size: str = "300 seconds", slide: str = "1 second",
@@ -170,15 +191,13 @@ def users_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
     order = [F.col("ts"), F.col("kpartition"), F.col("msg_offset")]
     columns = ["id", *topics.USER_EVENT_FIELDS[1:], "ts", "kpartition", "msg_offset"]
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        events = topics.decode_user_events(batch).filter(F.col("id").isNotNull()).select(*columns)
-        store.upsert(spark, f"{folder}/store", events, ["id"], order, batch_id)
+    def events(records: DataFrame) -> DataFrame:
+        return topics.decode_user_events(records).filter(F.col("id").isNotNull()).select(*columns)
 
-    runner.run_available(stream, on_batch, f"{folder}/checkpoint")
-    schema = topics.decode_user_events(
-        spark.read.parquet(f"{base_dir}/topic_records.parquet").limit(0)).select(*columns).schema
-    return store.read_current(spark, f"{folder}/store", schema).select(
-        *topics.USER_EVENT_FIELDS, "ts")
+    schema = events(read_table(spark, base_dir, "topic_records").limit(0)).schema
+    table = store.latest_rows(spark, f"{folder}/store", schema, ["id"], order)
+    runner.run_available(stream, lambda batch, number: table.add(events(batch), number), f"{folder}/checkpoint")
+    return table.current().select(*topics.USER_EVENT_FIELDS, "ts")
 
 
 def title_updates_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,14 +210,15 @@ def title_updates_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     stream = topics.of_topic(table_stream(spark, base_dir, "topic_records"), "title-updates")
     order = [F.col("ts"), F.col("kpartition"), F.col("msg_offset")]
 
+    table = store.latest_rows(spark, f"{folder}/store", seed.schema, ["item_id"], order, seed)
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = topics.decode_title_updates(batch)
         runner.land_batch(rejected, f"{folder}/quarantine", batch_id)
-        store.upsert(spark, f"{folder}/store", accepted, ["item_id"], order, batch_id, seed=seed)
+        table.add(accepted, batch_id)
 
     runner.run_available(stream, on_batch, f"{folder}/checkpoint")
-    current = store.read_current(spark, f"{folder}/store", seed.schema, seed=seed, key=["item_id"])
-    return current.select("item_id", "title", "subtitle", "release_date", "director")
+    return table.current().select("item_id", "title", "subtitle", "release_date", "director")
 
 
 # ---------------------------------------------------------------- expected results as SQL (brute force)
@@ -289,3 +309,18 @@ FROM posts WHERE text IS NOT NULL
 """
 
 STREAM_POST_TEXT_SQL = "SELECT post_id, created_at, text FROM posts"
+
+INCIDENT_REPORT_SQL = f"""
+WITH alarms AS (SELECT window_start, window_end FROM ({ERROR_ALARM_SQL}) a WHERE verdict = 'ALARM'),
+marked AS (SELECT *, coalesce(window_start - lag(window_start) OVER w >= INTERVAL 30 MINUTE, true) AS opens
+           FROM alarms WINDOW w AS (ORDER BY window_start)),
+runs AS (SELECT min(window_start) AS s, max(window_end) AS e, count(*) AS alarm_windows
+         FROM (SELECT *, count(*) FILTER (opens) OVER (ORDER BY window_start) AS run FROM marked) m GROUP BY run),
+failed AS (SELECT s, e, alarm_windows,
+                  CASE WHEN len(string_split(q[1], ' ')) > 1 THEN string_split(q[1], ' ')[2] ELSE '[error]' END AS url, count(*) AS n
+           FROM runs JOIN ({LINE_PARTS_SQL}) l ON received_at >= s AND received_at < e AND valid AND numbers[2][1] = '5'
+           GROUP BY 1, 2, 3, 4)
+SELECT s AS incident_start, e AS incident_end, alarm_windows, CAST(sum(n) AS BIGINT) AS failures,
+       first(url ORDER BY n DESC, url) AS worst_endpoint, max(n) AS worst_failures
+FROM failed GROUP BY s, e, alarm_windows
+"""

@@ -38,8 +38,14 @@ def write_keyed_table(df: DataFrame, name: str, key: str, required: Sequence[str
     accepted, rejected = check_keyed_rows(df, [key], required)
     if quarantine:
         rejected.write.mode("overwrite").parquet(quarantine)
+    return write_bucketed_table(accepted, name, key, location, buckets)
+
+
+def write_bucketed_table(df: DataFrame, name: str, key: str, location: str, buckets: int = 2) -> DataFrame:
+    """A table of rows whose ``key`` is known to be unique, hash-partitioned and sorted by it."""
+    spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    (accepted.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
+    (df.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
      .option("path", location).saveAsTable(name))
     return spark.table(name)
 

@@ -49,6 +49,15 @@ def run_available(stream: DataFrame, on_batch: BatchFn | None, checkpoint: str,
         raise query.exception()
 
 
+def run_every(stream: DataFrame, on_batch: BatchFn, checkpoint: str, interval: str) -> None:
+    """Start a micro-batch every ``interval`` until nothing new is left, then stop."""
+    query = start(stream, on_batch, checkpoint, trigger={"processingTime": interval})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def land_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``folder/batch_id=<id>``, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")

@@ -1,89 +1,44 @@
-"""Live sessions per client address with bounded state.
+"""Sessions of a live request stream, right whatever order the requests arrive in.
 
-``applyInPandasWithState`` keeps, per address, only the open session: its
-start, its latest request time, its request count and at most ``max_urls``
-URLs.  Requests of a micro-batch are applied in (event time, offset) order; a
-gap of at least ``timeout`` closes the open session and emits it.  An
-event-time timeout (the watermark passing the last request plus ``timeout``)
-closes idle sessions, so state never outlives a session, and the state store
-is checkpointed, so a restarted query resumes where it stopped.
-
-Events are expected per address in time order across batches (within the
-watermark delay); a late request older than the open session's latest one
-joins the open session.  ``kestrel.operators.sessions`` gives the exact answer
-over a finished table.
+Each micro-batch is reduced to session pieces: first and last request, number of requests and the first URLs with their
+times.  The pieces go into a merged table, where pieces of one address that come close enough join into one session, so
+a late request can extend a session or close the gap between two.  What is kept of an address is one short row per
+session, never its requests.  Deliveries are counted once: repeats are recognised as long as their arrival time is
+within ``delay`` of the newest one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, StructType, TimestampType)
 
-SESSION_SCHEMA = StructType([
-    StructField("ip", StringType()),
-    StructField("session_start", TimestampType()),
-    StructField("session_end", TimestampType()),
-    StructField("requests", LongType()),
-    StructField("first_urls", ArrayType(StringType())),
-])
+from kestrel.operators.intervals import merge_close
+from kestrel.operators.sessions import MICROS, finished_sessions, session_pieces
+from kestrel.streaming.store import MergedTable
+
+PIECES = ("ip string, start long, end long, requests long, "
+          "firsts array<struct<t: long, msg_offset: long, url: string>>")
+
 
-STATE_SCHEMA = StructType([
-    StructField("start_us", LongType()),
-    StructField("last_us", LongType()),
-    StructField("count", LongType()),
-    StructField("urls", ArrayType(StringType())),
-])
+def session_table(spark: SparkSession, folder: str, timeout_seconds: int = 1800, max_urls: int = 10) -> MergedTable:
+    """The table that session pieces are merged in."""
+    firsts = F.slice(F.array_sort(F.flatten(F.collect_list("firsts"))), 1, max_urls).alias("firsts")
+    totals = [F.sum("requests").alias("requests"), firsts]
+    return MergedTable(spark, folder, PIECES,
+                       lambda rows: merge_close(rows, ["ip"], timeout_seconds * MICROS, totals))
 
 
-def _emit(ip: str, start_us: int, last_us: int, count: int, urls: list[str], timeout_us: int) -> dict:
-    return {"ip": ip, "session_start": pd.Timestamp(start_us, unit="us"),
-            "session_end": pd.Timestamp(last_us + timeout_us, unit="us"),
-            "requests": count, "first_urls": list(urls)}
+def first_deliveries(stream: DataFrame, delay: str = "1 day") -> DataFrame:
+    """The stream without repeated deliveries; keys older than ``delay`` leave the state."""
+    return stream.withWatermark("received_at", delay).dropDuplicates(["msg_offset", "received_at"])
 
 
-def _session_updater(timeout_us: int, max_urls: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ip = key[0]
-        closed: list[dict] = []
-        if state.hasTimedOut:
-            start_us, last_us, count, urls = state.get
-            state.remove()
-            yield pd.DataFrame([_emit(ip, start_us, last_us, count, urls, timeout_us)])
-            return
-        current = state.get if state.exists else None
-        frames = [b for b in batches if len(b)]
-        if frames:
-            rows = pd.concat(frames).sort_values(["t_us", "msg_offset"])
-            for t_us, url in zip(rows["t_us"].tolist(), rows["url"].tolist()):
-                if current is None:
-                    current = (t_us, t_us, 1, [url])
-                    continue
-                start_us, last_us, count, urls = current
-                if t_us - last_us >= timeout_us:
-                    closed.append(_emit(ip, start_us, last_us, count, urls, timeout_us))
-                    current = (t_us, t_us, 1, [url])
-                else:
-                    kept = list(urls) if len(urls) >= max_urls else list(urls) + [url]
-                    current = (start_us, max(last_us, t_us), count + 1, kept)
-        if current is not None:
-            state.update(current)
-            state.setTimeoutTimestamp(int(current[1] // 1000 + timeout_us // 1000))
-        if closed:
-            yield pd.DataFrame(closed)
-    return update
+def add_sessions(table: MergedTable, requests: DataFrame, batch: int, timeout_seconds: int = 1800,
+                 max_urls: int = 10) -> None:
+    """Merge the requests ``(ip, event_time, msg_offset, url)`` of one micro-batch into the table."""
+    table.add(session_pieces(requests, timeout_seconds, max_urls), batch)
 
 
-def live_sessions(requests: DataFrame, timeout_seconds: int = 1800, max_urls: int = 10,
-                  watermark: str = "1 hour") -> DataFrame:
-    """Streaming sessions: (ip, event_time, msg_offset, url) in, closed sessions out (append mode)."""
-    timeout_us = timeout_seconds * 1_000_000
-    prepared = (requests.withWatermark("event_time", watermark)
-                .select("ip", "event_time", F.unix_micros("event_time").alias("t_us"), "msg_offset", "url"))
-    return prepared.groupBy("ip").applyInPandasWithState(
-        _session_updater(timeout_us, max_urls), SESSION_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+def current_sessions(table: MergedTable, timeout_seconds: int = 1800) -> DataFrame:
+    """All sessions so far: (ip, session_start, session_end, requests, first_urls)."""
+    return finished_sessions(table.current(), timeout_seconds)

@@ -1,125 +1,101 @@
-"""A keyed table kept up to date by streaming micro-batches, rewriting only what changed.
-
-Rows are spread over ``buckets`` by a hash of the key.  Batch ``n`` writes a
-version folder ``v=<n>`` holding new contents only for the buckets its updates
-touch (``v=<n>/bucket=<b>``); a version counts once Spark's ``_SUCCESS`` marker
-is there.  The current table is, per bucket, the newest committed version that
-holds that bucket (or the seed rows when none does).
-
-Batch ``n`` merges its updates into, per touched bucket, the newest committed
-version older than ``n``.  Replaying batch ``n`` after a failure reads the same
-bases and rewrites ``v=<n>`` with the same rows, so upserts apply exactly once,
-and a batch costs the size of the buckets it touches, not of the whole table.
-
-The merge keeps, per key, the row that is greatest in a given order
-(``max_by`` over a struct), a partial-then-final aggregate: no key, however
-hot, is gathered into one task before it is reduced.
+"""A table kept up to date by streaming micro-batches, at a cost in proportion to what each batch brings.
+
+A batch writes its own rows as a new segment, a folder named after the batches it covers, and touches no other.
+Reading merges the segments.  After a batch, neighbouring segments of similar size are merged into one, so a table of
+any size consists of a few segments, each about twice as large as the next, and every row is rewritten only as often
+as the table doubles.  A segment counts once Spark's ``_SUCCESS`` marker is there, and replaying a batch after a
+failure writes the same segments again from the same older ones, so each batch applies exactly once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kestrel.operators.keyed import latest_per_key
 
-DEFAULT_BUCKETS = 64
-
-
-def _jvm_path(spark: SparkSession, *parts):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(*parts)
-
-
-def _fs(spark: SparkSession, folder: str):
-    path = _jvm_path(spark, folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
-def committed_versions(spark: SparkSession, folder: str) -> dict[int, set[int]]:
-    """Committed versions under ``folder`` and the buckets each one holds."""
-    fs, root = _fs(spark, folder)
-    if not fs.exists(root):
-        return {}
-    out: dict[int, set[int]] = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("v=")):
-            continue
-        if not fs.exists(_jvm_path(spark, status.getPath(), "_SUCCESS")):
-            continue
-        held = set()
-        for sub in fs.listStatus(status.getPath()):
-            sub_name = sub.getPath().getName()
-            if sub.isDirectory() and sub_name.startswith("bucket="):
-                held.add(int(sub_name[len("bucket="):]))
-        out[int(name[2:])] = held
-    return out
-
-
-def _bucket(key: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
-
-
-def _latest_paths(spark: SparkSession, folder: str, before: int | None) -> dict[int, str]:
-    """Per bucket, the folder of its newest committed version (older than ``before`` when given)."""
-    latest: dict[int, int] = {}
-    for version, held in committed_versions(spark, folder).items():
-        if before is not None and version >= before:
-            continue
-        for b in held:
-            if version > latest.get(b, -1):
-                latest[b] = version
-    root = folder.rstrip("/")
-    return {b: f"{root}/v={v}/bucket={b}" for b, v in latest.items()}
-
-
-def _read_buckets(spark: SparkSession, paths: dict[int, str], schema: StructType, wanted: set[int] | None,
-                  seed: DataFrame | None, key: Sequence[str], buckets: int) -> DataFrame:
-    chosen = {b: p for b, p in paths.items() if wanted is None or b in wanted}
-    parts = []
-    if chosen:
-        parts.append(spark.read.schema(schema).parquet(*chosen.values()))
-    if seed is not None:
-        unseen = seed.select(*schema.fieldNames()).withColumn("__bucket", _bucket(key, buckets))
-        if chosen:
-            unseen = unseen.filter(~F.col("__bucket").isin(list(chosen)))
-        if wanted is not None:
-            unseen = unseen.filter(F.col("__bucket").isin(list(wanted)))
-        parts.append(unseen.drop("__bucket"))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def upsert(spark: SparkSession, folder: str, updates: DataFrame, key: Sequence[str], order: Sequence[Column],
-           version: int, seed: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``updates`` into the table and write version ``version`` for the buckets they touch.
-
-    ``seed`` gives the starting rows of buckets no version holds yet.  ``order``
-    decides which row of a key survives; it must be defined on both the stored
-    rows and the updates (they share a schema).  Only the list of touched
-    bucket numbers (at most ``buckets``) reaches the driver.
+# Merge the newest segments as long as an older one is at most so many times as large as all that follow it.
+GROWTH = 2
+# A segment that never needs more than one file holds at most so many bytes for each of its files.
+FILE_BYTES = 128 << 20
+
+
+class MergedTable:
+    """A table of segments under ``folder``; ``merge`` turns the union of segments into current rows.
+
+    ``merge`` must give the same result whether rows are merged at once or part by part.  ``seed`` holds rows that the
+    table starts with; they stay where they are.
     """
-    schema = updates.schema
-    tagged = updates.withColumn("__bucket", _bucket(key, buckets))
-    touched = {r["__bucket"] for r in tagged.select("__bucket").distinct().collect()}
-    target = f"{folder.rstrip('/')}/v={version}"
-    if not touched:
-        spark.createDataFrame([], "bucket int").write.mode("overwrite").parquet(target)
-        return
-    base = _read_buckets(spark, _latest_paths(spark, folder, version), schema, touched, seed, key, buckets)
-    merged = latest_per_key(base.unionByName(updates), key, order)
-    (merged.withColumn("bucket", _bucket(key, buckets)).repartition("bucket")
-     .write.mode("overwrite").partitionBy("bucket").parquet(target))
-
-
-def read_current(spark: SparkSession, folder: str, schema: StructType, seed: DataFrame | None = None,
-                 key: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """The table as it stands: per bucket the newest committed version, else the seed rows."""
-    return _read_buckets(spark, _latest_paths(spark, folder, None), schema, None, seed, key, buckets)
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame],
+                 seed: DataFrame | None = None):
+        self.spark, self.folder, self.merge, self.seed = spark, folder.rstrip("/"), merge, seed
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self.files = self.path(self.folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.written: set[tuple[int, int]] = set()
+
+    def _place(self, segment: tuple[int, int]) -> str:
+        return f"{self.folder}/{segment[0]}-{segment[1]}"
+
+    def _size(self, segment: tuple[int, int]) -> int:
+        return self.files.getContentSummary(self.path(self._place(segment))).getLength()
+
+    def segments(self, before: int | None = None) -> list[tuple[int, int]]:
+        """The fewest committed segments that together cover all batches (older than ``before``), oldest first."""
+        root = self.path(self.folder)
+        names = [s.getPath().getName() for s in self.files.listStatus(root)] if self.files.exists(root) else []
+        found = [tuple(map(int, name.split("-"))) for name in names]
+        found = [s for s in found if (before is None or s[1] < before)
+                 and self.files.exists(self.path(self._place(s), "_SUCCESS"))]
+        chosen: list[tuple[int, int]] = []
+        for segment in sorted(found, key=lambda s: (-s[1], s[0])):
+            if not chosen or segment[1] < chosen[-1][0]:
+                chosen.append(segment)
+        return chosen[::-1]
+
+    def _read(self, segments: list[tuple[int, int]]) -> DataFrame:
+        if not segments:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self._place, segments))
+
+    def _write(self, rows: DataFrame, segment: tuple[int, int], size: int = 0) -> None:
+        rows.coalesce(size // FILE_BYTES + 1).write.mode("overwrite").parquet(self._place(segment))
+        self.written.add(segment)
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows of micro-batch number ``batch``; adding the same batch again changes nothing."""
+        older = self.segments(before=batch)
+        self._drop_merged(older)
+        self.merge(rows).select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._place((batch, batch)))
+        self.written.add((batch, batch))
+        together, size = [(batch, batch)], self._size((batch, batch))
+        for segment in reversed(older):
+            more = self._size(segment)
+            if more > GROWTH * size:
+                break
+            together, size = [segment, *together], size + more
+        if len(together) > 1:
+            self._write(self.merge(self._read(together)).select(*self.schema.fieldNames()), (together[0][0], batch), size)
+
+    def _drop_merged(self, current: list[tuple[int, int]]) -> None:
+        """Delete segments that this object wrote and that a wider one has replaced.
+
+        This waits for the next batch, since a replay of the last one reads them again.
+        """
+        for old in [s for s in self.written if any(c != s and c[0] <= s[0] and s[1] <= c[1] for c in current)]:
+            self.files.delete(self.path(self._place(old)), True)
+            self.written.discard(old)
+
+    def current(self) -> DataFrame:
+        """The table as it stands."""
+        rows = self._read(self.segments())
+        return self.merge(rows if self.seed is None else rows.unionByName(self.seed.select(*self.schema.fieldNames())))
+
+
+def latest_rows(spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str], order: Sequence[Column],
+                seed: DataFrame | None = None) -> MergedTable:
+    """A keyed table: of each key the row that is greatest in ``order`` stays, nulls lowest."""
+    return MergedTable(spark, folder, schema, lambda rows: latest_per_key(rows, key, order), seed)

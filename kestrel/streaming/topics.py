@@ -16,8 +16,9 @@ USER_EVENT_SCHEMA = ("id int, username string, firstName string, lastName string
                      "password string, phone string, userStatus int")
 USER_EVENT_FIELDS = ["id", "username", "firstName", "lastName", "email", "password", "phone", "userStatus"]
 
-# One CSV field after a comma: a double-quoted field ("" escapes a quote) or unquoted text.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after a comma: a double-quoted field ("" escapes a quote) or unquoted text.  Runs of characters are
+# taken whole and never given back, so that a field may have any length.
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
 TITLE_FIELDS = ["id", "title", "subtitle", "release_date", "director"]
 
 
@@ -33,7 +34,8 @@ def json_object(text: Column, schema: str) -> Column:
     """
     # The parser stops after the first value, so the text is put before another one that must then come next.
     ended = F.try_parse_json(F.concat(F.lit("["), text, F.lit(", \"end\"]")))
-    whole = F.when(F.try_variant_get(ended, "$[1]", "string") == "end", F.try_variant_get(ended, "$[0]", "variant"))
+    alone = (F.try_variant_get(ended, "$[1]", "string") == "end") & F.try_variant_get(ended, "$[2]", "variant").isNull()
+    whole = F.when(alone, F.try_variant_get(ended, "$[0]", "variant"))
     data = F.when(F.schema_of_variant(whole).startswith("OBJECT"), F.from_json(text, schema))
 
     def field(name: str, kind: T.DataType) -> Column:

@@ -143,6 +143,20 @@ def test_strict_parse_and_sentinels(spark):
                        6: "Other"}
 
 
+def test_where_a_line_may_be_cut(spark):
+    # Made-up lines: quotes inside quotes, a line end after the agent, double spaces and an empty time.
+    cases = {
+        '1.2.3.4 - "bob" [t] "GET /a "b" c" 200 5 "r" "x "y""': ('GET /a "b" c', "r", 'x "y"'),
+        '1.2.3.4 - - [t] "" 200 5 "" ""': ("", "", ""),
+        '1.2.3.4 - - [t] "q" 200 5 "r" "a"\r': None, '1.2.3.4 - - [t] "q" 200 5 "r" "a"\n': None,
+        '1.2.3.4  - - [t] "q" 200 5 "r" "a"': None, '1.2.3.4 - - [] "q" 200 5 "r" "a"': None,
+        '1.2.3 - - [t] "q" 200 5 "r" "a"': None, '1.2.3.4 - - [t] "q" 2000 5 "r" "a"': None,
+    }
+    df = spark.createDataFrame(list(enumerate(cases)), "msg_offset bigint, line string")
+    got = {r.msg_offset: (r.request, r.referer, r.agent) for r in logs.parse_access_log(df, keep=("msg_offset",))[0].collect()}
+    assert got == {i: want for i, want in enumerate(cases.values()) if want}
+
+
 def test_lenient_fields(spark):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(LINES)], "msg_offset bigint, line string")
     got = {r["msg_offset"]: r for r in logs.extract_log_fields(df).collect()}

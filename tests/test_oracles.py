@@ -88,7 +88,7 @@ def test_log_query_matches_sql(spark, name, which, sf001, odd_dir):
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
 def test_sessionize_matches_sql(spark, which, sf001, odd_dir):
     base = sf001 if which == "sf0.001" else odd_dir
-    got = spark_rows(access_log.sessionize_requests(spark, base))
+    got = spark_rows(streams.sessionize_requests(spark, base))
     want = duck_rows(duck_for(base), access_log.SESSIONIZE_REQUESTS_SQL)
     assert_same_rows(got, want)
 

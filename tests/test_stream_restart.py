@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import sessions, windows
+from kestrel.plans.access_log import session_requests
 from kestrel.session import scratch_path
 from kestrel.streaming import logs as slogs
 from kestrel.streaming import online, runner, store, topics
-from kestrel.streaming.sessions import live_sessions
+from kestrel.streaming import sessions as live
 from tests.conftest import assert_same_rows, spark_rows
 
 
@@ -48,21 +50,40 @@ def test_keyed_store_exactly_once_across_restart(spark, sf001):
     order = [F.col("ts"), F.col("kpartition"), F.col("msg_offset")]
     cols = ["id", *topics.USER_EVENT_FIELDS[1:], "ts", "kpartition", "msg_offset"]
 
-    def on_batch(batch, batch_id):
-        events = topics.decode_user_events(topics.of_topic(batch, "user-events"))
-        store.upsert(spark, f"{root}/store", events.filter(F.col("id").isNotNull()).select(*cols),
-                     ["id"], order, batch_id)
+    def events(rows):
+        return topics.decode_user_events(topics.of_topic(rows, "user-events")).filter(F.col("id").isNotNull()).select(*cols)
 
-    runner.run_available(_stream(spark, f"{root}/in", records.schema, "drop=00[123]"), on_batch, f"{root}/ck")
-    runner.run_available(_stream(spark, f"{root}/in", records.schema, "drop=*"), on_batch, f"{root}/ck")
+    def table():
+        return store.latest_rows(spark, f"{root}/store", events(records).schema, ["id"], order)
+
+    def run(pattern):
+        of = table()
+        runner.run_available(_stream(spark, f"{root}/in", records.schema, pattern),
+                             lambda batch, number: of.add(events(batch), number), f"{root}/ck")
+
+    run("drop=00[123]")
+    run("drop=*")
     # Batches 0-2 took drops 1-3, batches 3-4 drops 4-5; replaying batch 4 must change nothing.
-    on_batch(spark.read.parquet(f"{root}/in/drop=005"), 4)
-    schema = topics.decode_user_events(records.limit(0)).select(*cols).schema
-    got = store.read_current(spark, f"{root}/store", schema)
-    all_events = topics.decode_user_events(topics.of_topic(records, "user-events")).filter(
-        F.col("id").isNotNull()).select(*cols)
-    want = store.latest_per_key(all_events, ["id"], order)
-    assert_same_rows(spark_rows(got), spark_rows(want))
+    table().add(events(spark.read.parquet(f"{root}/in/drop=005")), 4)
+    assert_same_rows(spark_rows(table().current()), spark_rows(store.latest_per_key(events(records), ["id"], order)))
+
+
+def _bytes(folder):
+    return {f: f.stat().st_size for f in pathlib.Path(folder.removeprefix("file:")).rglob("*.parquet")}
+
+
+def test_a_small_batch_writes_little_to_a_large_store(spark):
+    folder = scratch_path(spark, "test_store_cost")
+    table = store.latest_rows(spark, folder, "id long, v long", ["id"], [F.col("v")])
+    table.add(spark.range(200_000).selectExpr("id", "0L AS v"), 0)
+    for batch in range(1, 10):
+        before = _bytes(folder)
+        table.add(spark.range(batch, batch + 2).selectExpr("id", f"{batch}L AS v"), batch)
+        written = sum(size for file, size in _bytes(folder).items() if file not in before)
+        assert written < sum(before.values()) / 50
+    assert len(table.segments()) <= 5
+    got = {r.id: r.v for r in table.current().filter("id < 13").collect()}
+    assert got == {i: min(i, 9) if i < 11 else 0 for i in range(13)} and table.current().count() == 200_000
 
 
 def test_online_regression_resumes_from_saved_model(spark, sf001):
@@ -83,23 +104,28 @@ def test_online_regression_resumes_from_saved_model(spark, sf001):
     assert_same_rows(spark_rows(restarted), spark_rows(straight))
 
 
-def test_live_sessions_match_batch_on_ordered_events(spark):
+def test_live_sessions_join_late_requests_across_a_restart(spark):
     t0 = dt.datetime(2025, 6, 2, 0, 0, 0)
-    # Made-up requests of two addresses, in time order, with gaps around the 30-minute timeout.
-    minutes = {"10.0.0.1": [0, 5, 35, 36, 80, 81, 82, 83, 84, 85, 86, 87, 88, 89, 90],
-               "10.0.0.2": [1, 31, 200]}
-    rows = [(ip, t0 + dt.timedelta(minutes=m), i * 100 + j, f"/p{j}")
-            for i, (ip, ms) in enumerate(minutes.items()) for j, m in enumerate(ms)]
-    df = spark.createDataFrame(rows, "ip string, event_time timestamp, msg_offset bigint, url string")
+    # Made-up log lines: the late ones extend a session, close the gap between two and repeat a delivery.
+    drops = [[("10.0.0.1", 0), ("10.0.0.1", 40), ("10.0.0.2", 0), ("10.0.0.2", 30)],
+             [("10.0.0.1", 20), ("10.0.0.2", 100)], [("10.0.0.1", -10), ("10.0.0.2", 99)]]
+    rows = [(number, *request) for number, drop in enumerate(drops) for request in drop]
+    lines = [(drop, i, t0 + dt.timedelta(days=1, seconds=i),
+              f'{ip} - - [{t0 + dt.timedelta(minutes=m):%d/%b/%Y:%H:%M:%S} +0000] "GET /{m} HTTP/1.1" 200 1 "-" "a"')
+             for i, (drop, ip, m) in enumerate(rows)]
+    lines.append((2, *lines[0][1:]))
+    log = spark.createDataFrame(lines, "drop int, msg_offset long, received_at timestamp, line string")
     root = scratch_path(spark, "test_live_sessions")
-    df.coalesce(1).write.parquet(f"{root}/in/drop=001")
-    # A far-later event moves the watermark past every session so all of them close.
-    spark.createDataFrame([("10.9.9.9", t0 + dt.timedelta(days=2), 999999, "/late")], df.schema) \
-        .write.parquet(f"{root}/in/drop=002")
-    stream = _stream(spark, f"{root}/in", df.schema, "drop=*")
-    live = live_sessions(stream, watermark="0 seconds")
-    runner.run_available(live, None, f"{root}/ck", sink_format="parquet", sink_path=f"{root}/out")
-    runner.run_available(live, None, f"{root}/ck", sink_format="parquet", sink_path=f"{root}/out")
-    got = spark_rows(spark.read.parquet(f"{root}/out").filter(F.col("ip") != "10.9.9.9"))
-    want = spark_rows(sessions.sessionize(df))
-    assert_same_rows(got, want)
+    log.repartition(1).write.partitionBy("drop").parquet(f"{root}/in")
+
+    def run(pattern):
+        table = live.session_table(spark, f"{root}/sessions")
+        stream = live.first_deliveries(_stream(spark, f"{root}/in", log.drop("drop").schema, pattern))
+        runner.run_available(stream, lambda b, n: live.add_sessions(table, session_requests(b), n), f"{root}/ck")
+        return live.current_sessions(table)
+
+    assert len(run("drop=[01]").collect()) == 4
+    got = {(r.ip, r.session_start.minute, r.requests, tuple(r.first_urls)) for r in run("drop=*").collect()}
+    assert got == {("10.0.0.1", 50, 4, ("/-10", "/0", "/20", "/40")), ("10.0.0.2", 0, 1, ("/0",)),
+                   ("10.0.0.2", 30, 1, ("/30",)), ("10.0.0.2", 39, 2, ("/99", "/100"))}
+    assert_same_rows(spark_rows(run("drop=*")), spark_rows(sessions.sessionize(session_requests(log))))

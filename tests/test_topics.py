@@ -108,3 +108,17 @@ def test_title_updates_upsert(spark, which, sf001, odd_dir):
     want = [v[1] for v in table.values()]
     got = spark_rows(streams.title_updates_upsert(spark, base))
     assert_same_rows(got, want)
+
+
+def test_fields_of_any_length_and_text_after_an_object(spark):
+    from kestrel.streaming import topics
+    # Made-up messages: a very long quoted title, and JSON text that goes on after its object.
+    title = 'a, "" ' * 50_000
+    df = spark.createDataFrame([(0, 0, None, f'1,"{title}",,"",x'.encode())],
+                               "kpartition int, msg_offset long, ts timestamp, value binary")
+    row = topics.decode_title_updates(df)[0].first()
+    assert (row.item_id, row.title, row.subtitle, row.release_date, row.director) == (
+        1, title.replace('""', '"'), None, None, "x")
+    texts = ['{"id": 7}', '{"id": 7}, "end"', '{"id": 7} {}', '[{"id": 7}]']
+    found = topics.decode_json_records(spark.createDataFrame([(t,) for t in texts], "value string"), "id int")
+    assert [r.id for r in found.collect()] == [7, None, None, None]
