@@ -12,7 +12,6 @@ from kestrel.session import scratch_path
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-SPACE = r"[\x20\x09-\x0D]+"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

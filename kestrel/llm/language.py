@@ -31,7 +31,25 @@ EVIDENCE = 60.0
 # Rows that the wider group's shares weigh in those of a narrower group.
 SMOOTHING = 5.0
 SLICE_BYTES = 1 << 20
-MARKUP = re.compile(rb"(?si)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
+TAG = re.compile(rb"(?i)<(script\b|style\b|!--)?")
+ENDS = {b"script": re.compile(rb"(?i)</script\s*>"), b"style": re.compile(rb"(?i)</style\s*>"), b"!--": re.compile(b"-->")}
+
+
+def without_markup(page: bytes) -> bytes:
+    """The text between tags, without scripts, styles and comments; one that is never closed counts as a tag alone."""
+    texts, at, unclosed = [], 0, set()
+    while tag := TAG.search(page, at):
+        kind, end = (tag[1] or b"").lower(), None
+        if kind and kind not in unclosed:
+            end = ENDS[kind].search(page, tag.end())
+            if not end:
+                unclosed.add(kind)  # none follows later either, so this is not looked for again
+        after = end.end() if end else page.find(b">", tag.end()) + 1
+        if not after:
+            break
+        texts.append(page[at:tag.start()])
+        at = after
+    return b" ".join([*texts, page[at:]])
 
 
 def _trigrams(text: bytes) -> np.ndarray:
@@ -142,7 +160,7 @@ def identify(rows: DataFrame, langs: list[str], likelihoods: np.ndarray, id_col:
     def work(batch: pa.RecordBatch) -> dict:
         texts = [(t.as_py() or "").encode("utf-8", "surrogatepass") for t in batch.column(1)]
         if markup:
-            texts = [MARKUP.sub(b" ", t) for t in texts]
+            texts = [without_markup(t) for t in texts]
         evidence = _text_evidence(texts, likelihoods)
         evidence -= evidence.max(axis=1, keepdims=True)
         verdict = np.exp(evidence)
@@ -192,8 +210,13 @@ def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pipeline stage: documents in no known language go; the others keep their rows unchanged."""
+    """Pipeline stage: documents in no known language go; the others keep their rows unchanged.
+
+    Where no document has a label, no language is known and all documents stay.
+    """
     langs, likelihoods = fit_likelihoods(docs)
+    if not langs:
+        return docs
     # Ids can be missing or shared, so a row is known by all that its verdict depends on.
     rows = docs.withColumn("_row", F.xxhash64("doc_id", "text", F.col("lang").isNull(), "lang", "source"))
     found = identify(rows, langs, likelihoods, "_row", declared=F.col("lang"), host=F.col("source"))

@@ -1,130 +1,191 @@
-"""Fuzzy line de-duplication by MinHash, in DataFrame operations throughout.
+"""Fuzzy line de-duplication by MinHash.
 
-A line's shingles are its runs of eight characters, one from every character on.  Its smallest shingle hashes are its
-MinHash signature, and every two neighbours among them are a band: similar lines share a band with a probability above
-99 %.  Lines that share a band are compared by the exact Jaccard similarity of their shingles, now with those that reach
-over an end of the line, so that every character is in eight of them; lines with four fifths in common are joined into
-components, of which one line stays.
+A line's shingles are its runs of eight characters, one from every character on, and those that reach over its ends, so
+that every character is in eight of them.  For each of forty hash functions the smallest value over the shingles is kept,
+and four values together are a band: lines with four fifths of their shingles in common share one of the ten bands with a
+probability above 99 %.  Lines that share a band are compared by the exact Jaccard similarity of their shingles, and
+similar ones are joined into components, of which one line stays.
+
+Shingles are made in Arrow batches with NumPy; in Spark's own functions a string for every character took several times
+as long.  Texts stay where they are: only hashes travel, and the texts of lines that have a partner.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import bind, cut_lineage
+from kestrel.llm.common import cut_lineage, map_batches
 from kestrel.llm.components import connected_components
 from kestrel.sources.tables import read_table
 
 SIMILARITY = 0.8
-SHINGLE = r"(?s)(?=(.{8}))."
+SHINGLE = 8
 # Stands before and after a line, where shingles reach over its ends; no line contains it.
-BORDER = "\n" * 7
-MINIMA = 10
-# Each line of a band is compared with so many before it; see ``_rest_of_bands`` for the others.
-NEAR = 8
+BORDER = "\n" * (SHINGLE - 1)
+BANDS, BAND_ROWS = 10, 4
+MIX = np.uint64(0x9E3779B97F4A7C15)
+# Odd factors, one for each hash function.
+FACTORS = np.random.default_rng(8).integers(0, 1 << 31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+SLICE_CHARS = 1 << 19
+BLANKS = " \t\n\x0b\x0c\r"
 # Into so many parts the lines of a group are cut when they look up which of them stays.
 GROUP_PARTS = 16
 
 
-def shingles(line: Column) -> Column:
-    """Distinct shingle hashes in ascending order; none for fewer than eight characters."""
-    return F.sort_array(F.array_distinct(F.transform(
-        F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s))))
-
-
-def _bands(hashes: Column) -> Column:
-    lowest = F.slice(hashes, 1, MINIMA)
-    return bind(lowest, lambda low: F.transform(F.slice(low, F.lit(1), F.greatest(F.lit(1), F.size(low) - 1)),
-                                                lambda h, i: F.xxhash64(h, F.get(low, i + 1))))
+def _hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of every run of ``SHINGLE`` characters."""
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    found = np.zeros(len(chars) - SHINGLE + 1, np.uint64)
+    for i in range(SHINGLE):
+        found = (found ^ chars[i:i + len(found)]) * MIX
+    return found ^ (found >> np.uint64(32))
+
+
+def shingles(line: str) -> np.ndarray:
+    """The different shingle hashes of a line, in ascending order."""
+    return np.unique(_hashes(BORDER + line + BORDER))
+
+
+def line_bands(lines: list[str]) -> np.ndarray:
+    """One row of bands per line."""
+    minima = np.full((len(FACTORS), len(lines)), np.iinfo(np.uint32).max, np.uint32)
+    pieces: list[str] = []
+    owners: list[int] = []
+    size = 0
+
+    def take() -> None:
+        ends = np.cumsum([len(p) for p in pieces])
+        bounds = np.stack([ends - [len(p) for p in pieces], ends - SHINGLE + 1], axis=1).ravel()
+        # The last bound may be the end, which ``reduceat`` takes for an index.
+        hashes = np.append((_hashes("".join(pieces)) >> np.uint64(16)).astype(np.uint32), np.uint32(0))
+        for row, factor in zip(minima, FACTORS):
+            np.minimum.at(row, owners, np.minimum.reduceat(hashes * factor, bounds)[::2])
+
+    for i, line in enumerate(lines):
+        whole = BORDER + line + BORDER
+        for at in range(0, len(whole) - SHINGLE + 1, SLICE_CHARS):
+            pieces.append(whole[at:at + SLICE_CHARS + SHINGLE - 1])
+            owners.append(i)
+            size += len(pieces[-1])
+            if size >= SLICE_CHARS:
+                take()
+                pieces, owners, size = [], [], 0
+    if pieces:
+        take()
+    bands = np.zeros((BANDS, len(lines)), np.uint64) + np.arange(BANDS, dtype=np.uint64)[:, None]
+    for i in range(BAND_ROWS):
+        bands = (bands ^ minima[i::BAND_ROWS]) * MIX
+        bands ^= bands >> np.uint64(31)
+    return bands.T.view(np.int64)
 
 
 def _document_lines(docs: DataFrame) -> DataFrame:
-    """Non-blank lines: document, number from 0, text and its hash."""
-    return (docs.select("doc_id", F.xxhash64("text").alias("key"),
-                        F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .filter(F.col("line").rlike(r"\S")).withColumn("h", F.xxhash64("line")))
-
-
-def _sets(line: str) -> Column:
-    """The shingles of a line and those over its ends."""
-    return F.transform(shingles(F.concat(F.lit(BORDER), line, F.lit(BORDER))), lambda s: F.hash(s))
-
-
-def _resemble(a: Column, b: Column, similarity: float) -> Column:
-    """Whether two shingle sets have at least this Jaccard similarity."""
-    return bind(a, lambda x: bind(b, lambda y: bind(F.size(F.array_intersect(x, y)), lambda shared: (
-        shared >= similarity * (F.size(x) + F.size(y) - shared)))))
+    """``(doc_id, key, line_no, h, bands)``: every line that is not blank, by the hash ``h`` of its text.
 
+    ``key`` is a hash of the document's text.  Of equal lines in a batch of documents only one carries its bands.
+    """
 
-def _may_resemble(a: str, b: str, similarity: float) -> Column:
-    """False only for two lines whose bits and numbers of shingles rule this similarity out."""
-    differ = sum(F.bit_count(F.get(f"bits{a}", F.lit(i)).bitwiseXOR(F.get(f"bits{b}", F.lit(i)))) for i in range(4))
-    sizes = F.col(f"size{a}"), F.col(f"size{b}")
-    return ((differ <= (sizes[0] + sizes[1]) * ((1 - similarity) / (1 + similarity)) + 1e-6)
-            & (F.least(*sizes) >= F.greatest(*sizes) * similarity - 1e-6))
+    def work(batch: pa.RecordBatch) -> dict | None:
+        seen: dict[str, int] = {}
+        rows, numbers, owners = [], [], []
+        for i, text in enumerate(batch.column("text")):
+            for number, line in enumerate((text.as_py() or "").split("\n")):
+                if line.strip(BLANKS):
+                    rows.append(seen.setdefault(line, len(seen)))
+                    numbers.append(number)
+                    owners.append(i)
+        if not rows:
+            return None
+        names = np.array([xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass"), 42) for line in seen], np.uint64)
+        bands = line_bands(list(seen))
+        first = np.unique(rows, return_index=True)[1]
+        sizes = np.zeros(len(rows), np.int64)
+        sizes[first] = BANDS
+        offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+        return {"doc_id": batch.column("doc_id").take(pa.array(owners)), "key": batch.column("key").take(pa.array(owners)),
+                "line_no": pa.array(numbers, pa.int32()), "h": pa.array(names.view(np.int64)[rows]),
+                "bands": pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel()))}
+
+    return map_batches(docs.select("doc_id", "text", F.xxhash64("text").alias("key")), work,
+                       "doc_id long, key long, line_no int, h long, bands array<long>")
+
+
+def _marks(texts: DataFrame) -> DataFrame:
+    """``(h, bits, size)``: 256 bits and the number of shingles; two lines differ in at least as many shingles as bits."""
+
+    def work(batch: pa.RecordBatch) -> dict:
+        sets = [shingles(line.as_py()) for line in batch.column("line")]
+        bits = np.zeros((len(sets), 4), np.uint64)
+        for row, found in zip(bits, sets):
+            np.bitwise_or.at(row, (found & np.uint64(3)).astype(int), np.uint64(1) << ((found >> np.uint64(2)) & np.uint64(63)))
+        return {"h": batch.column("h"), "bits": pa.array(list(bits.view(np.int64)), pa.list_(pa.int64())),
+                "size": pa.array([len(s) for s in sets], pa.int32())}
+
+    return map_batches(texts.select("h", "line"), work, "h long, bits array<long>, size int")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose shingle sets have at least this Jaccard similarity."""
-    def with_both(links: DataFrame, *columns: str) -> DataFrame:
-        for end in ("a", "b"):
-            links = links.join(texts.select(F.col("h").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in columns]), end)
-        return links
-
-    close = with_both(pairs, "bits", "size").filter(_may_resemble("_a", "_b", similarity)).select("a", "b")
-    return with_both(close, "line").filter(_resemble(_sets("line_a"), _sets("line_b"), similarity)).select("a", "b")
+    """The pairs ``(a, b)`` of line hashes whose shingle sets have at least this Jaccard similarity."""
 
+    def work(batch: pa.RecordBatch) -> dict:
+        keep, last, one = [], None, None
+        for a, line_a, line_b in zip(batch.column("a").to_pylist(), batch.column("line_a"), batch.column("line_b")):
+            if a != last:
+                last, one = a, shingles(line_a.as_py())
+            other = shingles(line_b.as_py())
+            shared = len(np.intersect1d(one, other, assume_unique=True))
+            keep.append(shared >= similarity * (len(one) + len(other) - shared))
+        chosen = pa.array(keep, pa.bool_())
+        return {"a": batch.column("a").filter(chosen), "b": batch.column("b").filter(chosen)}
 
-def _bits(hashes: Column) -> Column:
-    """A shingle set as 256 bits; two sets differ in at least as many shingles as their bits do."""
-    return F.transform(F.sequence(F.lit(0), F.lit(3)), lambda word: F.aggregate(
-        F.filter(hashes, lambda s: s.bitwiseAND(3) == word), F.lit(0).cast("long"),
-        lambda bits, s: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"),
-                                                       F.shiftright(s, 2).bitwiseAND(63)))))
+    both = (pairs.join(texts.select(F.col("h").alias("b"), F.col("line").alias("line_b")), "b")
+            .join(texts.select(F.col("h").alias("a"), F.col("line").alias("line_a")), "a"))
+    return map_batches(both.select("a", "b", "line_a", "line_b"), work, "a long, b long")
 
 
-def _rest_of_bands(large: DataFrame, parts: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links between the components that still meet in a large band, so that no similar pair is passed over.
+def _rest_of_bands(met: DataFrame, parts: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links between the components that still meet in a band, so that no similar pair is passed over.
 
-    Pairs are judged within the join, first by their bits, and only the components of similar ones come out of it.
+    Within the join, pairs are ruled out by their sizes and bits; only those left are compared by their texts.
     """
-    named = (large.join(parts, F.col("h") == F.col("node"), "left")
+    named = (met.join(parts, F.col("h") == F.col("node"), "left")
              .select("band", "h", F.coalesce("component", "h").alias("part")))
     split = named.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    rows = cut_lineage(named.join(split.select("band"), "band", "left_semi").join(texts, "h")
-                       .select("band", "part", "bits", "size", _sets("line").alias("hashes")))
+    rest = cut_lineage(named.join(split.select("band"), "band", "left_semi"))
+    marks = _marks(texts.join(rest.select("h").distinct(), "h", "left_semi"))
+    rows = cut_lineage(rest.join(marks, "h"))
     other = rows.select(*[F.col(c).alias(f"{c}_b") for c in rows.columns])
-    return (rows.join(other, (F.col("band") == F.col("band_b")) & (F.col("part") < F.col("part_b"))
-                      & _may_resemble("", "_b", similarity) & _resemble(F.col("hashes"), F.col("hashes_b"), similarity))
-            .select(F.col("part").alias("a"), F.col("part_b").alias("b")).distinct())
+    differ = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(4))
+    may = ((F.least("size", "size_b") >= F.greatest("size", "size_b") * similarity - 1e-6)
+           & (differ <= (F.col("size") + F.col("size_b")) * ((1 - similarity) / (1 + similarity)) + 1e-6))
+    pairs = (rows.join(other, (F.col("band") == F.col("band_b")) & (F.col("part") < F.col("part_b")) & may)
+             .select(F.col("h").alias("a"), F.col("h_b").alias("b")).distinct())
+    return _similar(pairs, texts, similarity)
 
 
-def similar_line_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def similar_line_groups(docs: DataFrame, lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(h, group)``: for every line hash that has a similar line, the name of its component."""
-    lines = _document_lines(docs)
-    bands = lines.select("h", F.explode(_bands(shingles(F.col("line")))).alias("band")).distinct()
-    order = Window.partitionBy("band").orderBy("h")
-    met = cut_lineage(bands.select(
-        "band", "h", F.collect_list("h").over(order.rowsBetween(-NEAR, -1)).alias("near"),
-        F.first("h").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("first")).filter(F.size("near") > 0))
-    pairs = (met.select(F.explode(F.array_union("near", F.array("first"))).alias("a"), F.col("h").alias("b")).distinct())
-    large = (met.join(met.filter(F.size("near") == NEAR).select("band").distinct(), "band", "left_semi")
-             .select("band", F.explode(F.array("h", "first")).alias("h")).distinct())
-    wanted = met.select(F.explode(F.array("h", "first")).alias("h")).distinct()
-    marks = bind(_sets("line"), lambda hashes: F.struct(_bits(hashes).alias("bits"), F.size(hashes).alias("size")))
-    texts = cut_lineage(lines.join(wanted, "h", "left_semi").groupBy("h").agg(F.min("line").alias("line"))
-                        .withColumn("marks", marks).select("h", "line", "marks.bits", "marks.size"))
+    in_band = Window.partitionBy("band")
+    met = cut_lineage(lines.select("h", F.explode("bands").alias("band"))
+                      .select("band", "h", F.min("h").over(in_band).alias("first"), F.max("h").over(in_band).alias("last"))
+                      .filter("first < last").select("band", "h", "first").distinct())
+    split = docs.select(F.explode(F.split("text", "\n")).alias("line")).withColumn("h", F.xxhash64("line"))
+    texts = cut_lineage(split.join(met.select("h").distinct(), "h", "left_semi").groupBy("h").agg(F.first("line").alias("line")))
+    pairs = met.filter("first < h").select(F.col("first").alias("a"), F.col("h").alias("b")).distinct()
     links = cut_lineage(_similar(pairs, texts, similarity))
-    parts = connected_components(links)
-    more = _rest_of_bands(large, parts, texts, similarity)
+    more = cut_lineage(_rest_of_bands(met, connected_components(links), texts, similarity))
     return connected_components(links.unionByName(more)).select(F.col("node").alias("h"), F.col("component").alias("group"))
 
 
 def _with_kept_lines(docs: DataFrame, similarity: float) -> DataFrame:
     """``docs`` with ``_lines``, the numbers ``_gone`` of those that repeat or resemble an earlier one, and ``_kept``."""
-    groups = similar_line_groups(docs, similarity)
-    named = cut_lineage(_document_lines(docs).join(groups, "h", "left")
+    lines = cut_lineage(_document_lines(docs))
+    groups = similar_line_groups(docs, lines, similarity)
+    named = cut_lineage(lines.join(groups, "h", "left")
                         .select("doc_id", "key", "line_no", F.coalesce("group", "h").alias("group")))
     place = F.struct("doc_id", "key", "line_no")
     # Only groups of several lines are joined back, each cut into parts, since one may hold a large share of all lines.
@@ -133,7 +194,8 @@ def _with_kept_lines(docs: DataFrame, similarity: float) -> DataFrame:
     part = F.pmod(F.xxhash64("doc_id", "line_no"), F.lit(GROUP_PARTS)).cast("int")
     gone = (named.withColumn("part", part).join(first, ["group", "part"]).filter(~place.eqNullSafe(F.col("kept")))
             .groupBy(F.col("doc_id").alias("_of"), F.col("key").alias("_key")).agg(F.collect_set("line_no").alias("_gone")))
-    kept = F.filter("_lines", lambda line, i: ~F.coalesce(F.array_contains("_gone", i), F.lit(False)))
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
+    kept = F.when(F.col("_gone").isNull(), F.col("_lines")).otherwise(F.transform(left, lambda i: F.get("_lines", i)))
     return (docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_of")) & (F.xxhash64("text") == F.col("_key")), "left")
             .withColumn("_lines", F.split("text", "\n")).withColumn("_kept", F.array_join(kept, "\n")))
 

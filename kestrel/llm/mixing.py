@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import SPACE, before_in_group, cut_lineage, word_count
+from kestrel.llm.common import WORD, before_in_group, cut_lineage, word_count
 from kestrel.operators.ranking import global_position
 from kestrel.sources.tables import read_table
 
@@ -101,7 +101,7 @@ def mix_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     uses = (_uses(docs, "doc_id", "text", "source", SCHEDULES, TOTAL_SHARE, MAX_REPEATS).dropDuplicates(["doc_id", "key"])
             .select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), F.col("size").alias("_size"),
                     F.explode("copies").alias("_use")))
-    part = F.concat_ws(" ", F.slice(F.split(F.trim("text"), SPACE), F.lit(1), F.col("_use.words").cast("int")))
+    part = F.concat_ws(" ", F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("_use.words").cast("int")))
     text = F.when(F.col("_use.words") < F.col("_size"), part).otherwise(F.col("text"))
     return (docs.join(uses, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")))
             .orderBy("_use.position", "doc_id").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
