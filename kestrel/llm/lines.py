@@ -31,6 +31,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 # Odd factors, one for each hash function.
 FACTORS = np.random.default_rng(8).integers(0, 1 << 31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 SLICE_CHARS = 1 << 19
+# Words of 64 bits that a set of shingles is folded into for quick comparison.
+MARK_WORDS = 16
 BLANKS = " \t\n\x0b\x0c\r"
 # Into so many parts the lines of a group are cut when they look up which of them stays.
 GROUP_PARTS = 16
@@ -115,13 +117,14 @@ def _document_lines(docs: DataFrame) -> DataFrame:
 
 
 def _marks(texts: DataFrame) -> DataFrame:
-    """``(h, bits, size)``: 256 bits and the number of shingles; two lines differ in at least as many shingles as bits."""
+    """``(h, bits, size)``: a set folded into bits, and its size; two lines differ in at least as many shingles as bits."""
 
     def work(batch: pa.RecordBatch) -> dict:
         sets = [shingles(line.as_py()) for line in batch.column("line")]
-        bits = np.zeros((len(sets), 4), np.uint64)
+        bits = np.zeros((len(sets), MARK_WORDS), np.uint64)
         for row, found in zip(bits, sets):
-            np.bitwise_or.at(row, (found & np.uint64(3)).astype(int), np.uint64(1) << ((found >> np.uint64(2)) & np.uint64(63)))
+            place = found % np.uint64(64 * MARK_WORDS)
+            np.bitwise_or.at(row, (place >> np.uint64(6)).astype(int), np.uint64(1) << (place & np.uint64(63)))
         return {"h": batch.column("h"), "bits": pa.array(list(bits.view(np.int64)), pa.list_(pa.int64())),
                 "size": pa.array([len(s) for s in sets], pa.int32())}
 
@@ -147,19 +150,30 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     return map_batches(both.select("a", "b", "line_a", "line_b"), work, "a long, b long")
 
 
-def _rest_of_bands(met: DataFrame, parts: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links between the components that still meet in a band, so that no similar pair is passed over.
+def _divided_bands(met: DataFrame, links: DataFrame) -> DataFrame:
+    """``(band, h, part, center)``: the lines of bands where several components of ``links`` still meet.
 
-    Within the join, pairs are ruled out by their sizes and bits; only those left are compared by their texts.
+    ``center`` is one of the band's lines with its component, another one in each band.
     """
+    parts, in_band = connected_components(links), Window.partitionBy("band")
     named = (met.join(parts, F.col("h") == F.col("node"), "left")
              .select("band", "h", F.coalesce("component", "h").alias("part")))
-    split = named.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    rest = cut_lineage(named.join(split.select("band"), "band", "left_semi"))
+    return cut_lineage(named.select(
+        "band", "h", "part", F.min("part").over(in_band).alias("low"), F.max("part").over(in_band).alias("high"),
+        F.min_by(F.struct("h", "part"), F.xxhash64("h", "band")).over(in_band).alias("center"))
+        .filter("low < high").drop("low", "high"))
+
+
+def _rest_of_bands(divided: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links between the components that still meet in a band, so that no similar pair is passed over.
+
+    Within the join, pairs are ruled out by their sizes and bits; only those left are compared by their texts.
+    """
+    rest = divided.select("band", "h", "part")
     marks = _marks(texts.join(rest.select("h").distinct(), "h", "left_semi"))
     rows = cut_lineage(rest.join(marks, "h"))
     other = rows.select(*[F.col(c).alias(f"{c}_b") for c in rows.columns])
-    differ = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(4))
+    differ = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(MARK_WORDS))
     may = ((F.least("size", "size_b") >= F.greatest("size", "size_b") * similarity - 1e-6)
            & (differ <= (F.col("size") + F.col("size_b")) * ((1 - similarity) / (1 + similarity)) + 1e-6))
     pairs = (rows.join(other, (F.col("band") == F.col("band_b")) & (F.col("part") < F.col("part_b")) & may)
@@ -177,7 +191,11 @@ def similar_line_groups(docs: DataFrame, lines: DataFrame, similarity: float = S
     texts = cut_lineage(split.join(met.select("h").distinct(), "h", "left_semi").groupBy("h").agg(F.first("line").alias("line")))
     pairs = met.filter("first < h").select(F.col("first").alias("a"), F.col("h").alias("b")).distinct()
     links = cut_lineage(_similar(pairs, texts, similarity))
-    more = cut_lineage(_rest_of_bands(met, connected_components(links), texts, similarity))
+    # Most lines that the first line of their bands did not reach resemble one of the centers.
+    divided = _divided_bands(met, links)
+    pairs = divided.filter("center.part <> part").select(F.col("center.h").alias("a"), F.col("h").alias("b")).distinct()
+    links = cut_lineage(links.unionByName(_similar(pairs, texts, similarity)))
+    more = cut_lineage(_rest_of_bands(_divided_bands(divided, links), texts, similarity))
     return connected_components(links.unionByName(more)).select(F.col("node").alias("h"), F.col("component").alias("group"))
 
 

@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,9 +26,9 @@ from kestrel.sources.tables import read_table
 CAPACITY = 1024
 END_OF_TEXT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_WORDS = 500_000
-# A space between two other characters; byte-level tokenizers always split before it.
-LONE_SPACE = re.compile("(?<=[^\\s᠎]) (?=[^\\s᠎])")
+# How byte-level tokenizers cut a text before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+RARE_SPACE = "[\x1c-\x1f\x85\u180e]|\\s{1000}"
 # Bin completion looks at so many sequences, and for each at so many partial fillings, before it settles for the
 # best packing found.
 MAX_NODES = 4_000
@@ -35,33 +36,37 @@ MAX_FILL_STEPS = 2_000
 FILLINGS = 4
 
 
-class WordIds(dict):
-    """Token ids, as little-endian unsigned 32-bit numbers, of single words with the space before them."""
+def _byte_characters() -> dict[str, int]:
+    """The characters that byte-level vocabularies write bytes with: printable ones as they are, others from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+class TextIds:
+    """Token ids of texts as little-endian unsigned 32-bit numbers.
+
+    The vocabulary is handed to the faster of two encoders.  Texts with the strings of special tokens or with rare or very
+    much white space, on which the two differ, go to the tokenizer itself.
+    """
+
+    def __init__(self, model: str):
+        self.tokenizer = Tokenizer.from_str(model)
+        known, special = _byte_characters(), {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        ranks = {bytes(known[c] for c in token): i for token, i in self.tokenizer.get_vocab().items() if token not in special}
+        self.encoder = tiktoken.Encoding("texts", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.unusual = re.compile("|".join([RARE_SPACE, *map(re.escape, special)]))
 
     def of_text(self, text: str) -> bytes:
-        """Ids of a whole text, joined from those of its words; new words are encoded together."""
-        first, *rest = LONE_SPACE.split(text)
-        new = [word for word in set(rest) if word not in self]
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            new = list(set(rest))
-        start, *ids = self.encode([first, *(" " + word for word in new)])
-        self.update(zip(new, ids))
-        return start + b"".join(map(self.__getitem__, rest))
+        if self.unusual.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.encoder.encode_ordinary(text), "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
-def _word_ids(model: str) -> WordIds:
+def _text_ids(model: str) -> TextIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core; the tokenizer would start a thread for all
-    return WordIds(Tokenizer.from_str(model))
+    return TextIds(model)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -70,17 +75,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 
     Documents longer than ``capacity`` are cut; all pieces but the first are full.  ``ids`` are little-endian
     unsigned 32-bit numbers.  A null text counts as empty and gives the end id alone.  The tokenizer is a
-    byte-level one in the format of the ``tokenizers`` library.
+    byte-level one in the format of the ``tokenizers`` library, with ids in the order of its merges.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         model = file.read()
 
     def work(batch: pa.RecordBatch) -> dict:
-        words = _word_ids(model)
+        encoder = _text_ids(model)
         end = np.array([end_id], "<u4").tobytes()
         rows: list[tuple] = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = words.of_text(text.as_py() or "") + end
+            ids = encoder.of_text(text.as_py() or "") + end
             total = len(ids) // 4
             first = total % capacity or capacity
             bounds = [0, *range(first, total + 1, capacity)]

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import random
 import time
 
 import numpy as np
+import pytest
 
-from kestrel.llm import language, lines, mixing
+from kestrel.llm import language, lines, mixing, packing
 
 
-def _similarity(a: str, b: str) -> float:
-    sets = [{("\n" * 7 + x + "\n" * 7)[i:i + 8] for i in range(len(x) + 7)} for x in (a, b)]
-    return len(sets[0] & sets[1]) / len(sets[0] | sets[1])
+def _shingles(line: str) -> set[str]:
+    return {("\n" * 7 + line + "\n" * 7)[i:i + 8] for i in range(len(line) + 7)}
 
 
 def test_groups_of_similar_lines_are_those_of_all_pairs(spark):
@@ -26,10 +27,10 @@ def test_groups_of_similar_lines_are_those_of_all_pairs(spark):
             words[draw.randrange(len(words))] = word()
             made.append(" ".join(words))
     made += ["short", "short", "short!", "x" * 700_000, "x" * 700_000 + "y"]
-    group = list(range(len(made)))
+    group, sets = list(range(len(made))), [_shingles(line) for line in made]
     for i in range(len(made)):
         for j in range(i):
-            if group[i] != group[j] and abs(len(made[i]) - len(made[j])) < 99 and _similarity(made[i], made[j]) >= 0.8:
+            if group[i] != group[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
                 group = [group[j] if g == group[i] else g for g in group]
     docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(3)
     got = {r.doc_id: r.n_removed for r in lines.deduplicate_lines(docs).collect()}
@@ -64,6 +65,16 @@ def test_unclosed_markup():
     assert time.monotonic() - begun < 10
 
 
+@pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
+def test_both_encoders_give_the_same_ids():
+    with open(packing._default_tokenizer(), encoding="utf-8") as file:
+        ids = packing.TextIds(file.read())
+    texts = ["", "It's a\n\ntest, isn't it?  12345 中文é \t x", "<|endoftext|> as text", " " * 100_000 + "a", "a\u180e b\x85c"]
+    for text in texts:
+        want = ids.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids.of_text(text), "<u4").tolist() == want
+
+
 def test_documents_without_any_label_stay(spark):
     rows = [(i, f"plain words number {i}", None, "s", 1) for i in range(5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
