@@ -27,8 +27,8 @@ def hashtag_slots(batch: DataFrame, slide_seconds: int = 1) -> DataFrame:
 def trending_hashtags(slot_counts: DataFrame, size_seconds: int = 300, slide_seconds: int = 1,
                       k: int = 10) -> DataFrame:
     """Per trailing window, the ``k`` most used hashtags (ties by tag), ranked 1..k."""
-    counts = windows.sliding_counts(slot_counts, ["tag"], size_seconds, slide_seconds)
-    return windows.top_per_window(counts, "tag", k).select("window_end", "rank", "tag", "count")
+    ranked = windows.top_per_sliding_window(slot_counts, "tag", size_seconds, slide_seconds, k)
+    return ranked.select("window_end", "rank", "tag", "count")
 
 
 def running_text_length(posts: DataFrame) -> DataFrame:
