@@ -5,10 +5,10 @@ later id, and one id may span several lines.  Name lines read ``id "NAME"``.
 
 Breadth-first search is a loop of DataFrame joins that touches only the
 frontier: each level joins the newest vertices with the edge table (which is
-de-duplicated, partitioned on ``src`` and checkpointed once, so the join
+de-duplicated, partitioned on the joined end and checkpointed once, so the join
 shuffles only the frontier), drops vertices already reached with an anti-join,
-and checkpoints the result into the shared checkpoint folder so the plan and
-lineage do not grow with the depth.
+and checkpoints the new vertices alone into the shared checkpoint folder.  The
+vertices reached so far are the union of these levels.
 """
 
 from __future__ import annotations
@@ -90,11 +90,17 @@ def top_degrees(edges: DataFrame, names: DataFrame, k: int = 10) -> DataFrame:
     return top_k(named, [F.col("degree").desc(), F.col("id")], k).select("rank", "id", "name", "degree")
 
 
-def _prepared_edges(edges: DataFrame) -> DataFrame:
+def _prepared_edges(edges: DataFrame, joined_end: str = "src") -> DataFrame:
     spark = edges.sparkSession
     checkpoint_root(spark)
     distinct = edges.select("src", "dst").distinct()
-    return distinct.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src").checkpoint(eager=True)
+    return distinct.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), joined_end).checkpoint(eager=True)
+
+
+def _next_level(level: DataFrame, edges: DataFrame, near: str, far: str, reached: DataFrame) -> DataFrame:
+    """Vertices at the ``far`` end of an edge whose ``near`` end is in ``level``, without those already reached."""
+    return (level.join(edges, level["id"] == edges[near]).select(F.col(far).alias("id")).distinct()
+            .join(reached.select("id"), "id", "left_anti")).checkpoint(eager=True)
 
 
 def shortest_hops(edges: DataFrame, source: int = 1, max_depth: int = 10) -> DataFrame:
@@ -104,12 +110,10 @@ def shortest_hops(edges: DataFrame, source: int = 1, max_depth: int = 10) -> Dat
     visited = spark.createDataFrame([(source, 0)], "id bigint, hops int")
     frontier = visited.select("id")
     for depth in range(1, max_depth + 1):
-        nxt = (frontier.join(g, frontier["id"] == g["src"]).select(F.col("dst").alias("id")).distinct()
-               .join(visited.select("id"), "id", "left_anti")).checkpoint(eager=True)
-        if nxt.isEmpty():
+        frontier = _next_level(frontier, g, "src", "dst", visited)
+        if frontier.isEmpty():
             break
-        visited = visited.unionByName(nxt.withColumn("hops", F.lit(depth))).checkpoint(eager=True)
-        frontier = nxt
+        visited = visited.unionByName(frontier.withColumn("hops", F.lit(depth)))
     vertices = (g.select(F.col("src").alias("id")).union(g.select(F.col("dst").alias("id")))
                 .union(spark.createDataFrame([(source,)], "id bigint")).distinct())
     return vertices.join(visited, "id", "left").select("id", F.col("hops").cast("int"))
@@ -117,25 +121,38 @@ def shortest_hops(edges: DataFrame, source: int = 1, max_depth: int = 10) -> Dat
 
 def degrees_of_separation(edges: DataFrame, source: int = 1, target: int = 40,
                           max_depth: int = 10) -> DataFrame:
-    """First level at which ``target`` is reached from ``source`` and how many frontier vertices lead there."""
+    """First level at which ``target`` is reached from ``source`` and how many frontier vertices lead there.
+
+    The search runs from both ends, always from the one with the smaller newest level, until the levels meet; two
+    short searches visit far fewer vertices than one long one.  From the meeting vertices the levels around the target
+    are then followed back to its last predecessors, which are the ones to count.
+    """
     spark = edges.sparkSession
     schema = "source bigint, target bigint, degrees int, hits bigint"
     if source == target:
         return spark.createDataFrame([(source, target, 0, 0)], schema)
-    g = _prepared_edges(edges)
-    visited = spark.createDataFrame([(source,)], "id bigint")
-    frontier = visited
+    out_edges, in_edges = _prepared_edges(edges), _prepared_edges(edges, "dst")
+    ahead = after_source = spark.createDataFrame([(source,)], "id bigint")
+    before_target = spark.createDataFrame([(target,)], "id bigint")
+    behind = [before_target]  # behind[i] holds the vertices i hops before the target
+    ahead_size = behind_size = 1
     for depth in range(1, max_depth + 1):
-        step = frontier.join(g, frontier["id"] == g["src"]).select("src", "dst")
-        hits = step.filter(F.col("dst") == target).agg(F.countDistinct("src").alias("hits")).first()["hits"]
-        if hits:
-            return spark.createDataFrame([(source, target, depth, int(hits))], schema)
-        nxt = (step.select(F.col("dst").alias("id")).distinct()
-               .join(visited, "id", "left_anti")).checkpoint(eager=True)
-        if nxt.isEmpty():
+        if depth == 1 or behind_size <= ahead_size:
+            behind.append(_next_level(behind[-1], in_edges, "dst", "src", before_target))
+            before_target = before_target.unionByName(behind[-1])
+            newest = behind_size = behind[-1].count()
+        else:
+            ahead = _next_level(ahead, out_edges, "src", "dst", after_source)
+            after_source = after_source.unionByName(ahead)
+            newest = ahead_size = ahead.count()
+        if not newest:
             break
-        visited = visited.unionByName(nxt).checkpoint(eager=True)
-        frontier = nxt
+        meeting = ahead.join(behind[-1], "id", "left_semi").checkpoint(eager=True)
+        if not meeting.isEmpty():
+            for level in reversed(behind[1:-1]):
+                following = meeting.join(out_edges, meeting["id"] == out_edges["src"]).select(F.col("dst").alias("id"))
+                meeting = following.distinct().join(level, "id", "left_semi")
+            return spark.createDataFrame([(source, target, depth, meeting.count())], schema)
     return spark.createDataFrame([(source, target, None, 0)], schema)
 
 
