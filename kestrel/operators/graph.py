@@ -181,3 +181,52 @@ def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
         ranks = new
         if moved is None or moved <= tolerance:
             return ranks
+
+
+def close_circles(edges: DataFrame) -> DataFrame:
+    """``(id, acquaintances, linked_pairs, closeness)``: how many of a vertex's acquaintances know each other.
+
+    Direction, repeats and self-edges do not matter.  Every triangle is found once, from its vertex of lowest degree:
+    edges point to the end of higher degree, so a vertex known to everybody still has few edges to pair with each other,
+    at most the square root of twice the number of all edges.
+    """
+    checkpoint_root(edges.sparkSession)
+    known = edges.filter("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    known = known.checkpoint()
+    degree = known.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("acquaintances"))
+    rank = F.struct("acquaintances", "id").alias("rank")
+    ranked = (known.join(degree.select(F.col("id").alias("a"), rank.alias("x")), "a")
+              .join(degree.select(F.col("id").alias("b"), rank.alias("y")), "b")
+              .select(F.least("x", "y").alias("low"), F.greatest("x", "y").alias("high")).checkpoint())
+    one, other = ranked.select("low", F.col("high").alias("p")), ranked.select("low", F.col("high").alias("q"))
+    corners = (one.join(other, "low").filter("p < q")
+               .select(F.col("low.id").alias("i"), F.col("p.id").alias("j"), F.col("q.id").alias("k")))
+    sides = ranked.select(F.col("low.id").alias("j"), F.col("high.id").alias("k"))
+    triangles = (corners.join(sides, ["j", "k"]).select(F.explode(F.array("i", "j", "k")).alias("id"))
+                 .groupBy("id").agg(F.count(F.lit(1)).alias("linked")))
+    n, linked = F.col("acquaintances"), F.coalesce("linked", F.lit(0)).cast("bigint")
+    return degree.join(triangles, "id", "left").select(
+        "id", "acquaintances", linked.alias("linked_pairs"), F.when(n > 1, linked / (n * (n - 1) / 2)).alias("closeness"))
+
+
+def reach(edges: DataFrame) -> DataFrame:
+    """``(id, direct, total, levels)`` of every vertex with an edge to another one: how many it reaches, and how far.
+
+    ``direct`` counts one step, ``total`` any number; ``levels`` is the distance of the farthest.  Distances double:
+    whatever lies s+1 to 2s steps away is known from the vertices exactly s steps away, so a chain of a thousand steps
+    takes ten rounds.  The work grows with the number of (start, reached) pairs.  Circles do no harm.
+    """
+    checkpoint_root(edges.sparkSession)
+    pairs = edges.filter("src <> dst").select("src", "dst", F.lit(1).alias("steps")).distinct().checkpoint()
+    span = 1
+    while True:
+        farthest = pairs.filter(F.col("steps") == span)
+        if farthest.isEmpty():
+            break
+        onward = pairs.select(F.col("src").alias("dst"), F.col("dst").alias("end"), F.col("steps").alias("more"))
+        longer = (farthest.join(onward, "dst").filter(~F.col("src").eqNullSafe(F.col("end")))
+                  .select("src", F.col("end").alias("dst"), (F.col("steps") + F.col("more")).alias("steps")))
+        pairs = pairs.unionByName(longer).groupBy("src", "dst").agg(F.min("steps").alias("steps")).checkpoint()
+        span *= 2
+    return pairs.groupBy(F.col("src").alias("id")).agg(F.count(F.when(F.col("steps") == 1, 1)).alias("direct"),
+                                                       F.count(F.lit(1)).alias("total"), F.max("steps").alias("levels"))

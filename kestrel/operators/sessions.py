@@ -54,6 +54,18 @@ def session_pieces(requests: DataFrame, timeout_seconds: int = 1800, max_urls: i
                    tie: str = "msg_offset", url: str = "url") -> DataFrame:
     """One row per session: key, start and end (times of its first and last request in microseconds), requests, and
     ``firsts``, time, ``tie`` and URL of the first ones in order."""
+    rows = requests_in_sessions(requests, timeout_seconds, bucket_seconds, key, ts, tie, url)
+    # 4. One aggregate per session.
+    first = F.array_sort(F.collect_list(F.when(F.col("__pos") <= max_urls, F.struct(F.col("__t").alias("t"), tie, url))))
+    out = rows.groupBy(key, "__sess").agg(F.max("__t").alias("end"), F.count(F.lit(1)).cast("bigint").alias("requests"),
+                                          first.alias("firsts"))
+    return out.select(key, F.col("__sess").alias("start"), "end", "requests", "firsts")
+
+
+def requests_in_sessions(requests: DataFrame, timeout_seconds: int = 1800, bucket_seconds: int = 3600, key: str = "ip",
+                         ts: str = "event_time", tie: str = "msg_offset", url: str = "url") -> DataFrame:
+    """Every request with its time ``__t``, its session's start ``__sess`` (both in microseconds) and its place ``__pos``
+    in the session, from 1."""
     timeout = F.lit(timeout_seconds * MICROS)
     width = F.lit(bucket_seconds * MICROS)
     t = F.unix_micros(F.col(ts))
@@ -100,13 +112,7 @@ def session_pieces(requests: DataFrame, timeout_seconds: int = 1800, max_urls: i
     pos = (F.when(F.col("__local_start").isNotNull(), F.col("__rank") - F.col("__local_rank") + 1)
            .when(F.col("__first_start"), F.col("__rank"))
            .otherwise(F.col("__before") + F.col("__rank")))
-    rows = rows.select(key, tie, url, "__t", sess.alias("__sess"), pos.alias("__pos"))
-
-    # 4. One aggregate per session.
-    first = F.array_sort(F.collect_list(F.when(F.col("__pos") <= max_urls, F.struct(F.col("__t").alias("t"), tie, url))))
-    out = rows.groupBy(key, "__sess").agg(F.max("__t").alias("end"), F.count(F.lit(1)).cast("bigint").alias("requests"),
-                                          first.alias("firsts"))
-    return out.select(key, F.col("__sess").alias("start"), "end", "requests", "firsts")
+    return rows.select(key, tie, url, "__t", sess.alias("__sess"), pos.alias("__pos"))
 
 
 def session_url(request: F.Column) -> F.Column:
@@ -123,3 +129,33 @@ def transitions(requests: DataFrame, timeout_seconds: int = 1800) -> DataFrame:
     return (rows.filter(gap < timeout_seconds * MICROS)
             .groupBy(F.col("previous.url").alias("from_url"), F.col("url").alias("to_url"))
             .agg(F.count(F.lit(1)).alias("transitions")))
+
+
+def site_section(url: F.Column) -> F.Column:
+    """The first part of a URL's path: ``/cart/add?x=1`` gives ``cart``; NULL for a URL without a leading slash."""
+    return F.when(F.startswith(url, F.lit("/")), F.regexp_extract(url, "^/([^/?#]*)", 1))
+
+
+def daily_funnel(requests: DataFrame, steps: tuple[str, str, str] = ("products", "cart", "checkout"),
+                 timeout_seconds: int = 1800) -> DataFrame:
+    """``(day, sessions, first_step, second_step, third_step)``: sessions by the UTC day of their start, and how many of
+    them visit one, two and all three sections in this order.
+
+    Other requests may lie between.  The first visit to the first section and the last one to the third come from one
+    aggregate; a session gets through if it also visits the second between the two, which a join on its visits there
+    decides.  No session's requests are gathered in one task.
+    """
+    first, second, third = steps
+    sections = requests.withColumn("url", site_section(F.col("url")))
+    rows = requests_in_sessions(sections, timeout_seconds).withColumnRenamed("url", "section")
+    session = ["ip", "__sess"]
+    place = {step: F.when(F.col("section") == step, F.col("__pos")) for step in steps}
+    ends = rows.groupBy(*session).agg(F.min(place[first]).alias("seen"), F.max(place[second]).alias("last_second"),
+                                      F.max(place[third]).alias("last_third"))
+    through = (rows.filter(F.col("section") == second).join(ends.filter("seen < last_second AND seen < last_third"), session)
+               .filter("__pos > seen AND __pos < last_third").select(*session).distinct().withColumn("through", F.lit(1)))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("__sess") / (86400 * MICROS)).cast("int"))
+    return (ends.join(through, session, "left").groupBy(day.alias("day"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count("seen").alias("first_step"),
+                 F.count(F.when(F.col("seen") < F.col("last_second"), 1)).alias("second_step"),
+                 F.count("through").alias("third_step")))

@@ -207,3 +207,26 @@ SELECT from_url, url AS to_url, count(*) AS transitions FROM (
   WINDOW w AS (PARTITION BY ip ORDER BY event_time, msg_offset)) t
 WHERE event_time - before < INTERVAL 30 MINUTE GROUP BY 1, 2
 """
+
+
+def checkout_funnel(spark: SparkSession, base_dir: str, timeout_seconds: int = 1800) -> DataFrame:
+    """Visits per day, and how many of them get from a product page to the cart and on to checkout."""
+    steps = sessions.daily_funnel(session_requests(_log(spark, base_dir)), timeout_seconds=timeout_seconds)
+    return steps.withColumnsRenamed({"first_step": "product_sessions", "second_step": "cart_sessions",
+                                     "third_step": "checkout_sessions"})
+
+
+CHECKOUT_FUNNEL_SQL = f"""
+WITH r AS (SELECT ip, event_time, msg_offset, string_split(request, ' ') AS words,
+                  coalesce(event_time - lag(event_time) OVER w >= INTERVAL 30 MINUTE, true) AS opens
+           FROM ({_VALID_DEDUP_SQL}) p WHERE ip IS NOT NULL AND event_time IS NOT NULL
+           WINDOW w AS (PARTITION BY ip ORDER BY event_time, msg_offset)),
+s AS (SELECT *, regexp_extract(words[2], '^/([^/?#]*)', 1) AS section, count(*) FILTER (opens) OVER w AS visit,
+             row_number() OVER w AS n FROM r WINDOW w AS (PARTITION BY ip ORDER BY event_time, msg_offset)),
+a AS (SELECT ip, visit, min(event_time) AS start, min(n) FILTER (section = 'products') AS seen FROM s GROUP BY ip, visit),
+b AS (SELECT ip, visit, min(n) AS added FROM s JOIN a USING (ip, visit) WHERE section = 'cart' AND n > seen GROUP BY ip, visit),
+c AS (SELECT DISTINCT ip, visit, 1 AS paid FROM s JOIN b USING (ip, visit) WHERE section = 'checkout' AND n > added)
+SELECT CAST(start AS DATE) AS day, count(*) AS sessions, count(seen) AS product_sessions, count(added) AS cart_sessions,
+       count(paid) AS checkout_sessions
+FROM a LEFT JOIN b USING (ip, visit) LEFT JOIN c USING (ip, visit) GROUP BY 1
+"""

@@ -139,3 +139,23 @@ def character_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
     ranks = graph.influence(character_edges(spark, base_dir).distinct())
     names = _names(spark, base_dir).groupBy("id").agg(F.min("name").alias("name"))
     return ranks.join(names, "id", "left").select("id", "name", "influence")
+
+
+def character_circles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of a character's acquaintances know each other: close circles near 1, links between groups near 0."""
+    circles = graph.close_circles(character_edges(spark, base_dir))
+    names = _names(spark, base_dir).groupBy("id").agg(F.min("name").alias("name"))
+    return circles.join(names, "id", "left").select("id", "name", "acquaintances", "linked_pairs", "closeness")
+
+
+CHARACTER_CIRCLES_SQL = f"""
+WITH e AS (SELECT * FROM ({CHARACTER_EDGES_SQL}) x WHERE src <> dst),
+k AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
+n AS (SELECT a AS id, count(*) AS acquaintances FROM k GROUP BY a),
+t AS (SELECT x.a AS id, count(*) AS linked FROM k x JOIN k y ON x.a = y.a AND x.b < y.b JOIN k z ON z.a = x.b AND z.b = y.b
+      GROUP BY x.a),
+v AS (SELECT id, min(name) AS name FROM ({_VERTICES_SQL}) w GROUP BY id)
+SELECT n.id, v.name, acquaintances, coalesce(linked, 0) AS linked_pairs,
+       CASE WHEN acquaintances > 1 THEN coalesce(linked, 0) / (acquaintances * (acquaintances - 1) / 2) END AS closeness
+FROM n LEFT JOIN t ON t.id = n.id LEFT JOIN v ON v.id = n.id
+"""

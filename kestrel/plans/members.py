@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import members
+from kestrel.operators import graph, keyed, members
 from kestrel.session import scratch_path
 from kestrel.sources import catalog, cells, documents, files, jdbc
 from kestrel.sources.tables import read_table
@@ -180,3 +180,41 @@ SELECT mbr_id, list(dt ORDER BY dt) AS dates, list(mbr_level_name ORDER BY dt) A
                                 TRY_CAST(ts AS DECIMAL(38,0)) DESC NULLS LAST) AS rn
   FROM member_snapshots) x WHERE rn = 1 GROUP BY mbr_id
 """
+
+
+def member_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inserts, updates and deletes that turn each full member export into the next one."""
+    states = members.states_by_date(read_table(spark, base_dir, "member_snapshots"), ["mbr_level_name", "mbr_point_cnt"])
+    return keyed.change_feed(states, "mbr_id", "dt", ["mbr_level_name", "mbr_point_cnt"])
+
+
+MEMBER_CHANGE_FEED_SQL = """
+WITH s AS (SELECT mbr_id, dt, mbr_level_name AS l, mbr_point_cnt AS p FROM (
+             SELECT *, row_number() OVER (PARTITION BY mbr_id, dt ORDER BY msg_update_time DESC NULLS LAST,
+                                          TRY_CAST(ts AS DECIMAL(38,0)) DESC NULLS LAST) AS rn FROM member_snapshots) x WHERE rn = 1),
+d AS (SELECT dt, lag(dt) OVER (ORDER BY dt) AS before FROM (SELECT DISTINCT dt FROM s) y),
+new AS (SELECT s.*, before FROM s JOIN d ON d.dt = s.dt),
+old AS (SELECT s.mbr_id, d.dt, l, p FROM s JOIN d ON d.before = s.dt)
+SELECT coalesce(n.dt, o.dt) AS dt, coalesce(n.mbr_id, o.mbr_id) AS mbr_id,
+       CASE WHEN o.dt IS NULL THEN 'insert' WHEN n.dt IS NULL THEN 'delete' ELSE 'update' END AS change,
+       n.l AS mbr_level_name, n.p AS mbr_point_cnt
+FROM new n FULL JOIN old o ON n.mbr_id = o.mbr_id AND n.dt = o.dt
+WHERE n.dt IS NULL OR o.dt IS NULL OR n.l IS DISTINCT FROM o.l OR n.p IS DISTINCT FROM o.p
+"""
+
+
+def referral_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many others each member brought in, directly and through the people they brought in."""
+    return graph.reach(members.referrals(_export(spark, base_dir))).withColumnRenamed("id", "mbr_id")
+
+
+REFERRAL_REACH_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT referee_mbr_id AS src, mbr_id AS dst
+  FROM (SELECT *, rank() OVER (PARTITION BY mbr_id ORDER BY msg_update_time DESC NULLS LAST) AS nth FROM member_export) x
+  WHERE nth = 1 AND referee_mbr_id NOT IN ('', 'null') AND referee_mbr_id <> mbr_id),
+r AS (SELECT src, dst, 1 AS steps FROM e
+      UNION SELECT r.src, e.dst, steps + 1 FROM r JOIN e ON e.src = r.dst WHERE steps < 50),
+nearest AS (SELECT src, dst, min(steps) AS steps FROM r WHERE src <> dst GROUP BY src, dst)
+SELECT src AS mbr_id, count(*) FILTER (steps = 1) AS direct, count(*) AS total, max(steps) AS levels FROM nearest GROUP BY src
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import ml, relational
+from kestrel.operators import ml, relational, series
 from kestrel.sources.tables import read_table
 
 
@@ -79,3 +79,31 @@ def next_day_temperature(spark: SparkSession, base_dir: str, split_date: int = 2
     examples = days.join(after, ["station_id", "day"]).dropna(subset=["TMAX", "TMIN", "PRCP", "label"])
     return ml.forecast(examples, ["TMAX", "TMIN", "PRCP"], F.col("obs_date") < split_date, reg, l1_ratio, max_iter,
                        tol).select("station_id", "obs_date", "features", "label", "prediction")
+
+
+def gap_free_temperatures(spark: SparkSession, base_dir: str, kinds: tuple[str, ...] = ("TMAX", "TMIN")) -> DataFrame:
+    """Daily temperatures of every station in degrees Celsius, missing days filled on a straight line."""
+    obs = read_table(spark, base_dir, "weather_obs")
+    day = F.try_to_timestamp(F.col("obs_date").cast("string"), F.lit("yyyyMMdd")).cast("date")
+    present = (obs.filter(F.col("kind").isin(*kinds) & (F.col("value") != -9999) & ~F.isnan("value"))
+               .groupBy("station_id", "kind", day.alias("day")).agg((F.max("value").cast("double") / 10).alias("celsius"))
+               .filter("day IS NOT NULL"))
+    return series.daily_series(present, ["station_id", "kind"], "day", "celsius").select(
+        "station_id", "kind", F.date_format("day", "yyyyMMdd").cast("int").alias("obs_date"), "celsius", "filled")
+
+
+GAP_FREE_TEMPERATURES_SQL = """
+WITH r AS (SELECT DISTINCT station_id, kind, CAST(try_strptime(CAST(obs_date AS VARCHAR), '%Y%m%d') AS DATE) AS day,
+                  CAST(value AS DOUBLE) / 10 AS c
+           FROM weather_obs WHERE kind IN ('TMAX', 'TMIN') AND value <> -9999 AND NOT isnan(value)),
+days AS (SELECT station_id, kind, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM r WHERE day IS NOT NULL GROUP BY station_id, kind),
+near AS (SELECT d.*, r.c, last_value(r.day IGNORE NULLS) OVER past AS d0, last_value(r.c IGNORE NULLS) OVER past AS c0,
+                first_value(r.day IGNORE NULLS) OVER future AS d1, first_value(r.c IGNORE NULLS) OVER future AS c1
+         FROM days d LEFT JOIN r USING (station_id, kind, day)
+         WINDOW past AS (PARTITION BY d.station_id, d.kind ORDER BY d.day),
+                future AS (PARTITION BY d.station_id, d.kind ORDER BY d.day ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT station_id, kind, CAST(strftime(day, '%Y%m%d') AS INTEGER) AS obs_date,
+       coalesce(c, c0 + (c1 - c0) * (day - d0) / (d1 - d0)) AS celsius, c IS NULL AS filled
+FROM near
+"""

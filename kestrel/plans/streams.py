@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from kestrel.operators import windows
-from kestrel.plans.access_log import (CLASSIFY_STATUS_SQL, LENIENT_PARTS_SQL, LINE_PARTS_SQL, LOG_REQUESTS_SQL,
-                                       PARSE_ACCESS_LOG_SQL, session_requests)
+from kestrel.plans.access_log import (CLASSIFY_STATUS_SQL, DEDUP_LOG_DELIVERIES_SQL, LENIENT_PARTS_SQL, LINE_PARTS_SQL,
+                                       LOG_REQUESTS_SQL, PARSE_ACCESS_LOG_SQL, session_requests)
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
 from kestrel.streaming import logs as slogs
 from kestrel.streaming import posts as sposts
-from kestrel.streaming import runner, sessions, store, topics
+from kestrel.streaming import closing, runner, sessions, store, topics
 from kestrel.streaming.sources import table_stream
 
 
@@ -133,6 +133,15 @@ def incident_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return slogs.incidents(slots)
 
 
+def hourly_traffic_final(spark: SparkSession, base_dir: str, delay: str = "1 hour") -> DataFrame:
+    """Requests and bytes of each hour, published once when it is closed, and the lines that came too late for it."""
+    folder = scratch_path(spark, "hourly_traffic_final")
+    traffic = closing.ClosingTraffic(spark, folder, delay_seconds=windows.duration_seconds(delay))
+    runner.run_available(sessions.first_deliveries(table_stream(spark, base_dir, "access_log")), traffic.add,
+                         f"{folder}/checkpoint")
+    return traffic.totals(ended=True).withColumnRenamed("period_start", "hour_start")
+
+
 def trending_hashtags(spark: SparkSession, base_dir: str, size: str = "300 seconds", slide: str = "1 second",
                       k: int = 10) -> DataFrame:
     """Top ``k`` hashtags of every trailing window of post time."""
@@ -324,3 +333,12 @@ SELECT s AS incident_start, e AS incident_end, alarm_windows, CAST(sum(n) AS BIG
        first(url ORDER BY n DESC, url) AS worst_endpoint, max(n) AS worst_failures
 FROM failed GROUP BY s, e, alarm_windows
 """
+
+HOURLY_TRAFFIC_FINAL_SQL = f"""
+SELECT date_trunc('hour', event_time) AS hour_start, count(*) FILTER (NOT late) AS requests,
+       CAST(coalesce(sum(bytes) FILTER (NOT late), 0) AS BIGINT) AS total_bytes, count(*) FILTER (late) AS late_requests
+FROM (SELECT *, received_at >= date_trunc('hour', event_time) + INTERVAL 2 HOUR AS late
+      FROM ({PARSE_ACCESS_LOG_SQL.replace("FROM access_log", "FROM (" + DEDUP_LOG_DELIVERIES_SQL + ") d")}) p
+      WHERE event_time IS NOT NULL) l
+GROUP BY 1
+"""

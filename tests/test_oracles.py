@@ -47,6 +47,15 @@ CASES = {
     "top_degrees": (characters.top_degrees, characters.TOP_DEGREES_SQL, True),
     "shortest_hops": (characters.shortest_hops, characters.SHORTEST_HOPS_SQL, False),
     "degrees_of_separation": (characters.degrees_of_separation, characters.DEGREES_OF_SEPARATION_SQL, False),
+    "character_circles": (characters.character_circles, characters.CHARACTER_CIRCLES_SQL, False),
+    "checkout_funnel": (access_log.checkout_funnel, access_log.CHECKOUT_FUNNEL_SQL, False),
+    "hourly_traffic_final": (streams.hourly_traffic_final, streams.HOURLY_TRAFFIC_FINAL_SQL, False),
+    "member_change_feed": (members.member_change_feed, members.MEMBER_CHANGE_FEED_SQL, False),
+    "referral_reach": (members.referral_reach, members.REFERRAL_REACH_SQL, False),
+    "gap_free_temperatures": (shop.gap_free_temperatures, shop.GAP_FREE_TEMPERATURES_SQL, False),
+    "because_you_liked": (ratings.because_you_liked, ratings.BECAUSE_YOU_LIKED_SQL, False),
+    "because_you_liked_leniently": (lambda spark, base: ratings.because_you_liked(spark, base, min_score=0.9, min_pairs=1),
+                                    ratings.because_you_liked_sql(0.9, 1), False),
     "word_count": (posts.word_count, posts.WORD_COUNT_SQL, False),
     "word_count_normalized": (posts.word_count_normalized, posts.WORD_COUNT_NORMALIZED_SQL, False),
     "word_ranking": (posts.word_ranking, posts.WORD_RANKING_SQL, False),
