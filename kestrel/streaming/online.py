@@ -67,10 +67,10 @@ def load_state(spark: SparkSession, folder: str, before: int) -> dict | None:
 
 
 def intervals(batch: DataFrame, time_col: str, interval_seconds: int | None) -> list[int | None]:
-    """Arrival-time intervals present in a batch, in order (``[None]`` when not cutting)."""
+    """Arrival-time intervals present in a batch, in order (``[None]`` when not cutting); rows without a time have none."""
     if not interval_seconds:
         return [None]
-    rows = batch.select(slot_of(F.col(time_col), interval_seconds).alias("i")).distinct().orderBy("i").collect()
+    rows = batch.select(slot_of(F.col(time_col), interval_seconds).alias("i")).filter("i IS NOT NULL").distinct().orderBy("i").collect()
     return [r["i"] for r in rows]
 
 
@@ -201,18 +201,18 @@ def _nearest_from_array(features: Column, centres: Column, k: int) -> Column:
 
 # ---------------------------------------------------------------- least squares by gradient steps
 
-def normal_sums(train: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """``X^T X``, ``X^T y`` and the row count of a batch, X = [x, 1] (with intercept)."""
+def normal_sums(train: DataFrame) -> list[tuple[int, np.ndarray, np.ndarray, int]]:
+    """Per ``interval``, in order: ``X^T X``, ``X^T y`` and the number of rows, X = [x, 1] (with intercept).
+
+    The sums do not depend on the model, so one aggregate serves all intervals.
+    """
     x = F.col("features")[0]
     y = F.col("label")
-    r = train.agg(F.count(F.lit(1)).alias("m"), F.sum(x * x).alias("xx"), F.sum(x).alias("x1"),
-                  F.sum(x * y).alias("xy"), F.sum(y).alias("y1")).first()
-    m = int(r["m"])
-    if m == 0:
-        return np.zeros((2, 2)), np.zeros(2), 0
-    xtx = np.array([[r["xx"], r["x1"]], [r["x1"], float(m)]], dtype=float)
-    xty = np.array([r["xy"], r["y1"]], dtype=float)
-    return xtx, xty, m
+    sums = train.filter("interval IS NOT NULL").groupBy("interval").agg(
+        F.count(F.lit(1)).alias("m"), F.sum(x * x).alias("xx"), F.sum(x).alias("x1"), F.sum(x * y).alias("xy"),
+        F.sum(y).alias("y1")).orderBy("interval")
+    return [(r["interval"], np.array([[r["xx"], r["x1"]], [r["x1"], float(r["m"])]]), np.array([r["xy"], r["y1"]]), r["m"])
+            for r in sums.collect()]
 
 
 def gradient_steps(w: np.ndarray, xtx: np.ndarray, xty: np.ndarray, m: int, step: float,
@@ -235,16 +235,12 @@ def streaming_regression_batch(spark: SparkSession, state_folder: str, out_folde
             state = load_state(spark, state_folder, batch_id) or {"w": [0.0, 0.0]}
             w = np.array(state["w"], dtype=float)
             models = []
-            for i in intervals(rows, "arrived_at", interval_seconds):
-                part = _in_interval(rows, "arrived_at", interval_seconds, i)
-                xtx, xty, m = normal_sums(part)
+            interval = slot_of(F.col("arrived_at"), interval_seconds) if interval_seconds else F.lit(-1).cast("bigint")
+            keyed = rows.withColumn("interval", interval)
+            for i, xtx, xty, m in normal_sums(keyed):
                 w = gradient_steps(w, xtx, xty, m, step, iterations)
-                models.append((i if i is not None else -1, float(w[0]), float(w[1])))
+                models.append((i, float(w[0]), float(w[1])))
             table = spark.createDataFrame(models, "interval long, slope double, intercept double")
-            if interval_seconds:
-                keyed = rows.withColumn("interval", slot_of(F.col("arrived_at"), interval_seconds))
-            else:
-                keyed = rows.withColumn("interval", F.lit(-1).cast("bigint"))
             scored = keyed.join(F.broadcast(table), "interval").select(
                 "seq", "label", F.col("features")[0].alias("x"),
                 (F.col("slope") * F.col("features")[0] + F.col("intercept")).alias("prediction"))

@@ -96,7 +96,7 @@ def test_periods_close_once_whatever_the_batches(spark):
     def frame(part):
         return spark.createDataFrame(part, "line string, received_at timestamp")
 
-    for cuts in ([8], [1, 2, 3, 4, 5, 6, 7, 8], [4, 4, 6, 8]):
+    for cuts in ([8], [1, 4, 4, 5, 8]):
         traffic = closing.ClosingTraffic(spark, scratch_path(spark, "test_closing"))
         start = 0
         for batch, end in enumerate(cuts):

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from kestrel.plans import streams
+from kestrel.session import scratch_path
+from kestrel.streaming import logs, runner
+from kestrel.streaming.sources import records_to_lines
 from tests.conftest import assert_same_rows, duck_for, duck_rows, spark_rows
 
 CASES = {
@@ -45,3 +50,15 @@ def test_file_sink_queries_on_an_empty_stream(spark, sf001, tmp_path):
         spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{empty}/{name}.parquet")
     assert streams.stream_post_text(spark, empty).count() == 0
     assert streams.user_events_ingest(spark, empty).count() == 0
+
+
+def test_log_lines_in_topic_records_give_the_top_urls_of_the_table(spark, odd_dir):
+    root = scratch_path(spark, "test_log_topic")
+    log = spark.read.parquet(f"{odd_dir}/access_log.parquet")
+    log.select(F.lit("access-log").alias("topic"), F.lit(0).alias("kpartition"), "msg_offset", F.lit(None).cast("binary").alias("key"),
+               F.encode("line", "UTF-8").alias("value"), F.col("received_at").alias("ts")).write.parquet(f"{root}/records")
+    records = spark.readStream.schema(spark.read.parquet(f"{root}/records").schema).parquet(f"{root}/records")
+    runner.run_available(records_to_lines(records), runner.lander(f"{root}/slots", logs.url_slots), f"{root}/checkpoint")
+    got = logs.top_urls(runner.read_landed(spark, f"{root}/slots"))
+    want = streams.top_urls_window(spark, odd_dir)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not got.isEmpty()
