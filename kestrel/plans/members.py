@@ -184,8 +184,8 @@ SELECT mbr_id, list(dt ORDER BY dt) AS dates, list(mbr_level_name ORDER BY dt) A
 
 def member_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inserts, updates and deletes that turn each full member export into the next one."""
-    states = members.states_by_date(read_table(spark, base_dir, "member_snapshots"), ["mbr_level_name", "mbr_point_cnt"])
-    return keyed.change_feed(states, "mbr_id", "dt", ["mbr_level_name", "mbr_point_cnt"])
+    snapshots, values = read_table(spark, base_dir, "member_snapshots"), ["mbr_level_name", "mbr_point_cnt"]
+    return keyed.change_feed(members.states_by_date(snapshots, values), "mbr_id", "dt", values, snapshots)
 
 
 MEMBER_CHANGE_FEED_SQL = """

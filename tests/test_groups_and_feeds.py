@@ -8,6 +8,7 @@ import random
 import pytest
 
 from kestrel.operators import graph, keyed, series, sessions
+from kestrel.plans import access_log, characters, members, ratings, shop, streams
 from kestrel.session import scratch_path
 from kestrel.streaming import closing, runner
 
@@ -109,3 +110,12 @@ def test_periods_close_once_whatever_the_batches(spark):
         assert got == whole
         assert traffic.open_periods().count() == 0 and traffic.published().count() == 3
     assert runner.read_landed(spark, f"{traffic.folder}/published", closing.PUBLISHED).select("period").distinct().count() == 3
+
+
+def test_empty_tables_give_no_rows(spark, sf001, tmp_path):
+    for name in ("access_log", "ratings", "titles", "member_snapshots", "member_export", "weather_obs", "character_links",
+                 "character_names"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    for query in (streams.hourly_traffic_final, access_log.checkout_funnel, ratings.because_you_liked, members.member_change_feed,
+                  members.referral_reach, shop.gap_free_temperatures, characters.character_circles):
+        assert query(spark, str(tmp_path)).collect() == []
