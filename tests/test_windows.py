@@ -39,3 +39,23 @@ def test_top_keys_are_those_of_every_single_window(spark, span, rows, size, slid
 def test_no_rows_give_no_windows(spark):
     empty = spark.createDataFrame([], "tag string, slot long, count long")
     assert windows.top_per_sliding_window(empty, "tag", 300, 1, 10).isEmpty()
+
+
+def test_rare_keys_are_left_out_where_others_are_sure_to_lead(spark):
+    runs = [("busy", 0, 63, 9), ("often", 0, 31, 5), ("often", 32, 63, 4), ("level", 10, 20, 4), ("rare", 0, 63, 3),
+            ("rare", 64, 127, 1)]
+    rows = [(0, first // 64, key, first, last, n) for key, first, last, n in runs]
+    segs = spark.createDataFrame(rows, "__b long, part long, tag string, first long, last long, count long")
+    kept = windows.possible_leaders(segs, "tag", 2, "count")
+    assert sorted((r["tag"], r["first"]) for r in kept.collect()) == [
+        ("busy", 0), ("level", 10), ("often", 0), ("often", 32), ("rare", 64)]
+
+
+def test_rankings_of_busy_windows_with_many_rare_keys(spark):
+    draw = random.Random(5)
+    slots = [(draw.choice("abcd") if draw.random() < 0.6 else f"rare{draw.randrange(300)}", draw.randrange(600), 1)
+             for _ in range(4000)]
+    got = windows.top_per_sliding_window(spark.createDataFrame(slots, "tag string, slot long, count long"), "tag", 100, 1, 3)
+    found = [tuple(r) for r in got.select(F.unix_seconds("window_start"), "rank", "tag", "count").collect()]
+    assert len(found) == len(set(found))
+    assert set(found) == ranked_by_counting(slots, 100, 1, 3)
