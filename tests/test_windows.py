@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import windows
+from kestrel.streaming import posts
 
 
 def ranked_by_counting(slots, size, slide, k):
@@ -59,3 +60,10 @@ def test_rankings_of_busy_windows_with_many_rare_keys(spark):
     found = [tuple(r) for r in got.select(F.unix_seconds("window_start"), "rank", "tag", "count").collect()]
     assert len(found) == len(set(found))
     assert set(found) == ranked_by_counting(slots, 100, 1, 3)
+
+
+def test_hashtag_rankings_move_the_slot_counts_and_not_the_windows(spark, capsys):
+    slots = spark.createDataFrame([("#a", 1, 2), ("#b", 5, 1)], "tag string, slot long, count long")
+    posts.trending_hashtags(slots).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(__b" in plan and "hashpartitioning(start" not in plan
