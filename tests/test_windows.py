@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import windows
-from kestrel.streaming import posts
+from kestrel.streaming import logs, posts
 
 
 def ranked_by_counting(slots, size, slide, k):
@@ -67,3 +67,18 @@ def test_hashtag_rankings_move_the_slot_counts_and_not_the_windows(spark, capsys
     posts.trending_hashtags(slots).explain()
     plan = capsys.readouterr().out
     assert "hashpartitioning(__b" in plan and "hashpartitioning(start" not in plan
+
+
+def test_error_shares_are_those_of_every_single_window(spark, capsys):
+    draw = random.Random(3)
+    slots = [(draw.choice("abc"), draw.randrange(900), n, draw.randrange(n + 1)) for n in [1, 2, 5] * 40]
+    wanted = defaultdict(lambda: [0, 0])
+    for endpoint, slot, requests, errors in slots:
+        for start in range(slot - 29, slot + 1):
+            wanted[start * 10, endpoint][0] += requests
+            wanted[start * 10, endpoint][1] += errors
+    rates = logs.endpoint_error_rates(spark.createDataFrame(slots, "endpoint string, slot long, requests long, errors long"))
+    found = rates.select(F.unix_seconds("window_start"), "endpoint", "requests", "errors", "error_share").collect()
+    assert sorted(map(tuple, found)) == sorted((*key, n, bad, bad / n) for key, (n, bad) in wanted.items())
+    rates.explain()  # the windows themselves are neither grouped nor moved
+    assert capsys.readouterr().out.count("Exchange") == 1
