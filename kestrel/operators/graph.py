@@ -8,7 +8,8 @@ frontier: each level joins the newest vertices with the edge table (which is
 de-duplicated, partitioned on the joined end and checkpointed once, so the join
 shuffles only the frontier), drops vertices already reached with an anti-join,
 and checkpoints the new vertices alone into the shared checkpoint folder.  The
-vertices reached so far are the union of these levels.
+vertices reached so far are the union of these levels.  These joins are merge
+joins, because a broadcast would pass whole levels through the driver each time.
 """
 
 from __future__ import annotations
@@ -99,8 +100,8 @@ def _prepared_edges(edges: DataFrame, joined_end: str = "src") -> DataFrame:
 
 def _next_level(level: DataFrame, edges: DataFrame, near: str, far: str, reached: DataFrame) -> DataFrame:
     """Vertices at the ``far`` end of an edge whose ``near`` end is in ``level``, without those already reached."""
-    return (level.join(edges, level["id"] == edges[near]).select(F.col(far).alias("id")).distinct()
-            .join(reached.select("id"), "id", "left_anti")).checkpoint(eager=True)
+    return (level.hint("merge").join(edges, level["id"] == edges[near]).select(F.col(far).alias("id")).distinct()
+            .join(reached.select("id").hint("merge"), "id", "left_anti")).checkpoint(eager=True)
 
 
 def shortest_hops(edges: DataFrame, source: int = 1, max_depth: int = 10) -> DataFrame:
@@ -116,7 +117,7 @@ def shortest_hops(edges: DataFrame, source: int = 1, max_depth: int = 10) -> Dat
         visited = visited.unionByName(frontier.withColumn("hops", F.lit(depth)))
     vertices = (g.select(F.col("src").alias("id")).union(g.select(F.col("dst").alias("id")))
                 .union(spark.createDataFrame([(source,)], "id bigint")).distinct())
-    return vertices.join(visited, "id", "left").select("id", F.col("hops").cast("int"))
+    return vertices.join(visited.hint("merge"), "id", "left").select("id", F.col("hops").cast("int"))
 
 
 def degrees_of_separation(edges: DataFrame, source: int = 1, target: int = 40,

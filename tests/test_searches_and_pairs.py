@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -40,3 +43,32 @@ def test_busy_users_have_the_same_pairs_in_blocks(spark):
     want = Counter((u, i, j, x, y) for u, i, x in rows for v, j, y in rows
                    if u is not None and u == v and i < j and x is not None and y is not None)
     assert Counter(tuple(r) for r in pairs.collect()) == want
+
+
+def test_similarity_of_busy_users_and_popular_items_is_that_of_all_pairs(spark):
+    draw = random.Random(8)
+    rows = [(draw.randrange(4), draw.randrange(-9, 9), draw.randint(0, 5)) for _ in range(120)]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating int")
+    sums = defaultdict(lambda: [0, 0, 0, 0])
+    for (u, i, x), (v, j, y) in itertools.product(rows, rows):
+        if u == v and i < j:
+            sums[i, j] = [a + b for a, b in zip(sums[i, j], (x * y, x * x, y * y, 1), strict=True)]
+    found = similarity.item_similarity(ratings, block_rows=7)
+    got = {(r.item1, r.item2): (r.score, r.num_pairs) for r in found.collect()}
+    assert got == {pair: (pytest.approx(xy / math.sqrt(xx * yy)) if xx * yy else None, n)
+                   for pair, (xy, xx, yy, n) in sums.items()}
+
+
+def test_pairs_of_items_are_not_shuffled(spark, capsys):
+    ratings = spark.createDataFrame([(1, 1, 5), (1, 2, 4)], "user_id long, item_id long, rating int")
+    similarity.item_similarity(ratings).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(item1" in plan and not re.search(r"hashpartitioning\([^)]*item2", plan)
+
+
+def test_searches_broadcast_no_level(spark, capsys):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (4, 1)], "src long, dst long")
+    hops = graph.shortest_hops(edges)
+    assert sorted(map(tuple, hops.collect())) == [(1, 0), (2, 1), (3, 2), (4, None)]
+    hops.explain()
+    assert "Broadcast" not in capsys.readouterr().out
