@@ -72,3 +72,13 @@ def test_searches_broadcast_no_level(spark, capsys):
     assert sorted(map(tuple, hops.collect())) == [(1, 0), (2, 1), (3, 2), (4, None)]
     hops.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_items_with_too_few_ratings_form_no_pairs_unless_users_repeat_theirs(spark):
+    rows = [(u, i, 4) for u in range(4) for i in (1, 2)] + [(0, 3, 4), (1, 3, 4)] + [(9, 5, 4)] * 2 + [(9, 6, 4)] * 2
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating int")
+    kept = similarity.of_frequent_items(ratings, 3)
+    assert Counter(r.item_id for r in kept.collect()) == {1: 4, 2: 4, 5: 2, 6: 2}
+    wanted = similarity.item_similarity(ratings).filter("num_pairs > 3")
+    assert (sorted(map(tuple, similarity.item_similarity(kept).filter("num_pairs > 3").collect()))
+            == sorted(map(tuple, wanted.collect())) != [])
