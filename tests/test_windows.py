@@ -69,6 +69,15 @@ def test_hashtag_rankings_move_the_slot_counts_and_not_the_windows(spark, capsys
     assert "hashpartitioning(__b" in plan and "hashpartitioning(start" not in plan
 
 
+def test_long_times_are_ranked_without_moving_their_runs(spark, capsys):
+    slots = spark.createDataFrame([("#a", 0, 2), ("#b", 1 << 25, 1)], "tag string, slot long, count long")
+    ranked = posts.trending_hashtags(slots)
+    ranked.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert ranked.count() == 600
+
+
 def test_error_shares_are_those_of_every_single_window(spark, capsys):
     draw = random.Random(3)
     slots = [(draw.choice("abc"), draw.randrange(900), n, draw.randrange(n + 1)) for n in [1, 2, 5] * 40]
