@@ -33,6 +33,10 @@ FACTORS = np.random.default_rng(8).integers(0, 1 << 31, BANDS * BAND_ROWS, dtype
 SLICE_CHARS = 1 << 19
 # Words of 64 bits that a set of shingles is folded into for quick comparison.
 MARK_WORDS = 16
+# In bands of up to so many lines each line is compared with each.
+SMALL_BAND = 16
+# Counters that tell frequent shingles from rare ones; each is shared by many shingles.
+COUNTERS = np.uint64(1 << 18)
 BLANKS = " \t\n\x0b\x0c\r"
 # Into so many parts the lines of a group are cut when they look up which of them stays.
 GROUP_PARTS = 16
@@ -150,35 +154,87 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     return map_batches(both.select("a", "b", "line_a", "line_b"), work, "a long, b long")
 
 
+def _hub_pairs(met: DataFrame) -> DataFrame:
+    """``(a, b)``: every line with that line of its band that meets most others in all its bands."""
+    sizes = met.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
+    meets = met.join(sizes, "band").groupBy("h").agg(F.sum("n").alias("n"))
+    hubs = met.join(meets, "h").groupBy("band").agg(F.max(F.struct("n", "h")).alias("hub"))
+    return met.join(hubs, "band").select(F.col("hub.h").alias("a"), F.col("h").alias("b")).filter("a <> b").distinct()
+
+
 def _divided_bands(met: DataFrame, links: DataFrame) -> DataFrame:
-    """``(band, h, part, center)``: the lines of bands where several components of ``links`` still meet.
+    """``(band, h, part, n, main)``: the ``n`` lines of every band where several components of ``links`` meet.
 
-    ``center`` is one of the band's lines with its component, another one in each band.
+    ``part`` is a line's component, ``main`` the one with most lines of the band.
     """
-    parts, in_band = connected_components(links), Window.partitionBy("band")
-    named = (met.join(parts, F.col("h") == F.col("node"), "left")
+    named = (met.join(connected_components(links), F.col("h") == F.col("node"), "left")
              .select("band", "h", F.coalesce("component", "h").alias("part")))
-    return cut_lineage(named.select(
-        "band", "h", "part", F.min("part").over(in_band).alias("low"), F.max("part").over(in_band).alias("high"),
-        F.min_by(F.struct("h", "part"), F.xxhash64("h", "band")).over(in_band).alias("center"))
-        .filter("low < high").drop("low", "high"))
+    sizes = (named.groupBy("band", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("band")
+             .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts"), F.max(F.struct("n", "part"))["part"].alias("main")))
+    return named.join(sizes.filter("parts > 1").drop("parts"), "band")
 
 
-def _rest_of_bands(divided: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links between the components that still meet in a band, so that no similar pair is passed over.
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of ``texts`` fall to each of ``COUNTERS`` counters; its size does not depend on the table's."""
 
-    Within the join, pairs are ruled out by their sizes and bits; only those left are compared by their texts.
-    """
-    rest = divided.select("band", "h", "part")
-    marks = _marks(texts.join(rest.select("h").distinct(), "h", "left_semi"))
-    rows = cut_lineage(rest.join(marks, "h"))
+    def work(batch: pa.RecordBatch) -> dict:
+        found = np.bincount(np.concatenate([shingles(line.as_py()) % COUNTERS for line in batch.column("line")]).astype(int))
+        used = np.flatnonzero(found)
+        return {"counter": pa.array(used, pa.int32()), "n": pa.array(found[used], pa.int64())}
+
+    sums = map_batches(texts.select("line"), work, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(int(COUNTERS), np.int64)
+    counts[sums["counter"]] = sums["n"]
+    return counts
+
+
+def _pairs_of_small_bands(divided: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b)``: pairs of lines of one band and different components, unless their sizes and bits rule them out."""
+    rows = cut_lineage(divided.join(_marks(texts.join(divided.select("h").distinct(), "h", "left_semi")), "h"))
     other = rows.select(*[F.col(c).alias(f"{c}_b") for c in rows.columns])
     differ = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(MARK_WORDS))
     may = ((F.least("size", "size_b") >= F.greatest("size", "size_b") * similarity - 1e-6)
            & (differ <= (F.col("size") + F.col("size_b")) * ((1 - similarity) / (1 + similarity)) + 1e-6))
-    pairs = (rows.join(other, (F.col("band") == F.col("band_b")) & (F.col("part") < F.col("part_b")) & may)
-             .select(F.col("h").alias("a"), F.col("h_b").alias("b")).distinct())
-    return _similar(pairs, texts, similarity)
+    return (rows.join(other, (F.col("band") == F.col("band_b")) & (F.col("part") < F.col("part_b")) & may)
+            .select(F.col("h").alias("a"), F.col("h_b").alias("b")))
+
+
+def _pairs_of_large_bands(divided: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b)``: pairs of lines of one band and different components, among them all that are similar.
+
+    All lines have their shingles in one order, from rare to frequent.  Similar lines share several shingles at the
+    beginning of that order, in the part that may differ and just after it.  So lines are joined on these few shingles,
+    and what many lines of a band have in common brings no pairs.
+    """
+    texts = cut_lineage(texts.join(divided.select("h").distinct(), "h", "left_semi"))
+    counts = _shingle_counts(texts)
+    # Even the shortest line has so many shingles that a similar one must share these.
+    shared = max(1, int(similarity * SHINGLE))
+
+    def work(batch: pa.RecordBatch) -> dict:
+        sets = [shingles(line.as_py()) for line in batch.column("line")]
+        sizes = np.array([len(s) for s in sets], np.int32)
+        taken = np.minimum(sizes, (sizes * (1 - similarity) + shared + 1e-6).astype(np.int32))
+        # Shingles are ascending, so a stable sort leaves those of one count in the same order in every line.
+        first = [s[np.argsort(counts[(s % COUNTERS).astype(int)], kind="stable")[:n]] for s, n in zip(sets, taken)]
+        owners = pa.array(np.repeat(np.arange(len(sets)), taken))
+        return {"s": pa.array(np.concatenate(first).view(np.int64)), "h": batch.column("h").take(owners),
+                "size": pa.array(np.repeat(sizes, taken)),
+                "place": pa.array(np.concatenate([np.arange(1, n + 1, dtype=np.int32) for n in taken]))}
+
+    first = map_batches(texts.select("h", "line"), work, "s long, h long, size int, place int")
+    rows = cut_lineage(first.join(divided.select("band", "h", "part", "main"), "h"))
+    other = rows.select(*[F.col(c).alias(f"{c}_b") for c in rows.columns])
+    # Each of two similar lines has so large a share of their sizes in common; what follows a common shingle must suffice.
+    least = (F.col("size") + F.col("size_b")) * (similarity / (1 + similarity)) - 1e-6
+    # The main component is not compared with itself, so it stands on one side only.
+    return (rows.filter("part <> main")
+            .join(other, (F.col("s") == F.col("s_b")) & (F.col("band") == F.col("band_b")) & (F.col("part") != F.col("part_b"))
+                  & ((F.col("part_b") == F.col("main")) | (F.col("h") < F.col("h_b")))
+                  & (F.least("size", "size_b") >= F.greatest("size", "size_b") * similarity - 1e-6)
+                  & (F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b")) + shared >= least))
+            .groupBy("band", F.col("h").alias("a"), F.col("h_b").alias("b")).count().filter(F.col("count") >= shared)
+            .select("a", "b"))
 
 
 def similar_line_groups(docs: DataFrame, lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -186,16 +242,16 @@ def similar_line_groups(docs: DataFrame, lines: DataFrame, similarity: float = S
     in_band = Window.partitionBy("band")
     met = cut_lineage(lines.select("h", F.explode("bands").alias("band"))
                       .select("band", "h", F.min("h").over(in_band).alias("first"), F.max("h").over(in_band).alias("last"))
-                      .filter("first < last").select("band", "h", "first").distinct())
+                      .filter("first < last").select("band", "h").distinct())
     split = docs.select(F.explode(F.split("text", "\n")).alias("line")).withColumn("h", F.xxhash64("line"))
     texts = cut_lineage(split.join(met.select("h").distinct(), "h", "left_semi").groupBy("h").agg(F.first("line").alias("line")))
-    pairs = met.filter("first < h").select(F.col("first").alias("a"), F.col("h").alias("b")).distinct()
-    links = cut_lineage(_similar(pairs, texts, similarity))
-    # Most lines that the first line of their bands did not reach resemble one of the centers.
-    divided = _divided_bands(met, links)
-    pairs = divided.filter("center.part <> part").select(F.col("center.h").alias("a"), F.col("h").alias("b")).distinct()
-    links = cut_lineage(links.unionByName(_similar(pairs, texts, similarity)))
-    more = cut_lineage(_rest_of_bands(_divided_bands(divided, links), texts, similarity))
+    # Most lines resemble the hub of one of their bands; only components that still meet in a band are searched further.
+    links = cut_lineage(_similar(_hub_pairs(met), texts, similarity))
+    divided = cut_lineage(_divided_bands(met, links))
+    pairs = (_pairs_of_small_bands(divided.filter(F.col("n") <= SMALL_BAND), texts, similarity)
+             .unionByName(_pairs_of_large_bands(divided.filter(F.col("n") > SMALL_BAND), texts, similarity)))
+    more = cut_lineage(_similar(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+                                texts, similarity))
     return connected_components(links.unionByName(more)).select(F.col("node").alias("h"), F.col("component").alias("group"))
 
 

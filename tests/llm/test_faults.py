@@ -40,6 +40,23 @@ def test_groups_of_similar_lines_are_those_of_all_pairs(spark):
     assert len(set(group)) < 70 and got == {i: int(first[g] != i) for i, g in enumerate(group)}
 
 
+def test_many_lines_that_are_nearly_similar_bring_few_comparisons(spark, monkeypatch):
+    # Made-up copies of one line, each with other words in four places: any two stay just below the limit.
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=5))
+    base, made = [word() for _ in range(60)], []
+    for _ in range(300):
+        words = list(base)
+        for place in draw.sample(range(60), 4):
+            words[place] = word()
+        made.append(" ".join(words))
+    compared, similar = [], lines._similar
+    monkeypatch.setattr(lines, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    assert lines.deduplicate_lines(docs).agg({"n_removed": "sum"}).first()[0] < 30
+    assert sum(compared) < 10 * len(made)
+
+
 def test_bands_do_not_depend_on_how_lines_are_sliced(monkeypatch):
     texts = ["", "a", "some longer line of text" * 9, "中文" * 30]
     whole = lines.line_bands(texts)
