@@ -66,6 +66,23 @@ def test_pairs_of_items_are_not_shuffled(spark, capsys):
     assert "hashpartitioning(item1" in plan and not re.search(r"hashpartitioning\([^)]*item2", plan)
 
 
+def test_tasks_of_the_similarity_follow_the_pairs_not_the_ratings(spark, capsys, monkeypatch):
+    monkeypatch.setattr(similarity, "LIST_PAIRS", 100)
+    monkeypatch.setattr(similarity, "TASK_PAIRS", 10)
+    ratings = spark.createDataFrame([(u, i, 5) for u in range(2) for i in range(20)], "user_id long, item_id long, rating int")
+    similarity.item_similarity(ratings).explain()  # two users with 200 pairs each, counted as half the square
+    plan = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(__u[^)]*, 5\), REPARTITION_BY_NUM", plan)
+    assert re.search(r"hashpartitioning\(item1[^)]*, 40\), REPARTITION_BY_NUM", plan)
+
+
+def test_similarity_leaves_out_ratings_without_user_item_or_value(spark):
+    rows = [(None, 1, 5), (None, 2, 4), (1, None, 3), (1, 1, 3), (1, 2, None), (1, 3, 0), (1, 4, 4), (1, 4, 4), (2, 1, 5)]
+    found = similarity.item_similarity(spark.createDataFrame(rows, "user_id long, item_id long, rating int"))
+    assert sorted(map(tuple, found.collect())) == [(1, 3, None, 1), (1, 4, 1.0, 2), (3, 4, None, 2)]
+    assert similarity.item_similarity(spark.createDataFrame([], "user_id long, item_id long, rating int")).count() == 0
+
+
 def test_searches_broadcast_no_level(spark, capsys):
     edges = spark.createDataFrame([(1, 2), (2, 3), (4, 1)], "src long, dst long")
     hops = graph.shortest_hops(edges)
