@@ -11,13 +11,14 @@ DAY = 86_400_000_000
 
 
 def merge_close(rows: DataFrame, keys: Sequence[str], gap: int, totals: Sequence[Column], start: str = "start",
-                end: str = "end", bucket: int = DAY) -> DataFrame:
+                end: str = "end", bucket: int | None = DAY) -> DataFrame:
     """One row per run of intervals of which each starts less than ``gap`` after all before it have ended.
 
     ``start``, ``end``, ``gap`` and ``bucket`` are whole numbers in one unit.  ``totals`` are aggregates that keep their
     column's name and can be applied to their own results, such as sums.  Intervals are merged within buckets of time
-    first, so that only a few for each bucket meet in one task, however many a key has.  Null keys are keys; intervals
-    without start or end must be left out before.
+    first, so that only a few for each bucket meet in one task, however many a key has.  Without ``bucket`` they move only
+    once, which suits keys whose intervals overlap little.  Null keys are keys; intervals without start or end must be
+    left out before.
     """
 
     def merged(df: DataFrame, parts: list[str]) -> DataFrame:
@@ -28,6 +29,8 @@ def merge_close(rows: DataFrame, keys: Sequence[str], gap: int, totals: Sequence
                 .withColumn("_run", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
                 .groupBy(*parts, "_run").agg(F.min(start).alias(start), F.max(end).alias(end), *totals).drop("_run"))
 
+    if bucket is None:
+        return merged(rows, list(keys))
     in_buckets = merged(rows.withColumn("_bucket", F.floor(F.col(start) / bucket)), [*keys, "_bucket"])
     return merged(in_buckets.drop("_bucket"), list(keys))
 

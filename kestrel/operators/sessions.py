@@ -69,11 +69,12 @@ def requests_in_sessions(requests: DataFrame, timeout_seconds: int = 1800, bucke
     timeout = F.lit(timeout_seconds * MICROS)
     width = F.lit(bucket_seconds * MICROS)
     t = F.unix_micros(F.col(ts))
-    rows = (requests.select(key, tie, url, t.alias("__t"))
+    # Under a name of its own the key is the same column in the optimised plan, so the checkpoint stays partitioned by it.
+    rows = (requests.select(F.col(key).alias("__key"), tie, url, t.alias("__t"))
             .withColumn("__b", ((F.col("__t") - F.pmod(F.col("__t"), width)) / width).cast("bigint")))
 
     # 1. Rank inside the bucket; sessions starting after the bucket's first row.
-    w = Window.partitionBy(key, "__b").orderBy("__t", tie)
+    w = Window.partitionBy("__key", "__b").orderBy("__t", tie)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("__rank", F.row_number().over(w))
     rows = rows.withColumn("__start_in", (F.col("__rank") > 1) & (F.col("__t") - F.lag("__t").over(w) >= timeout))
@@ -85,11 +86,11 @@ def requests_in_sessions(requests: DataFrame, timeout_seconds: int = 1800, bucke
     rows = rows.checkpoint(eager=True)
 
     # 2. Per-bucket summary and the carry-over between buckets of one key.
-    summary = rows.groupBy(key, "__b").agg(
+    summary = rows.groupBy("__key", "__b").agg(
         F.min("__t").alias("__first_t"), F.max("__t").alias("__last_t"), F.count(F.lit(1)).alias("__n"),
         F.max(F.when(F.col("__start_in"), F.col("__t"))).alias("__last_in_t"),
         F.max(F.when(F.col("__start_in"), F.col("__rank"))).alias("__last_in_rank"))
-    by_key = Window.partitionBy(key).orderBy("__b")
+    by_key = Window.partitionBy("__key").orderBy("__b")
     prev_last = F.lag("__last_t").over(by_key)
     summary = summary.withColumn("__first_start", prev_last.isNull() | (F.col("__first_t") - prev_last >= timeout))
     summary = summary.withColumn(
@@ -101,18 +102,18 @@ def requests_in_sessions(requests: DataFrame, timeout_seconds: int = 1800, bucke
         by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     tail = F.col("__n") - F.coalesce(F.col("__last_in_rank"), F.lit(1)) + 1
     summary = summary.withColumn("__run", F.sum(tail).over(
-        Window.partitionBy(key, "__seg").orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        Window.partitionBy("__key", "__seg").orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     summary = summary.withColumn("__before", F.coalesce(F.lag("__run").over(by_key), F.lit(0)))
-    summary = summary.select(key, "__b", "__first_t", "__first_start", "__carried", "__before")
+    summary = summary.select("__key", "__b", "__first_t", "__first_start", "__carried", "__before")
 
     # 3. Session start and position of every row.
-    rows = rows.join(summary, [key, "__b"])
+    rows = rows.join(summary, ["__key", "__b"])
     sess = F.coalesce(F.col("__local_start"), F.when(F.col("__first_start"), F.col("__first_t")),
                       F.col("__carried"))
     pos = (F.when(F.col("__local_start").isNotNull(), F.col("__rank") - F.col("__local_rank") + 1)
            .when(F.col("__first_start"), F.col("__rank"))
            .otherwise(F.col("__before") + F.col("__rank")))
-    return rows.select(key, tie, url, "__t", sess.alias("__sess"), pos.alias("__pos"))
+    return rows.select(F.col("__key").alias(key), tie, url, "__t", sess.alias("__sess"), pos.alias("__pos"))
 
 
 def session_url(request: F.Column) -> F.Column:

@@ -24,8 +24,9 @@ def session_table(spark: SparkSession, folder: str, timeout_seconds: int = 1800,
     """The table that session pieces are merged in."""
     firsts = F.slice(F.array_sort(F.flatten(F.collect_list("firsts"))), 1, max_urls).alias("firsts")
     totals = [F.sum("requests").alias("requests"), firsts]
+    # Within a segment the sessions of an address lie apart, so merging by days first would hardly make them fewer.
     return MergedTable(spark, folder, PIECES,
-                       lambda rows: merge_close(rows, ["ip"], timeout_seconds * MICROS, totals))
+                       lambda rows: merge_close(rows, ["ip"], timeout_seconds * MICROS, totals, bucket=None))
 
 
 def first_deliveries(stream: DataFrame, delay: str = "1 day") -> DataFrame:
@@ -36,7 +37,7 @@ def first_deliveries(stream: DataFrame, delay: str = "1 day") -> DataFrame:
 def add_sessions(table: MergedTable, requests: DataFrame, batch: int, timeout_seconds: int = 1800,
                  max_urls: int = 10) -> None:
     """Merge the requests ``(ip, event_time, msg_offset, url)`` of one micro-batch into the table."""
-    table.add(session_pieces(requests, timeout_seconds, max_urls), batch)
+    table.add(session_pieces(requests, timeout_seconds, max_urls), batch, merged=True)
 
 
 def current_sessions(table: MergedTable, timeout_seconds: int = 1800) -> DataFrame:

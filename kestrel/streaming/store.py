@@ -65,11 +65,15 @@ class MergedTable:
         rows.coalesce(size // FILE_BYTES + 1).write.mode("overwrite").parquet(self._place(segment))
         self.written.add(segment)
 
-    def add(self, rows: DataFrame, batch: int) -> None:
-        """Add the rows of micro-batch number ``batch``; adding the same batch again changes nothing."""
+    def add(self, rows: DataFrame, batch: int, merged: bool = False) -> None:
+        """Add the rows of micro-batch number ``batch``; adding the same batch again changes nothing.
+
+        ``merged`` says that ``merge`` would leave these rows as they are, which saves calling it.
+        """
         older = self.segments(before=batch)
         self._drop_merged(older)
-        self.merge(rows).select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._place((batch, batch)))
+        rows = rows if merged else self.merge(rows)
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._place((batch, batch)))
         self.written.add((batch, batch))
         together, size = [(batch, batch)], self._size((batch, batch))
         for segment in reversed(older):

@@ -14,7 +14,7 @@ from tests.conftest import assert_same_rows, duck_for, duck_rows, spark_rows
 def test_merges_intervals_that_start_within_the_gap(spark):
     rows = [("a", 0, 5), ("a", 14, 20), ("a", 30, 31), ("a", 1, 99), ("b", 0, 1), ("b", 10, 11), ("b", 21, 22), (None, 7, 7)]
     df = spark.createDataFrame(rows, "k string, start long, end long").withColumn("n", F.lit(1))
-    for bucket in (3, 1000):
+    for bucket in (3, 1000, None):
         got = {tuple(r) for r in merge_close(df, ["k"], 10, [F.sum("n").alias("n")], bucket=bucket)
                .select("k", "start", "end", "n").collect()}
         assert got == {("a", 0, 99, 4), ("b", 0, 11, 2), ("b", 21, 22, 1), (None, 7, 7, 1)}

@@ -129,3 +129,31 @@ def test_live_sessions_join_late_requests_across_a_restart(spark):
     assert got == {("10.0.0.1", 50, 4, ("/-10", "/0", "/20", "/40")), ("10.0.0.2", 0, 1, ("/0",)),
                    ("10.0.0.2", 30, 1, ("/30",)), ("10.0.0.2", 39, 2, ("/99", "/100"))}
     assert_same_rows(spark_rows(run("drop=*")), spark_rows(sessions.sessionize(session_requests(log))))
+
+
+def _requests(spark):
+    rows = [("a", 0, 1, "/1"), ("a", 3500, 2, "/2"), ("a", 3700, 3, "/3"), ("a", 5499, 4, "/4"), ("a", 7300, 5, "/5"), ("b", 9, 6, "/6"),
+            ("b", 9, 7, "/7"), (None, 9, 8, "/8"), ("a", None, 9, "/9")]
+    times = spark.createDataFrame(rows, "ip string, s long, msg_offset long, url string")
+    return times.select("ip", F.timestamp_seconds("s").alias("event_time"), "msg_offset", "url").dropDuplicates(["msg_offset"])
+
+
+def test_new_sessions_of_a_batch_are_not_merged_again(spark):
+    table = live.session_table(spark, scratch_path(spark, "test_session_pieces"))
+    merge, merged = table.merge, []
+    table.merge = lambda rows: merged.append(1) or merge(rows)
+    live.add_sessions(table, _requests(spark), 0)
+    assert not merged
+    found = spark_rows(table.current())
+    assert_same_rows(found, spark_rows(merge(merge(sessions.session_pieces(_requests(spark))))))
+    assert len(found) == 4
+
+
+def test_requests_do_not_move_again_once_their_sessions_are_begun(spark, capsys):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in the micro-batches of a stream
+    try:
+        sessions.requests_in_sessions(_requests(spark)).explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2  # one row for each address and hour, there and back
