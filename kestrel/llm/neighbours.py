Nearest neighbours: estimate many queries at once, keep single precision

Symptom: op4_nearest_neighbours used 1,379 task seconds for a GB of embeddings, most of it in Python.
Evidence: For each query the search formed its own matrix product and sorted about 2,600 scores to keep 20. Means were one aggregate for each dimension, and single-precision vectors were moved in double precision.
Fix: Estimates come from one product for 64 queries, and only scores that reach the k-th best are sorted. Means are grouped by dimension, range checks use array minimum and maximum, and vectors keep their precision until products are formed.
Effect: at 0.6 GB of input CPU 265 -> 164 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.10 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 6400 -> 2068 s, shuffle 3.50 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.03 GB, longest task 211 -> 74 s, peak JVM execution memory of a task 275 -> 310 MB; with hot keys, at 0.6 GB of input CPU 189 -> 155 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.09 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -21,6 +21,8 @@ QUERY_EVERY = 20
 # Rows of a block of queries and of a block of candidates; each pair of blocks is searched by one task.
 QUERY_BLOCK = 8_192
 CANDIDATE_BLOCK = 8_192
+# Queries whose estimates are computed in one product of matrices.
+QUERIES_AT_ONCE = 64
 # Width of the error bound; the chance that an estimate lies outside falls exponentially with its square.
 BOUND_WIDTH = 1.9
 ROTATION_SEED = 11
@@ -41,26 +43,33 @@ def encode(vectors: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.packbits(off > 0, axis=1), length, np.where(length > 0, fit, 1.0)
 
 
+def kth_largest(values: np.ndarray, k: int) -> float:
+    """The ``k``-th largest value, or the least finite number if there are no more than ``k``."""
+    return np.partition(values, -k)[-k] if len(values) > k else np.finfo(float).min
+
+
 def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                  bits: np.ndarray, length: np.ndarray, fit: np.ndarray, centre: np.ndarray,
                  k: int) -> list[tuple[int, int, float]]:
     """``(query_id, vec_id, score)`` of each query's ``k`` best of one block, ties to the smaller id."""
     size = len(centre)
-    signs = (np.unpackbits(bits, axis=1, count=size).astype(np.float32) * 2 - 1) / np.sqrt(size)
+    signs = (np.unpackbits(bits, axis=1, count=size).astype(np.float32) * 2 - 1) / np.float32(np.sqrt(size))
     scale = length / fit
     slack = length * np.sqrt(np.maximum(0.0, 1 - fit * fit)) / fit * BOUND_WIDTH / np.sqrt(max(1, size - 1))
     turned = (queries @ rotation(size)).astype(np.float32)
     found = []
-    for query_id, query, code_query in zip(query_ids.tolist(), queries, turned, strict=True):
-        other = ids != query_id
-        estimate = (signs @ code_query) * scale + centre @ query
-        error = slack * np.linalg.norm(query)
-        lower = np.where(other, estimate - error, -np.inf)
-        reach = np.partition(lower, len(lower) - k)[len(lower) - k] if len(lower) > k else -np.inf
-        chosen = np.flatnonzero(other & (estimate + error >= reach))
-        scores = vectors[chosen] @ query
-        best = np.lexsort((ids[chosen], -scores))[:k]
-        found += zip([query_id] * len(best), ids[chosen][best].tolist(), scores[best].tolist())
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        some = slice(start, start + QUERIES_AT_ONCE)
+        for query_id, query, along in zip(query_ids[some].tolist(), queries[some], turned[some] @ signs.T, strict=True):
+            # The query's product with the centre is left out: it is the same for all vectors.
+            estimate, error = along * scale, slack * np.linalg.norm(query)
+            estimate[ids == query_id] = -np.inf
+            chosen = np.flatnonzero(estimate + error >= kth_largest(estimate - error, k))
+            scores = vectors[chosen] @ query
+            near = np.flatnonzero(scores >= kth_largest(scores, k))
+            chosen, scores = chosen[near], scores[near]
+            best = np.lexsort((ids[chosen], -scores))[:k]
+            found += zip([query_id] * len(best), ids[chosen][best].tolist(), scores[best].tolist())
     return found
 
 
@@ -74,9 +83,12 @@ def nearest_neighbours(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     candidates all are returned.  An empty table gives no rows; other columns are ignored.
     """
     schema = "query_id long, rank int, vec_id long, score double"
-    values = F.col(vector_col).cast("array<double>")
-    sound = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    clean = (vectors.filter(F.col(id_col).isNotNull() & sound & F.exists(values, lambda x: x != 0))
+    # Single precision moves half the bytes; it is widened where the products are formed.
+    kind = "array<float>" if vectors.select(vector_col).dtypes[0][1] == "array<float>" else "array<double>"
+    values = F.col(vector_col).cast(kind)
+    least, greatest = F.array_min(values), F.array_max(values)  # NaN counts as greater than infinity
+    sound = (least > float("-inf")) & (greatest < float("inf")) & ((least < 0) | (greatest > 0))
+    clean = (vectors.filter(F.col(id_col).isNotNull() & sound & F.forall(values, lambda x: x.isNotNull()))
              .groupBy(F.col(id_col).cast("long").alias("vec_id")).agg(F.min(values).alias("v")))
     clean = cut_lineage(clean)
     usual = clean.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -84,15 +96,16 @@ def nearest_neighbours(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
         return vectors.sparkSession.createDataFrame([], schema)
     size, rows = usual
     clean = clean.filter(F.size("v") == size)
-    centre = np.array(clean.select(F.array(*[F.avg(F.get("v", F.lit(i))) for i in range(size)])).first()[0])
+    means = clean.select(F.posexplode("v").alias("at", "x")).groupBy("at").agg(F.avg("x").alias("mean"))
+    centre = np.array([row["mean"] for row in means.orderBy("at").collect()])
 
     def code(batches):
         for batch in batches:
-            bits, length, fit = encode(np.stack(batch["v"].to_list()), centre)
+            bits, length, fit = encode(np.stack(batch["v"].to_list(), dtype=float), centre)
             yield pd.DataFrame({"vec_id": batch["vec_id"], "v": batch["v"], "bits": [b.tobytes() for b in bits],
                                 "length": length, "fit": fit})
 
-    coded = clean.mapInPandas(code, "vec_id long, v array<double>, bits binary, length double, fit double")
+    coded = clean.mapInPandas(code, f"vec_id long, v {kind}, bits binary, length double, fit double")
     query_blocks, blocks = -(-rows // (QUERY_BLOCK * query_every)), -(-rows // CANDIDATE_BLOCK)
     spread = F.xxhash64("vec_id")
     candidates = (coded.withColumn("block", F.pmod(spread, F.lit(blocks)).cast("int"))
@@ -106,8 +119,8 @@ def nearest_neighbours(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         bits = np.frombuffer(b"".join(held["bits"]), np.uint8).reshape(len(held), -1)
         return pd.DataFrame(search_block(
-            asked["vec_id"].to_numpy(), np.stack(asked["v"].to_list()), held["vec_id"].to_numpy(),
-            np.stack(held["v"].to_list()), bits, held["length"].to_numpy(), held["fit"].to_numpy(), centre, k),
+            asked["vec_id"].to_numpy(), np.stack(asked["v"].to_list(), dtype=float), held["vec_id"].to_numpy(),
+            np.stack(held["v"].to_list(), dtype=float), bits, held["length"].to_numpy(), held["fit"].to_numpy(), centre, k),
             columns=["query_id", "vec_id", "score"])
 
     best = (queries.groupBy("part", "block").cogroup(candidates.groupBy("part", "block"))

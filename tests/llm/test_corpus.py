@@ -201,6 +201,30 @@ def test_neighbours_reach_the_exact_ones(spark):
     assert all(abs(r["score"] - scores[r["query_id"], r["vec_id"]]) < 1e-9 for r in got)
 
 
+def test_neighbours_move_single_precision_as_it_is(spark, monkeypatch):
+    kept, cut = [], neighbours.cut_lineage
+    monkeypatch.setattr(neighbours, "cut_lineage", lambda df: kept.append(dict(df.dtypes)["v"]) or cut(df))
+    rows = [(0, [0.1, 0.7]), (1, [0.3, 0.1]), (2, [0.2, 0.9])]
+    for kind in ("float", "double"):
+        got = neighbours.nearest_neighbours(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>"), k=1).collect()
+        vectors = np.array([v for _, v in rows], "float32" if kind == "float" else float).astype(float)
+        assert [(r["query_id"], r["rank"], r["vec_id"]) for r in got] == [(0, 1, 2)]
+        assert abs(got[0]["score"] - vectors[0] @ vectors[2]) < 1e-15
+    assert kept == ["array<float>", "array<double>"]
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_neighbours_leave_out_unsound_vectors_and_give_ties_to_smaller_ids(spark, kind):
+    inf, nan = float("inf"), float("nan")
+    unsound = [None, [], [0.0, -0.0], [1.0, None], [None, None], [1.0, nan], [inf, 1.0], [1.0, -inf], [1.0, 1.0, 1.0]]
+    rows = [(i, [1.0, -0.5]) for i in range(40, 0, -1)] + [(20, [1.0, -0.5]), (3, [2.0, 9.0]), (None, [5.0, 5.0]), (50, [-1.0, 0.0])]
+    rows += [(100 + i, v) for i, v in enumerate(unsound)]
+    got = neighbours.nearest_neighbours(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>"), k=4).collect()
+    found = {q: [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == q] for q in (20, 40)}
+    assert found == {20: [1, 2, 3, 4], 40: [1, 2, 3, 4]} and len(got) == 8
+    assert neighbours.nearest_neighbours(spark.createDataFrame(rows[-9:-1], f"vec_id long, embedding array<{kind}>")).count() == 0
+
+
 def test_languages_of_texts_and_of_silent_pages(spark):
     # Made-up words for two languages, and noise.
     rng = random.Random(5)
